@@ -416,8 +416,10 @@ def anomaly_alert_job(spark, root):
 
 def _log_streams(spark, root):
     root = root.rstrip("/")
-    feed = spark.readStream.schema(schemas.FEED_ACTIONS).parquet(f"{root}/feed_actions.parquet")
-    msgs = spark.readStream.schema(schemas.MESSAGE_ACTIONS).parquet(f"{root}/message_actions.parquet")
+    feed = (spark.readStream.schema(schemas.FEED_ACTIONS)
+            .option("pathGlobFilter", "feed_actions.parquet").parquet(root))
+    msgs = (spark.readStream.schema(schemas.MESSAGE_ACTIONS)
+            .option("pathGlobFilter", "message_actions.parquet").parquet(root))
     return feed, msgs
 
 
