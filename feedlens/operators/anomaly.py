@@ -101,133 +101,140 @@ def metric_series(buckets: DataFrame, metrics: list[str] | None = None, by: list
 
 # ---------------------------------------------------------------- bands
 
+MICROS_PER_DAY = 86_400 * 1_000_000
+
+# The six bands: how each takes its sample, and the half-width of its smoothing window.
+BAND_SAMPLES = {
+    "seasonal_iqr": ("seasonal", "iqr", 3),
+    "seasonal_sigma": ("seasonal", "sigma", 3),
+    "previous_day_iqr": ("previous_day", "iqr", 2),
+    "previous_day_sigma": ("previous_day", "sigma", 2),
+    "trailing_iqr": ("trailing", "iqr", None),
+    "trailing_sigma": ("trailing", "sigma", None),
+}
+
+
 def series_keys(series: DataFrame) -> list[str]:
     """The columns naming a series: every column but ``ts`` and ``value`` (by default metric and os)."""
     return [c for c in series.columns if c not in ("ts", "value")]
 
 
-def _keys_equal(left: str, right: str, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        term = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-        cond = term if cond is None else cond & term
-    return cond
-
-
-def _series_window(keys: list[str]) -> Window:
-    return Window.partitionBy(*keys).orderBy("ts")
-
-
-def _with_position(series: DataFrame, keys: list[str], rows_per_day: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("ts")))
-    return series.withColumn("_from_end", rank).withColumn("_evaluated", F.col("_from_end") <= rows_per_day)
-
-
-def _smooth(df: DataFrame, keys: list[str], half: int) -> DataFrame:
-    """Centred mean of each bound over ``2 * half + 1`` rows, skipping missing values."""
-    w = _series_window(keys).rowsBetween(-half, half)
-    return df.select(*keys, "ts", "value",
-                     F.avg("lower").over(w).alias("lower"), F.avg("upper").over(w).alias("upper"))
+def _rows_per_day(bucket_minutes: int) -> int:
+    return (24 * 60) // bucket_minutes
 
 
-def _iqr_bounds(q25: Column, q75: Column, a: float) -> tuple[Column, Column]:
-    iqr = q75 - q25
-    return q25 - F.lit(float(a)) * iqr, q75 + F.lit(float(a)) * iqr
+def _positioned(series: DataFrame, keys: list[str], rows_per_day: int) -> DataFrame:
+    """Mark each series' last ``rows_per_day`` rows as the evaluation set; keep HH:mm for the seasonal slot."""
+    w = Window.partitionBy(*keys)
+    from_end = F.count("*").over(w) - F.row_number().over(w.orderBy("ts")) + 1
+    return (series.withColumn("_evaluated", from_end <= rows_per_day)
+            .withColumn("_hm", hour_minute("ts")))
 
 
-def _sigma_bounds(mean: Column, sd: Column, a: float) -> tuple[Column, Column]:
+def _bounds(kind: str, a: float, value: Column, w: Window) -> tuple[Column, Column]:
+    """Lower and upper bound of ``value`` over the window ``w``: IQR or sigma band."""
+    if kind == "iqr":
+        q25, q75 = F.percentile(value, 0.25).over(w), F.percentile(value, 0.75).over(w)
+        iqr = q75 - q25
+        return q25 - F.lit(float(a)) * iqr, q75 + F.lit(float(a)) * iqr
+    mean, sd = F.avg(value).over(w), F.stddev_samp(value).over(w)
     return mean - F.lit(float(a)) * sd, mean + F.lit(float(a)) * sd
 
 
-def _seasonal(series: DataFrame, kind: str, a: float, rows_per_day: int, smooth_half: int) -> DataFrame:
-    keys = series_keys(series)
-    s = _with_position(series, keys, rows_per_day).withColumn("hm", hour_minute("ts"))
-    history = s.where(~F.col("_evaluated"))
-    if kind == "iqr":
-        stats = history.groupBy(*keys, "hm").agg(
-            F.percentile("value", 0.25).alias("q25"), F.percentile("value", 0.75).alias("q75"))
-        lower, upper = _iqr_bounds(F.col("q25"), F.col("q75"), a)
-    else:
-        stats = history.groupBy(*keys, "hm").agg(
-            F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
-        lower, upper = _sigma_bounds(F.col("mean"), F.col("sd"), a)
-    stats = stats.select(*keys, "hm", lower.alias("lower"), upper.alias("upper"))
-    ev = s.where(F.col("_evaluated")).alias("e")
-    cond = _keys_equal("e", "s", keys) & (F.col("e.hm") == F.col("s.hm"))
-    joined = ev.join(stats.alias("s"), cond, "left").select(
-        *[F.col(f"e.{k}") for k in keys], "e.ts", "e.value", "s.lower", "s.upper")
-    return _smooth(joined, keys, smooth_half)
-
-
-def _rolling_stats(series: DataFrame, keys: list[str], kind: str, a: float, lo: int, hi: int) -> DataFrame:
-    w = _series_window(keys).rowsBetween(lo, hi)
-    full = F.count("value").over(w) == (hi - lo + 1)
-    if kind == "iqr":
-        lower, upper = _iqr_bounds(F.percentile("value", 0.25).over(w), F.percentile("value", 0.75).over(w), a)
-    else:
-        lower, upper = _sigma_bounds(F.avg("value").over(w), F.stddev_samp("value").over(w), a)
-    return series.select(*keys, "ts", "value",
-                         F.when(full, lower).alias("lower"), F.when(full, upper).alias("upper"))
+def _raw_band(df: DataFrame, keys: list[str], name: str, a: float) -> DataFrame:
+    """Add ``_lo_<name>`` and ``_hi_<name>``: the band of every row before any cut or smoothing.
 
+    * seasonal -- all history rows (outside the evaluation set) of the series with the
+      same HH:mm: one window partitioned by (series, slot), over history values only;
+    * previous day -- five rows centred on the row exactly one day earlier: a rows frame
+      of -2..2, then a range frame of exactly -1 day over the bucket time (no join, and
+      correct when the series has gaps);
+    * trailing -- the five rows before the row.
 
-def _previous_day(series: DataFrame, kind: str, a: float, rows_per_day: int, smooth_half: int) -> DataFrame:
+    Rolling samples need all five values, else the bounds are missing.
+    """
+    sample, kind, _ = BAND_SAMPLES[name]
+    by_time = Window.partitionBy(*keys).orderBy("ts")
+    v = F.col("value")
+    if sample == "seasonal":
+        lo, hi = _bounds(kind, a, F.when(~F.col("_evaluated"), v), Window.partitionBy(*keys, "_hm"))
+        return df.withColumn(f"_lo_{name}", lo).withColumn(f"_hi_{name}", hi)
+    frame = by_time.rowsBetween(-2, 2) if sample == "previous_day" else by_time.rowsBetween(-5, -1)
+    full = F.count(v).over(frame) == 5
+    lo, hi = _bounds(kind, a, v, frame)
+    df = df.withColumn(f"_lo_{name}", F.when(full, lo)).withColumn(f"_hi_{name}", F.when(full, hi))
+    if sample == "previous_day":
+        day_before = (Window.partitionBy(*keys).orderBy(F.unix_micros("ts"))
+                      .rangeBetween(-MICROS_PER_DAY, -MICROS_PER_DAY))
+        df = (df.withColumn(f"_lo_{name}", F.first(f"_lo_{name}").over(day_before))
+              .withColumn(f"_hi_{name}", F.first(f"_hi_{name}").over(day_before)))
+    return df
+
+
+def _smoothed(df: DataFrame, keys: list[str], name: str) -> tuple[Column, Column]:
+    """Centred mean of a band's bounds within the evaluation set, skipping missing values."""
+    half = BAND_SAMPLES[name][2]
+    lo, hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
+    if half is None:
+        return lo, hi
+    w = Window.partitionBy(*keys).orderBy("ts").rowsBetween(-half, half)
+    return F.avg(lo).over(w), F.avg(hi).over(w)
+
+
+def bands(series: DataFrame, names: list[str], a: float = 3.0, bucket_minutes: int = 15) -> DataFrame:
+    """The named bands of every evaluation row side by side: ``lower_<band>``, ``upper_<band>``.
+
+    Statistics are taken on the whole series, then cut to the evaluation set, then
+    smoothed. Every step is a window over the series (partitioned by its keys), so all
+    series are banded in one linear plan that shuffles the series once more only for
+    the seasonal slots.
+    """
     keys = series_keys(series)
-    stats = _rolling_stats(series, keys, kind, a, -2, 2).alias("p")
-    ev = _with_position(series, keys, rows_per_day).where(F.col("_evaluated")).alias("e")
-    cond = _keys_equal("e", "p", keys) & (F.col("e.ts") == F.col("p.ts") + F.expr("INTERVAL 1 DAY"))
-    joined = ev.join(stats, cond, "left").select(
-        *[F.col(f"e.{k}") for k in keys], "e.ts", "e.value", "p.lower", "p.upper")
-    return _smooth(joined, keys, smooth_half)
-
-
-def _trailing(series: DataFrame, kind: str, a: float, rows_per_day: int) -> DataFrame:
+    df = _positioned(series, keys, _rows_per_day(bucket_minutes))
+    for name in names:
+        df = _raw_band(df, keys, name, a)
+    df = df.where(F.col("_evaluated"))
+    out = []
+    for name in names:
+        lo, hi = _smoothed(df, keys, name)
+        out += [lo.alias(f"lower_{name}"), hi.alias(f"upper_{name}")]
+    return df.select(*keys, "ts", "value", *out)
+
+
+def _single(series: DataFrame, name: str, a: float, bucket_minutes: int) -> DataFrame:
     keys = series_keys(series)
-    stats = _with_position(_rolling_stats(series, keys, kind, a, -5, -1), keys, rows_per_day)
-    return stats.where(F.col("_evaluated")).select(*keys, "ts", "value", "lower", "upper")
-
-
-def _rows_per_day(bucket_minutes: int) -> int:
-    return (24 * 60) // bucket_minutes
+    return bands(series, [name], a, bucket_minutes).select(
+        *keys, "ts", "value", F.col(f"lower_{name}").alias("lower"), F.col(f"upper_{name}").alias("upper"))
 
 
 def seasonal_iqr_band(series: DataFrame, a: float = 3.0, bucket_minutes: int = 15) -> DataFrame:
     """IQR band of each evaluation row from the history rows at the same time of day."""
-    return _seasonal(series, "iqr", a, _rows_per_day(bucket_minutes), 3)
+    return _single(series, "seasonal_iqr", a, bucket_minutes)
 
 
 def seasonal_sigma_band(series: DataFrame, a: float = 3.0, bucket_minutes: int = 15) -> DataFrame:
     """Sigma band of each evaluation row from the history rows at the same time of day."""
-    return _seasonal(series, "sigma", a, _rows_per_day(bucket_minutes), 3)
+    return _single(series, "seasonal_sigma", a, bucket_minutes)
 
 
 def previous_day_iqr_band(series: DataFrame, a: float = 3.0, bucket_minutes: int = 15) -> DataFrame:
     """IQR band from five rows centred on the same time one day earlier."""
-    return _previous_day(series, "iqr", a, _rows_per_day(bucket_minutes), 2)
+    return _single(series, "previous_day_iqr", a, bucket_minutes)
 
 
 def previous_day_sigma_band(series: DataFrame, a: float = 3.0, bucket_minutes: int = 15) -> DataFrame:
     """Sigma band from five rows centred on the same time one day earlier."""
-    return _previous_day(series, "sigma", a, _rows_per_day(bucket_minutes), 2)
+    return _single(series, "previous_day_sigma", a, bucket_minutes)
 
 
 def trailing_iqr_band(series: DataFrame, a: float = 3.0, bucket_minutes: int = 15) -> DataFrame:
     """IQR band from the five rows just before each row."""
-    return _trailing(series, "iqr", a, _rows_per_day(bucket_minutes))
+    return _single(series, "trailing_iqr", a, bucket_minutes)
 
 
 def trailing_sigma_band(series: DataFrame, a: float = 3.0, bucket_minutes: int = 15) -> DataFrame:
     """Sigma band from the five rows just before each row."""
-    return _trailing(series, "sigma", a, _rows_per_day(bucket_minutes))
-
-
-BANDS = {
-    "seasonal_iqr": seasonal_iqr_band,
-    "seasonal_sigma": seasonal_sigma_band,
-    "previous_day_iqr": previous_day_iqr_band,
-    "previous_day_sigma": previous_day_sigma_band,
-    "trailing_iqr": trailing_iqr_band,
-    "trailing_sigma": trailing_sigma_band,
-}
+    return _single(series, "trailing_sigma", a, bucket_minutes)
 
 
 def _blend(bounds: list[Column], strength: float, upper: bool) -> Column:
@@ -247,24 +254,13 @@ def _blend(bounds: list[Column], strength: float, upper: bool) -> Column:
     for b in bounds:
         term = b.isNotNull()
         complete = term if complete is None else complete & term
-    complete = complete & scale.isNotNull() & (scale != 0) & F.greatest(*exps).isNotNull()
+    complete = complete & scale.isNotNull() & (scale != 0) & top.isNotNull()
     return F.when(complete, F.try_divide(num, den))
 
 
 def all_bands(series: DataFrame, a: float = 3.0, bucket_minutes: int = 15) -> DataFrame:
     """The six bands of every evaluation row side by side: ``lower_<band>``, ``upper_<band>``."""
-    keys = series_keys(series)
-    out = None
-    for name, fn in BANDS.items():
-        b = fn(series, a, bucket_minutes).select(
-            *keys, "ts", "value", F.col("lower").alias(f"lower_{name}"), F.col("upper").alias(f"upper_{name}"))
-        if out is None:
-            out = b
-        else:
-            cond = _keys_equal("l", "r", keys) & (F.col("l.ts") == F.col("r.ts"))
-            out = out.alias("l").join(b.alias("r"), cond).select(
-                "l.*", F.col(f"r.lower_{name}"), F.col(f"r.upper_{name}"))
-    return out
+    return bands(series, list(BAND_SAMPLES), a, bucket_minutes)
 
 
 def ensemble_band(series: DataFrame, a: float = 3.0, up: float = 1.0, low: float = 1.0,
@@ -276,8 +272,8 @@ def ensemble_band(series: DataFrame, a: float = 3.0, up: float = 1.0, low: float
     """
     keys = series_keys(series)
     wide = all_bands(series, a, bucket_minutes)
-    lowers = [F.col(f"lower_{n}") for n in BANDS]
-    uppers = [F.col(f"upper_{n}") for n in BANDS]
+    lowers = [F.col(f"lower_{n}") for n in BAND_SAMPLES]
+    uppers = [F.col(f"upper_{n}") for n in BAND_SAMPLES]
     return wide.select(*keys, "ts", "value",
                        _blend(lowers, low, upper=False).alias("lower"),
                        _blend(uppers, up, upper=True).alias("upper"))
@@ -294,9 +290,9 @@ def detect_anomalies(bands: DataFrame, latest_only: bool = True) -> DataFrame:
     return flagged
 
 
-def anomaly_alerts(flags: DataFrame) -> DataFrame:
-    """Alert rows for flagged series with a readable message and the relative deviation
-    ``min(|1 - x / lower|, |1 - x / upper|)`` from the nearer bound."""
+def with_alert_text(flags: DataFrame) -> DataFrame:
+    """Add the relative ``deviation`` from the nearer bound, ``min(|1 - x / lower|, |1 - x / upper|)``,
+    and a readable ``message`` to flagged rows (both NULL on rows that are not anomalies)."""
     x = F.col("value")
     dev = F.least(F.abs(F.lit(1.0) - F.try_divide(x, F.col("lower"))),
                   F.abs(F.lit(1.0) - F.try_divide(x, F.col("upper"))))
@@ -304,6 +300,13 @@ def anomaly_alerts(flags: DataFrame) -> DataFrame:
     msg = F.format_string("Metric %s in slice %s: current value %s, %.2f%% outside the allowed band [%s, %s]",
                           F.col("metric"), slice_name, F.format_number(x, 2), dev * 100,
                           F.format_number(F.col("lower"), 2), F.format_number(F.col("upper"), 2))
+    flagged = F.col("is_anomaly")
+    return flags.withColumn("deviation", F.when(flagged, dev)).withColumn("message", F.when(flagged, msg))
+
+
+def anomaly_alerts(flags: DataFrame) -> DataFrame:
+    """Alert rows for flagged series with a readable message and the relative deviation
+    ``min(|1 - x / lower|, |1 - x / upper|)`` from the nearer bound."""
     keys = [c for c in flags.columns if c not in ("ts", "value", "lower", "upper", "is_anomaly")]
-    return (flags.where("is_anomaly")
-            .select(*keys, "ts", "value", "lower", "upper", msg.alias("message"), dev.alias("deviation")))
+    return (with_alert_text(flags.where("is_anomaly"))
+            .select(*keys, "ts", "value", "lower", "upper", "message", "deviation"))

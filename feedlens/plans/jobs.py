@@ -112,10 +112,8 @@ def anomaly_check(feed: DataFrame, messages: DataFrame, as_of, bucket_minutes: i
     series = anomaly.metric_series(buckets).persist()
     bands = anomaly.ensemble_band(series, a, up, low, bucket_minutes)
     flags = anomaly.detect_anomalies(bands)
-    alerts = anomaly.anomaly_alerts(flags).select("metric", "os", "ts", "message", "deviation")
-    cond = ((flags.metric == alerts.metric) & flags.os.eqNullSafe(alerts.os) & (flags.ts == alerts.ts))
-    return flags.join(alerts, cond, "left").select(
-        flags.metric, flags.os, flags.ts, "value", "lower", "upper", "is_anomaly", "deviation", "message")
+    return anomaly.with_alert_text(flags).select(
+        "metric", "os", "ts", "value", "lower", "upper", "is_anomaly", "deviation", "message")
 
 
 def anomaly_alert_job(feed: DataFrame, messages: DataFrame, as_of, alerts_path: str,
