@@ -90,6 +90,25 @@ def bucket_metrics(feed: DataFrame, messages: DataFrame, as_of, bucket_minutes:
                     percent("likes", "views").alias("ctr"), "dau_mess", "messages")
 
 
+def history_bucket_metrics(feed: DataFrame, messages: DataFrame, start=None, end=None,
+                           bucket_minutes: int = 15, by: list[str] | None = None) -> DataFrame:
+    """Bucket metrics of every bucket with rows in both logs, over event times in ``[start, end)``.
+
+    Either bound may be left open. This is the batch view of history that streamed
+    buckets are compared with and repaired from.
+    """
+    by = list(by if by is not None else ["os"])
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("ts") >= ts_lit(start))
+    if end is not None:
+        cond = cond & (F.col("ts") < ts_lit(end))
+    f, m = _bucket_aggregates(feed.where(cond), messages.where(cond), bucket_minutes, by)
+    j = _join_buckets(f, m, by, fill_gaps=False)
+    return j.select("ts", *by, "dau_feed", "views", "likes", percent("likes", "views").alias("ctr"),
+                    "dau_mess", "messages")
+
+
 def metric_series(buckets: DataFrame, metrics: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
     """One long series per metric and slice: ``(metric, os, ts, value)`` with value as a double."""
     by = list(by if by is not None else ["os"])

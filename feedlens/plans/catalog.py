@@ -453,3 +453,11 @@ def stream_anomaly_alerts(spark, root):
         stream_checkpoint_location(spark, root, "stream_alerts"), check_from=YESTERDAY)
     return read_alerts(spark, alerts)
 
+
+
+def stream_late_data(spark, root):
+    from feedlens.streaming.late import late_data_report
+
+    streamed = stream_bucket_metrics(spark, root)
+    f, m, _ = _tables(spark, root)
+    return late_data_report(streamed, anomaly.history_bucket_metrics(f, m))
