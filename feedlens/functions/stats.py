@@ -34,9 +34,14 @@ def student_two_sided_p(t: str | Column, df: str | Column) -> Column:
 
 
 def normal_two_sided_p(z: str | Column) -> Column:
-    """Two-sided p-value ``erfc(|z| / sqrt 2)`` of a standard normal statistic, capped at 1."""
+    """Two-sided p-value ``erfc(z / sqrt 2)``, capped at 1, of a statistic already taken as a magnitude.
+
+    ``z`` is ``|x - mean| / sd``, or that minus a continuity correction, which can make it
+    slightly negative when ``x`` equals its mean; the p-value is then 1, not the tail of
+    ``|z|``.
+    """
     z = col(z)
-    p = _reflect(_ERF, "erfc", F.abs(z) / F.lit(math.sqrt(2.0)))
+    p = _reflect(_ERF, "erfc", z / F.lit(math.sqrt(2.0)))
     return F.when(z.isNotNull() & ~F.isnan(z), F.least(p, F.lit(1.0)))
 
 
