@@ -8,9 +8,11 @@ Two rules from the logs hold everywhere:
   event wherever events are *counted*. Distinct-user metrics do not need the
   deduplication, so those paths skip it and read only the columns they use.
 
-Deduplication is a ``distinct`` on every raw column. Its partial aggregate runs before
-the shuffle, so even a group of copies holding a large share of the log collapses
-map-side and cannot overload one task.
+Copies are found by :func:`drop_delivery_copies`: rows are grouped on the user, the event
+time and a fingerprint of the whole row, so the shuffle carries a few narrow keys plus the
+columns a query goes on to use, not every raw column (city values can be long). Its
+partial aggregate runs before the shuffle, so even a group of copies holding a large
+share of the log collapses map-side and cannot overload one task.
 """
 
 from __future__ import annotations
@@ -27,6 +29,25 @@ from feedlens.functions.columns import (
 )
 
 
+def drop_delivery_copies(rows: DataFrame, keys: tuple[str, ...] = ("user_id", "ts")) -> DataFrame:
+    """Keep one row of every group of rows identical in every column.
+
+    Rows are grouped on ``keys`` and a fingerprint of all columns: two 64- and 32-bit
+    hashes of the row and a mask of its NULL columns (the hashes skip NULLs, so the mask
+    keeps a value moved between a NULL and a non-NULL column from looking the same).
+    Copies always share the group; distinct rows share one only if they agree on
+    ``keys`` and collide on 96 hash bits. The other columns are carried as the group's
+    first value, and Spark prunes those a query never reads from the shuffle.
+    """
+    cols = [F.col(c) for c in rows.columns]
+    nulls = sum((F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)),
+                F.lit(0)).cast("long")
+    fingerprint = ["_copy_h64", "_copy_h32", "_copy_nulls"]
+    tagged = (rows.withColumn("_copy_h64", F.xxhash64(*cols)).withColumn("_copy_h32", F.hash(*cols))
+              .withColumn("_copy_nulls", nulls))
+    return tagged.dropDuplicates([*keys, *fingerprint]).drop(*fingerprint)
+
+
 def counted_feed(feed: DataFrame, start=None, end=None, dedupe: bool = True) -> DataFrame:
     """Feed rows that count as activity, with ``action`` normalized and a UTC ``day``.
 
@@ -39,7 +60,7 @@ def counted_feed(feed: DataFrame, start=None, end=None, dedupe: bool = True) ->
         rows = rows.where(ts_between_days("ts", start or "1970-01-01", end or "9999-12-30"))
     rows = rows.where(is_counted_action("action"))
     if dedupe:
-        rows = rows.distinct()
+        rows = drop_delivery_copies(rows)
     return rows.withColumn("action", normalized_action("action")).withColumn("day", utc_day("ts"))
 
 
@@ -49,7 +70,7 @@ def sent_messages(messages: DataFrame, start=None, end=None, dedupe: bool = True
     if start is not None or end is not None:
         rows = rows.where(ts_between_days("ts", start or "1970-01-01", end or "9999-12-30"))
     if dedupe:
-        rows = rows.distinct()
+        rows = drop_delivery_copies(rows)
     return rows.withColumn("day", utc_day("ts"))
 
 

@@ -73,8 +73,9 @@ def bucket_metrics(feed: DataFrame, messages: DataFrame, as_of, bucket_minutes:
 
     Rows count from midnight ``history_days`` before ``as_of``'s date up to the start of
     the bucket holding ``as_of`` (the open bucket is excluded). A bucket silent in either
-    log is absent unless ``fill_gaps``, which keeps it with zero counts so that an outage
-    of one service is still checked.
+    log is absent unless ``fill_gaps``: then every bucket of the span is kept for every
+    slice seen in it, with zero counts where a log is silent (CTR stays NULL without
+    views), so that an outage of one or both services is still checked.
     """
     by = list(by if by is not None else ["os"])
     moment = to_utc_datetime(as_of)
@@ -86,10 +87,32 @@ def bucket_metrics(feed: DataFrame, messages: DataFrame, as_of, bucket_minutes:
     window = (F.col("ts") >= ts_lit(lo)) & (F.col("ts") < ts_lit(hi))
     f, m = _bucket_aggregates(feed.where(window), messages.where(window), bucket_minutes, by)
     j = _join_buckets(f, m, by, fill_gaps)
+    if fill_gaps:
+        j = _fill_time_spine(j, lo, hi, bucket_minutes, by)
     return j.select("ts", hour_minute("ts").alias("hm"), *by, "dau_feed", "views", "likes",
                     percent("likes", "views").alias("ctr"), "dau_mess", "messages")
 
 
+def _fill_time_spine(buckets: DataFrame, lo, hi, bucket_minutes: int, by: list[str]) -> DataFrame:
+    """Every bucket start in ``[lo, hi)`` for every slice present, counts zero where absent.
+
+    The spine is each slice's row exploded into its bucket starts (a day holds 96 of 15
+    minutes), so its size is slices x buckets, independent of the data volume.
+    """
+    zero = F.lit(0).cast("long")
+    slices = buckets.select(*by).distinct()
+    step = F.expr(f"INTERVAL {int(bucket_minutes)} MINUTES")
+    last = ts_lit(hi) - step
+    spine = slices.select(*by, F.explode(F.sequence(ts_lit(lo), last, step)).alias("ts")).alias("spine")
+    cond = F.col("spine.ts") == F.col("got.ts")
+    for b in by:
+        cond = cond & F.col(f"spine.{b}").eqNullSafe(F.col(f"got.{b}"))
+    counts = ["dau_feed", "views", "likes", "dau_mess", "messages"]
+    return (spine.join(buckets.alias("got"), cond, "left")
+            .select(F.col("spine.ts").alias("ts"), *[F.col(f"spine.{b}").alias(b) for b in by],
+                    *[F.coalesce(F.col(f"got.{c}"), zero).alias(c) for c in counts]))
+
+
 def history_bucket_metrics(feed: DataFrame, messages: DataFrame, start=None, end=None,
                            bucket_minutes: int = 15, by: list[str] | None = None) -> DataFrame:
     """Bucket metrics of every bucket with rows in both logs, over event times in ``[start, end)``.

@@ -128,7 +128,8 @@ def cohort_activity(feed: DataFrame, start_date, by: list[str] | None = None) ->
             .groupBy("day", *by).agg(F.count("*").alias("dau")))
 
 
-def weekly_lifecycle(feed: DataFrame, as_of, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def weekly_lifecycle(feed: DataFrame, as_of, approx: bool = False, rsd: float = 0.01,
+                     split_resurrected: bool = False) -> DataFrame:
     """Per Monday week: ``retained`` (active in it and the week before), ``new`` (active, not the
     week before; returning users included) and ``gone`` (active the week before, not in it),
     gone as a negative count. The week after ``as_of``'s week gets no gone row.
@@ -136,6 +137,10 @@ def weekly_lifecycle(feed: DataFrame, as_of, approx: bool = False, rsd: float =
     Each active (user, week) is emitted once as itself and once as a marker on the next
     week; one aggregate on (user, week) then tells all three statuses apart -- no join,
     no per-user arrays. ``approx`` counts users per cell with a HyperLogLog sketch.
+
+    With ``split_resurrected`` a user's first active week stays ``new`` and later returns
+    after a break become ``resurrected``; the first week comes from a window over the
+    user's (at most one per week) rows.
     """
     limit = date_lit(_monday_of(as_of))
     weeks = _feed_rows(feed).select("user_id", monday(utc_day("ts")).alias("week"))
@@ -144,9 +149,12 @@ def weekly_lifecycle(feed: DataFrame, as_of, approx: bool = False, rsd: float =
                                        F.lit(False).alias("now"), F.lit(True).alias("before"))))
     per_user = marks.groupBy("user_id", "week").agg(
         F.bool_or("now").alias("now"), F.bool_or("before").alias("before"))
-    status = (F.when(F.col("now") & F.col("before"), "retained")
-              .when(F.col("now"), "new")
-              .otherwise("gone"))
+    status = F.when(F.col("now") & F.col("before"), "retained")
+    if split_resurrected:
+        first_week = F.min(F.when(F.col("now"), F.col("week"))).over(Window.partitionBy("user_id"))
+        per_user = per_user.withColumn("_first_week", first_week)
+        status = status.when(F.col("now") & (F.col("week") > F.col("_first_week")), "resurrected")
+    status = status.when(F.col("now"), "new").otherwise("gone")
     labelled = (per_user.withColumn("status", status)
                 .where((F.col("status") != "gone") | (F.col("week") <= limit)))
     count = F.approx_count_distinct("user_id", rsd) if approx else F.count("*")

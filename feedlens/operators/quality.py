@@ -3,6 +3,11 @@
 Each raw row is either a clean event or a quarantined row with a reason. Duplicate
 deliveries (rows identical in every column) collapse to one in both outputs. All of it
 is one ``distinct`` over the raw columns plus per-row expressions.
+
+The outputs are written partitioned by event day, so their rows are range-partitioned on
+(event_date, user_id, ts) before the ``distinct``: the deduplication reuses that single
+shuffle, each task then holds about one day and writes few files, and a very active user
+is still split across tasks by event time.
 """
 
 from __future__ import annotations
@@ -24,6 +29,10 @@ def feed_rejection_reason() -> F.Column:
             .when(F.col("post_id").isNull(), F.lit("missing_post")))
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange("event_date", "user_id", "ts")
+
+
 def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the raw feed log into (clean events, quarantined rows with ``reason``).
 
@@ -31,23 +40,23 @@ def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     UTC ``event_date`` of ``ts``; equal events appear once.
     """
     tagged = feed.withColumn("reason", feed_rejection_reason())
-    clean = (tagged.where(F.col("reason").isNull())
-             .withColumn("action", normalized_action("action"))
-             .withColumn("event_date", utc_day("ts"))
-             .select(*FEED_COLUMNS).distinct())
-    quarantine = (tagged.where(F.col("reason").isNotNull()).distinct()
-                  .withColumn("event_date", utc_day("ts")))
+    clean = _by_day(tagged.where(F.col("reason").isNull())
+                    .withColumn("action", normalized_action("action"))
+                    .withColumn("event_date", utc_day("ts"))
+                    .select(*FEED_COLUMNS)).distinct()
+    quarantine = _by_day(tagged.where(F.col("reason").isNotNull())
+                         .withColumn("event_date", utc_day("ts"))).distinct()
     return clean, quarantine
 
 
 def validate_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the raw message log into (clean messages, rows without receiver)."""
     tagged = messages.withColumn("reason", F.when(F.col("receiver_id").isNull(), F.lit("missing_receiver")))
-    clean = (tagged.where(F.col("reason").isNull())
-             .withColumn("event_date", utc_day("ts"))
-             .select(*MESSAGE_COLUMNS).distinct())
-    quarantine = (tagged.where(F.col("reason").isNotNull()).distinct()
-                  .withColumn("event_date", utc_day("ts")))
+    clean = _by_day(tagged.where(F.col("reason").isNull())
+                    .withColumn("event_date", utc_day("ts"))
+                    .select(*MESSAGE_COLUMNS)).distinct()
+    quarantine = _by_day(tagged.where(F.col("reason").isNotNull())
+                         .withColumn("event_date", utc_day("ts"))).distinct()
     return clean, quarantine
 
 

@@ -147,6 +147,11 @@ def weekly_lifecycle(spark, root):
     return cohorts.weekly_lifecycle(f, AS_OF)
 
 
+def weekly_lifecycle_resurrected(spark, root):
+    f, _, _ = _tables(spark, root)
+    return cohorts.weekly_lifecycle(f, AS_OF, split_resurrected=True)
+
+
 def weekly_lifecycle_approx(spark, root):
     f, _, _ = _tables(spark, root)
     return cohorts.weekly_lifecycle_approx(f, AS_OF)
@@ -376,6 +381,11 @@ def bucket_metrics(spark, root):
     return anomaly.bucket_metrics(f, m, ALERT_AS_OF)
 
 
+def outage_bucket_metrics(spark, root):
+    f, m, _ = _tables(spark, root)
+    return anomaly.bucket_metrics(f, m, ALERT_AS_OF, fill_gaps=True)
+
+
 def metric_series(spark, root):
     return anomaly.metric_series(bucket_metrics(spark, root))
 
