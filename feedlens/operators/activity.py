@@ -29,48 +29,77 @@ from feedlens.functions.columns import (
 )
 
 
-def drop_delivery_copies(rows: DataFrame, keys: tuple[str, ...] = ("user_id", "ts")) -> DataFrame:
+COPY_FINGERPRINT = ("_copy_h64", "_copy_h32", "_copy_nulls")
+
+
+def row_fingerprint(rows: DataFrame) -> list:
+    """Columns that tell rows apart unless they are identical in every column of ``rows``:
+    64- and 32-bit hashes of the whole row and the mask of its NULL columns."""
+    cols = [F.col(c) for c in rows.columns]
+    nulls = sum((F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)),
+                F.lit(0)).cast("long")
+    h64, h32, mask = COPY_FINGERPRINT
+    return [F.xxhash64(*cols).alias(h64), F.hash(*cols).alias(h32), nulls.alias(mask)]
+
+
+def drop_delivery_copies(rows: DataFrame, keys: tuple[str, ...] = ("user_id", "ts"),
+                         columns: list[str] | None = None) -> DataFrame:
     """Keep one row of every group of rows identical in every column.
 
     Rows are grouped on ``keys`` and a fingerprint of all columns: two 64- and 32-bit
     hashes of the row and a mask of its NULL columns (the hashes skip NULLs, so the mask
     keeps a value moved between a NULL and a non-NULL column from looking the same).
     Copies always share the group; distinct rows share one only if they agree on
-    ``keys`` and collide on 96 hash bits. The other columns are carried as the group's
-    first value, and Spark prunes those a query never reads from the shuffle.
+    ``keys`` and collide on 96 hash bits.
+
+    With ``columns`` the result has only ``keys`` and those columns, and the group is a
+    plain ``distinct`` over them and the fingerprint (copies agree on every column), which
+    runs as a hash aggregate. Without, every column is carried as the group's first value
+    and Spark prunes those a query never reads from the shuffle.
     """
-    cols = [F.col(c) for c in rows.columns]
-    nulls = sum((F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)),
-                F.lit(0)).cast("long")
-    fingerprint = ["_copy_h64", "_copy_h32", "_copy_nulls"]
-    tagged = (rows.withColumn("_copy_h64", F.xxhash64(*cols)).withColumn("_copy_h32", F.hash(*cols))
-              .withColumn("_copy_nulls", nulls))
-    return tagged.dropDuplicates([*keys, *fingerprint]).drop(*fingerprint)
+    fingerprint = list(COPY_FINGERPRINT)
+    tagged = rows.select("*", *row_fingerprint(rows))
+    if columns is None:
+        return tagged.dropDuplicates([*keys, *fingerprint]).drop(*fingerprint)
+    kept = list(dict.fromkeys([*keys, *columns]))
+    return tagged.select(*kept, *fingerprint).distinct().drop(*fingerprint)
 
 
-def counted_feed(feed: DataFrame, start=None, end=None, dedupe: bool = True) -> DataFrame:
+def counted_feed(feed: DataFrame, start=None, end=None, dedupe: bool = True,
+                 columns: list[str] | None = None) -> DataFrame:
     """Feed rows that count as activity, with ``action`` normalized and a UTC ``day``.
 
     ``start``/``end`` (inclusive UTC days) restrict by event time before anything else,
     so the bound reaches the Parquet scan. With ``dedupe`` identical raw rows count once;
     the raw action is kept for that, since rows differing only in its spelling are not copies.
+    ``columns`` names the raw columns a caller uses (``user_id``, ``ts`` and ``action``
+    are always kept), which keeps the deduplication narrow.
     """
     rows = feed
     if start is not None or end is not None:
         rows = rows.where(ts_between_days("ts", start or "1970-01-01", end or "9999-12-30"))
     rows = rows.where(is_counted_action("action"))
+    keep = None if columns is None else ["action", *columns]
     if dedupe:
-        rows = drop_delivery_copies(rows)
+        rows = drop_delivery_copies(rows, columns=keep)
+    elif keep is not None:
+        rows = rows.select(*dict.fromkeys(["user_id", "ts", *keep]))
     return rows.withColumn("action", normalized_action("action")).withColumn("day", utc_day("ts"))
 
 
-def sent_messages(messages: DataFrame, start=None, end=None, dedupe: bool = True) -> DataFrame:
-    """Message rows with a UTC ``day``; identical rows once when ``dedupe``."""
+def sent_messages(messages: DataFrame, start=None, end=None, dedupe: bool = True,
+                  columns: list[str] | None = None) -> DataFrame:
+    """Message rows with a UTC ``day``; identical rows once when ``dedupe``.
+
+    ``columns`` names the raw columns a caller uses besides ``user_id`` and ``ts``.
+    """
     rows = messages
     if start is not None or end is not None:
         rows = rows.where(ts_between_days("ts", start or "1970-01-01", end or "9999-12-30"))
     if dedupe:
-        rows = drop_delivery_copies(rows)
+        rows = drop_delivery_copies(rows, columns=columns)
+    elif columns is not None:
+        rows = rows.select(*dict.fromkeys(["user_id", "ts", *columns]))
     return rows.withColumn("day", utc_day("ts"))
 
 

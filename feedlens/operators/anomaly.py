@@ -43,11 +43,11 @@ BAND_COLUMNS = ["metric", "os", "ts", "value", "lower", "upper"]
 # ---------------------------------------------------------------- metrics per bucket
 
 def _bucket_aggregates(feed: DataFrame, messages: DataFrame, bucket_minutes: int, by: list[str]):
-    f = (counted_feed(feed).groupBy(bucket_start("ts", bucket_minutes).alias("ts"), *by)
+    f = (counted_feed(feed, columns=by).groupBy(bucket_start("ts", bucket_minutes).alias("ts"), *by)
          .agg(F.count_distinct("user_id").alias("dau_feed"),
               F.count_if(F.col("action") == "view").cast("long").alias("views"),
               F.count_if(F.col("action") == "like").cast("long").alias("likes")))
-    m = (sent_messages(messages).groupBy(bucket_start("ts", bucket_minutes).alias("ts"), *by)
+    m = (sent_messages(messages, columns=by).groupBy(bucket_start("ts", bucket_minutes).alias("ts"), *by)
          .agg(F.count_distinct("user_id").alias("dau_mess"), F.count("*").alias("messages")))
     return f, m
 

@@ -49,7 +49,7 @@ def _kpi_aggs():
 def feed_kpis(feed: DataFrame, as_of) -> DataFrame:
     """Yesterday's feed audience, views, likes and CTR (in percent) as one row."""
     day = _yesterday(as_of)
-    rows = counted_feed(feed, day, day)
+    rows = counted_feed(feed, day, day, columns=[])
     return (rows.agg(*_kpi_aggs())
             .select(date_lit(day).alias("day"), "dau", "views", "likes",
                     percent("likes", "views").alias("ctr")))
@@ -57,7 +57,7 @@ def feed_kpis(feed: DataFrame, as_of) -> DataFrame:
 
 def daily_feed_kpis(feed: DataFrame, start, end) -> DataFrame:
     """Feed audience, views, likes and CTR per UTC day from ``start`` to ``end`` inclusive."""
-    rows = counted_feed(feed, start, end)
+    rows = counted_feed(feed, start, end, columns=[])
     return (rows.groupBy("day").agg(*_kpi_aggs())
             .select("day", "dau", "views", "likes", percent("likes", "views").alias("ctr")))
 
@@ -87,7 +87,7 @@ def intraday_kpis(feed: DataFrame, as_of, bucket_minutes: int = 15) -> DataFrame
     moment = to_utc_datetime(as_of)
     midnight = to_date(moment)
     rows = feed.where((F.col("ts") >= ts_lit(midnight)) & (F.col("ts") < ts_lit(moment)))
-    rows = counted_feed(rows)
+    rows = counted_feed(rows, columns=[])
     return (rows.groupBy(bucket_start("ts", bucket_minutes).alias("ts")).agg(*_kpi_aggs())
             .select("ts", "dau", "views", "likes", percent("likes", "views").alias("ctr")))
 
@@ -183,7 +183,7 @@ def post_growth(feed: DataFrame, as_of, lookback_days: int = 7) -> DataFrame:
 def content_metrics(feed: DataFrame, start, end) -> DataFrame:
     """Per day: distinct posts, views, likes, DAU, average views per post (whole number),
     reach = that rounded average over DAU in percent, and pooled CTR."""
-    rows = counted_feed(feed, start, end)
+    rows = counted_feed(feed, start, end, columns=["post_id"])
     daily = rows.groupBy("day").agg(
         F.count_distinct("post_id").alias("posts"),
         F.count_if(F.col("action") == "view").cast("long").alias("views"),
@@ -218,8 +218,8 @@ def actions_per_user(feed: DataFrame, messages: DataFrame, start, end) -> DataFr
 
     Days present in only one log are absent (inner join of two per-day aggregates).
     """
-    f = counted_feed(feed, start, end).groupBy("day").agg(*_kpi_aggs())
-    m = sent_messages(messages, start, end).groupBy("day").agg(
+    f = counted_feed(feed, start, end, columns=[]).groupBy("day").agg(*_kpi_aggs())
+    m = sent_messages(messages, start, end, columns=[]).groupBy("day").agg(
         F.count("*").alias("messages"), F.count_distinct("user_id").alias("senders"))
     j = f.join(m, "day")
     return j.select(

@@ -70,7 +70,7 @@ def user_ctr(feed: DataFrame, groups: dict[int, str] | list[int], start, end) ->
     has a unit in each; rows without a group are ignored.
     """
     arm_names = groups if isinstance(groups, dict) else {g: None for g in groups}
-    rows = counted_feed(feed, start, end).where(F.col("exp_group").isin(*arm_names.keys()))
+    rows = counted_feed(feed, start, end, columns=["exp_group"]).where(F.col("exp_group").isin(*arm_names.keys()))
     units = rows.groupBy("exp_group", "user_id").agg(
         F.count_if(F.col("action") == "view").cast("long").alias("views"),
         F.count_if(F.col("action") == "like").cast("long").alias("likes"))
@@ -439,7 +439,7 @@ def experiment_catalog_report(feed: DataFrame, arms: DataFrame, max_broadcast_ar
         return feed.sparkSession.createDataFrame(
             [], "experiment_id bigint, experiment_name string, users_a bigint, users_b bigint, ctr_a double, "
                 "ctr_b double, statistic double, df double, p_value double")
-    rows = counted_feed(feed, bounds["lo"], bounds["hi"]).where(F.col("exp_group").isNotNull())
+    rows = counted_feed(feed, bounds["lo"], bounds["hi"], columns=["exp_group"]).where(F.col("exp_group").isNotNull())
     cat = F.broadcast(catalogue) if arms.count() <= max_broadcast_arms else catalogue
     joined = rows.join(cat, (rows.exp_group == cat.exp_group)
                        & rows.day.between(cat.start_date, cat.end_date)).drop(cat.exp_group)

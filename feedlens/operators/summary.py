@@ -21,7 +21,7 @@ DIMENSIONS = ["os", "gender", "age"]
 
 def user_feed_facts(feed: DataFrame, start, end=None) -> DataFrame:
     """Per (event_date, user): views, likes and the separate minima of age, gender and os."""
-    rows = counted_feed(feed, start, end or start)
+    rows = counted_feed(feed, start, end or start, columns=["age", "gender", "os"])
     return rows.groupBy(F.col("day").alias("event_date"), "user_id").agg(
         F.count_if(F.col("action") == "view").cast("long").alias("views"),
         F.count_if(F.col("action") == "like").cast("long").alias("likes"),
@@ -36,7 +36,7 @@ def user_message_facts(messages: DataFrame, start, end=None) -> DataFrame:
     exact, and a second one on (day, user) sums them. A message to oneself counts on
     both sides; a message without receiver counts as sent only.
     """
-    rows = sent_messages(messages, start, end or start)
+    rows = sent_messages(messages, start, end or start, columns=["receiver_id"])
     sides = (rows.select("day", F.col("user_id").alias("me"), F.col("receiver_id").alias("other"),
                          F.lit(True).alias("sent"))
              .unionByName(rows.where(F.col("receiver_id").isNotNull())
