@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import bucket_start, is_counted_action, normalized_action, utc_day
+from feedlens.operators.activity import COPY_FINGERPRINT, row_fingerprint
 
 FEED_COLUMNS = ["user_id", "post_id", "action", "ts", "received_at", "event_date", "gender", "age",
                 "country", "city", "os", "source", "exp_group"]
@@ -64,20 +65,23 @@ def ingest_quality_report(feed: DataFrame, late_after_minutes: int = 60) -> Data
     """Raw feed rows per (event_date, outcome): duplicate, unknown_action, missing_post, late, clean.
 
     Each row gets the first matching outcome. Of a group of identical rows one copy is
-    judged on its content and the others are ``duplicate``. One aggregate over all raw
-    columns gives every group's size; its partial step collapses copies before the shuffle.
+    judged on its content and the others are ``duplicate``. Every row is judged where it
+    is read; one aggregate on (user, event time, row fingerprint, outcome) then gives every
+    group's size, so the shuffle carries those narrow keys rather than the raw columns, and
+    its partial step collapses copies before the shuffle.
     """
-    cols = feed.columns
-    groups = feed.groupBy(*cols).agg(F.count("*").alias("_copies"))
     late = F.col("received_at") > F.col("ts") + F.make_dt_interval(mins=F.lit(late_after_minutes))
     outcome = (F.when(~F.coalesce(is_counted_action("action"), F.lit(False)), F.lit("unknown_action"))
                .when(F.col("post_id").isNull(), F.lit("missing_post"))
                .when(late, F.lit("late"))
                .otherwise(F.lit("clean")))
+    judged = feed.select("user_id", "ts", outcome.alias("outcome"), *row_fingerprint(feed))
+    groups = (judged.groupBy("user_id", "ts", *COPY_FINGERPRINT, "outcome")
+              .agg(F.count("*").alias("_copies")))
     per_group = groups.select(
         utc_day("ts").alias("event_date"),
         F.explode(F.array(
-            F.struct(outcome.alias("outcome"), F.lit(1).cast("long").alias("rows")),
+            F.struct(F.col("outcome"), F.lit(1).cast("long").alias("rows")),
             F.struct(F.lit("duplicate").alias("outcome"), (F.col("_copies") - 1).alias("rows")),
         )).alias("o"))
     return (per_group.groupBy("event_date", F.col("o.outcome").alias("outcome"))
