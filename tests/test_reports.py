@@ -143,3 +143,55 @@ def test_alert_job_reruns_leave_one_copy(spark):
     first = sorted(map(tuple, catalog.anomaly_alert_job(spark, root).collect()))
     second = sorted(map(tuple, catalog.anomaly_alert_job(spark, root).collect()))
     assert first == second and len(first) == 12
+
+
+def test_bootstrap_bounds(spark, ab):
+    """Replicate CTRs stay within the users' range, centre on the pooled CTR, and spread as
+    the delta method predicts for a ratio under Poisson(1) weights."""
+    design, units = ab
+    c, t = design.group_of("control"), design.group_of("treatment")
+    reps = experiments.poisson_bootstrap(units, 2000, seed=1, groups=[c, t]).toPandas()
+    u = units.toPandas()
+    for g, part in reps.groupby("exp_group"):
+        assert sorted(part.replicate) == list(range(1, 2001))
+        ug = u[u.exp_group == g]
+        pooled = ug.likes.sum() / ug.views.sum()
+        delta_sd = math.sqrt(((ug.likes - pooled * ug.views) ** 2).sum()) / ug.views.sum()
+        assert part.ctr.between(ug.ctr.min(), ug.ctr.max()).all()
+        assert abs(part.ctr.mean() - pooled) <= 3 * part.ctr.std() / math.sqrt(len(part))
+        assert abs(part.ctr.std() / delta_sd - 1) <= 0.10
+
+
+def test_aa_rejection_rate_matches_independent_sampling(spark):
+    """The A/A rejection rate equals that of plain numpy sampling of the same units.
+
+    Both draw 10,000 pairs of samples without replacement; the rates may differ only by
+    sampling error (four standard deviations of the difference).
+    """
+    _, units, a, b = catalog._aa(spark, dataset(ROOT))
+    n = experiments.aa_sample_size(units, [a, b])
+    ours = experiments.rejection_rate(experiments.aa_test(units, a, b, iterations=10000, n=n, seed=1))
+    rate = ours.collect()[0].rate
+    u = units.toPandas().dropna(subset=["ctr"])
+    xa, xb = u[u.exp_group == a].ctr.to_numpy(float), u[u.exp_group == b].ctr.to_numpy(float)
+    df = 2 * n - 2
+    scale = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(df * math.pi)
+
+    def upper_tail(t):
+        x = np.linspace(0.0, t, 100_001)
+        return 1.0 - 2.0 * np.trapezoid(scale * (1 + x * x / df) ** (-(df + 1) / 2), x)
+
+    lo, hi = 0.0, 50.0
+    for _ in range(60):
+        mid = (lo + hi) / 2
+        lo, hi = (mid, hi) if upper_tail(mid) > 0.05 else (lo, mid)
+    rng = np.random.default_rng(0)
+    rejected = 0
+    for _ in range(10000):
+        sa, sb = rng.choice(xa, n, replace=False), rng.choice(xb, n, replace=False)
+        s2 = ((n - 1) * sa.var(ddof=1) + (n - 1) * sb.var(ddof=1)) / df
+        if s2 > 0 and abs(sa.mean() - sb.mean()) / math.sqrt(s2 * 2 / n) >= hi:
+            rejected += 1
+    reference = rejected / 10000
+    sd = math.sqrt(2 * reference * (1 - reference) / 10000)
+    assert abs(rate - reference) <= 4 * sd, (rate, reference)
