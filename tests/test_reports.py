@@ -162,18 +162,8 @@ def test_bootstrap_bounds(spark, ab):
         assert abs(part.ctr.std() / delta_sd - 1) <= 0.10
 
 
-def test_aa_rejection_rate_matches_independent_sampling(spark):
-    """The A/A rejection rate equals that of plain numpy sampling of the same units.
-
-    Both draw 10,000 pairs of samples without replacement; the rates may differ only by
-    sampling error (four standard deviations of the difference).
-    """
-    _, units, a, b = catalog._aa(spark, dataset(ROOT))
-    n = experiments.aa_sample_size(units, [a, b])
-    ours = experiments.rejection_rate(experiments.aa_test(units, a, b, iterations=10000, n=n, seed=1))
-    rate = ours.collect()[0].rate
-    u = units.toPandas().dropna(subset=["ctr"])
-    xa, xb = u[u.exp_group == a].ctr.to_numpy(float), u[u.exp_group == b].ctr.to_numpy(float)
+def _numpy_rejection_rate(xa: np.ndarray, xb: np.ndarray, n: int, iterations: int = 10000) -> float:
+    """Share of pooled t-tests at 5% that reject, on samples drawn with numpy without replacement."""
     df = 2 * n - 2
     scale = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(df * math.pi)
 
@@ -187,11 +177,57 @@ def test_aa_rejection_rate_matches_independent_sampling(spark):
         lo, hi = (mid, hi) if upper_tail(mid) > 0.05 else (lo, mid)
     rng = np.random.default_rng(0)
     rejected = 0
-    for _ in range(10000):
+    for _ in range(iterations):
         sa, sb = rng.choice(xa, n, replace=False), rng.choice(xb, n, replace=False)
         s2 = ((n - 1) * sa.var(ddof=1) + (n - 1) * sb.var(ddof=1)) / df
         if s2 > 0 and abs(sa.mean() - sb.mean()) / math.sqrt(s2 * 2 / n) >= hi:
             rejected += 1
-    reference = rejected / 10000
-    sd = math.sqrt(2 * reference * (1 - reference) / 10000)
-    assert abs(rate - reference) <= 4 * sd, (rate, reference)
+    return rejected / iterations
+
+
+def _close_rates(ours: float, reference: float, iterations: int = 10000) -> bool:
+    """Two rejection rates of independent runs agree within four standard deviations."""
+    return abs(ours - reference) <= 4 * math.sqrt(2 * reference * (1 - reference) / iterations)
+
+
+def test_aa_rejection_rate_matches_independent_sampling(spark):
+    """The A/A rejection rate equals that of plain numpy sampling of the same units, up to
+    sampling error: 10,000 pairs of samples drawn without replacement by both."""
+    _, units, a, b = catalog._aa(spark, dataset(ROOT))
+    n = experiments.aa_sample_size(units, [a, b])
+    rate = experiments.rejection_rate(experiments.aa_test(units, a, b, iterations=10000, n=n, seed=1))
+    u = units.toPandas().dropna(subset=["ctr"])
+    xa, xb = u[u.exp_group == a].ctr.to_numpy(float), u[u.exp_group == b].ctr.to_numpy(float)
+    reference = _numpy_rejection_rate(xa, xb, n)
+    assert _close_rates(rate.collect()[0].rate, reference), reference
+
+
+def test_same_group_rejection_rate_matches_independent_sampling(spark):
+    """Both samples come from one group independently, so they may overlap, as numpy's two draws do."""
+    _, units, a, _ = catalog._aa(spark, dataset(ROOT))
+    n = experiments.aa_sample_size(units, [a])
+    tests = experiments.aa_same_group(units, a, iterations=10000, n=n, seed=1)
+    u = units.toPandas().dropna(subset=["ctr"])
+    x = u[u.exp_group == a].ctr.to_numpy(float)
+    reference = _numpy_rejection_rate(x, x, n)
+    assert _close_rates(experiments.rejection_rate(tests).collect()[0].rate, reference), reference
+
+
+def test_bootstrap_difference_bounds(spark, ab):
+    """The mean difference centres on the unweighted pooled difference and the 95% interval
+    is as wide as 3.92 delta-method standard errors of the difference."""
+    design, units = ab
+    c, t = design.group_of("control"), design.group_of("treatment")
+    reps = experiments.poisson_bootstrap(units, 2000, seed=1, groups=[c, t])
+    q = dict(experiments.bootstrap_difference(reps, c, t).collect())
+    wide = reps.toPandas().pivot(index="replicate", columns="exp_group", values="ctr")
+    diff = wide[t] - wide[c]
+    u = units.toPandas()
+    pooled, variance = {}, 0.0
+    for g in (c, t):
+        x = u[u.exp_group == g]
+        pooled[g] = x.likes.sum() / x.views.sum()
+        variance += ((x.likes - pooled[g] * x.views) ** 2).sum() / x.views.sum() ** 2
+    assert q["q025"] <= q["q50"] <= q["q975"]
+    assert abs(q["mean"] - (pooled[t] - pooled[c])) <= 3 * diff.std() / math.sqrt(len(diff))
+    assert abs((q["q975"] - q["q025"]) / (3.92 * math.sqrt(variance)) - 1) <= 0.15

@@ -129,3 +129,32 @@ def test_smoothed_ctr_formula(spark):
               for g in (1, 2)}
     for r in rows:
         assert r.smoothed_ctr == pytest.approx((r.likes + 5.0 * pooled[r.exp_group]) / (r.views + 5.0))
+
+
+# Worked example with a known answer: (likes, views) per user of two small groups.
+KNOWN_A = [(1, 10), (2, 10), (3, 10), (4, 20)]
+KNOWN_B = [(3, 10), (4, 10), (10, 20), (6, 10), (1, 5)]
+
+
+def known_units(spark):
+    rows = [(1, i, v, l) for i, (l, v) in enumerate(KNOWN_A)] + [(2, 100 + i, v, l) for i, (l, v) in enumerate(KNOWN_B)]
+    return units_df(spark, rows)
+
+
+def test_student_known_answer(spark):
+    r = experiments.student_t_test(known_units(spark), 1, 2).collect()[0]
+    assert (r.statistic, r.df, r.p_value) == (pytest.approx(-2.277100, abs=1e-6), 7.0, pytest.approx(0.056879, abs=1e-6))
+
+
+def test_mann_whitney_known_answer(spark):
+    r = experiments.mann_whitney_u(known_units(spark), 1, 2).collect()[0]
+    assert r.statistic == pytest.approx(2.5)
+    assert r.z == pytest.approx(1.751521, abs=1e-6)
+    assert r.p_value == pytest.approx(0.079856, abs=1e-6)
+
+
+def test_welch_known_answer(spark):
+    r = experiments.welch_t_test(known_units(spark), 1, 2).collect()[0]
+    assert r.statistic == pytest.approx(-2.449490, abs=1e-6)
+    assert r.df == pytest.approx(6.193548, abs=1e-6)
+    assert r.p_value == pytest.approx(0.048571, abs=1e-6)
