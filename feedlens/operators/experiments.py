@@ -271,13 +271,17 @@ def bootstrap_difference(replicates: DataFrame, control, treatment, group_col: s
 
 def aa_sample_size(units: DataFrame, groups: list, metric: str = "ctr", group_col: str = "exp_group",
                    n_max: int = 500, fraction: float = 0.1) -> int:
-    """``n_max``, or a tenth of the smallest group's valid units when that is smaller."""
+    """``n_max``, or a tenth of the smallest group's valid units when that is smaller.
+
+    A t-test needs two values per side, so ``n`` is at least 2 whenever the smallest
+    group has two valid units (small groups would otherwise round down to nothing).
+    """
     x = F.col(metric).cast("double")
     counts = (units.where(F.col(group_col).isin(*groups) & _valid(x))
               .groupBy(group_col).count().collect())
     sizes = {r[group_col]: r["count"] for r in counts}
     smallest = min(sizes.get(g, 0) for g in groups)
-    return max(0, min(n_max, int(smallest * fraction)))
+    return min(smallest, max(2, min(n_max, int(smallest * fraction))))
 
 
 def _draw_samples(pool: DataFrame, sizes: dict, iterations: int, n: int, seed: int,

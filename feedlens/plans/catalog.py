@@ -8,7 +8,8 @@ is 2026-03-29 and the report week is 2026-03-23 to 2026-03-29.
 
 Jobs that write (ingestion, the summary table, report and alert tables) keep their
 tables below the session's warehouse folder, in a sub-folder named after the dataset,
-and their stream checkpoints below ``spark.checkpoint.dir``.
+and their stream checkpoints and lineage cuts below ``spark.checkpoint.dir``. A session
+that names no checkpoint folder gets one below its warehouse folder.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import SparkSession
 from feedlens import schemas
 from feedlens.operators import activity, anomaly, audience, cohorts, experiments, quality, summary
 from feedlens.plans import jobs, reports
-from feedlens.session import output_location, stream_checkpoint_location
+from feedlens.session import ensure_checkpoint_dir, output_location, stream_checkpoint_location, warehouse_root
 from feedlens.sources.tables import load_tables
 
 AS_OF = "2026-03-30"
@@ -33,6 +34,10 @@ AB_EXPERIMENT, AA_EXPERIMENT, LINEARIZED_EXPERIMENT = 9102, 9101, 9103
 SEED = 1
 
 
+def _with_checkpoints(spark: SparkSession) -> None:
+    ensure_checkpoint_dir(spark, f"{warehouse_root(spark)}/feedlens/checkpoints")
+
+
 def _tables(spark: SparkSession, root: str):
     t = load_tables(spark, root)
     return t.feed, t.messages, t.arms
@@ -327,6 +332,7 @@ def linearized_likes(spark, root):
 
 
 def _aa(spark, root):
+    _with_checkpoints(spark)
     d, units = _units(spark, root, AA_EXPERIMENT)
     a, b = d.group_of("a", "control"), d.group_of("b", "treatment")
     return d, units, a, b
@@ -425,6 +431,7 @@ def anomaly_alert_job(spark, root):
 # ---------------------------------------------------------------- streaming
 
 def _log_streams(spark, root):
+    _with_checkpoints(spark)
     root = root.rstrip("/")
     feed = (spark.readStream.schema(schemas.FEED_ACTIONS)
             .option("pathGlobFilter", "feed_actions.parquet").parquet(root))
