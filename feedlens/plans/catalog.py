@@ -60,6 +60,16 @@ def active_users(spark, root):
     return audience.active_users(f, "week", ["source"])
 
 
+def active_users_by_os(spark, root):
+    f, _, _ = _tables(spark, root)
+    return audience.active_users(f, "day", ["os"])
+
+
+def active_users_by_country(spark, root):
+    f, _, _ = _tables(spark, root)
+    return audience.active_users(f, "day", ["country"])
+
+
 def intraday_kpis(spark, root):
     f, _, _ = _tables(spark, root)
     return audience.intraday_kpis(f, INTRADAY_AS_OF)
