@@ -441,6 +441,7 @@ def anomaly_alert_job(spark, root):
 # ---------------------------------------------------------------- streaming
 
 def _log_streams(spark, root):
+    """Both raw logs as streams over their Parquet files as they stand."""
     _with_checkpoints(spark)
     root = root.rstrip("/")
     feed = (spark.readStream.schema(schemas.FEED_ACTIONS)
@@ -450,41 +451,45 @@ def _log_streams(spark, root):
     return feed, msgs
 
 
-def stream_bucket_metrics(spark, root):
+# The stream runs take the two log streams (by default the raw files as they stand) and
+# a ``tag`` that keeps the tables and checkpoints of runs over different sources apart.
+
+def stream_bucket_metrics(spark, root, streams=None, tag=""):
     from feedlens.streaming.buckets import run_to_table, stream_bucket_metrics as build
 
-    feed, msgs = _log_streams(spark, root)
-    out = output_location(spark, root, "stream_buckets")
-    run_to_table(build(feed, msgs), out, stream_checkpoint_location(spark, root, "stream_buckets"))
+    _with_checkpoints(spark)
+    feed, msgs = streams if streams is not None else _log_streams(spark, root)
+    out = output_location(spark, root, f"{tag}stream_buckets")
+    run_to_table(build(feed, msgs), out, stream_checkpoint_location(spark, root, f"{tag}stream_buckets"))
     return spark.read.schema(schemas.BUCKET_METRICS).parquet(out)
 
 
-def stream_daily_summary(spark, root):
+def stream_daily_summary(spark, root, streams=None, tag=""):
     from feedlens.streaming.summary import stream_daily_summary as run
 
-    feed, msgs = _log_streams(spark, root)
+    _with_checkpoints(spark)
+    feed, msgs = streams if streams is not None else _log_streams(spark, root)
     f, m, _ = _tables(spark, root)
-    table = output_location(spark, root, "stream_daily_summary")
-    run(feed, msgs, f, m, table, stream_checkpoint_location(spark, root, "stream_daily_summary"))
+    table = output_location(spark, root, f"{tag}stream_daily_summary")
+    run(feed, msgs, f, m, table, stream_checkpoint_location(spark, root, f"{tag}stream_daily_summary"))
     return jobs.read_daily_summary(spark, table)
 
 
-def stream_anomaly_alerts(spark, root):
+def stream_anomaly_alerts(spark, root, streams=None, tag=""):
     from feedlens.streaming.alerts import read_alerts, stream_anomaly_alerts as run
 
-    stream_bucket_metrics(spark, root)
+    stream_bucket_metrics(spark, root, streams, tag)
     bucket_stream = (spark.readStream.schema(schemas.BUCKET_METRICS)
-                     .parquet(output_location(spark, root, "stream_buckets")))
-    alerts = output_location(spark, root, "stream_alerts")
-    run(bucket_stream, output_location(spark, root, "stream_bucket_history"), alerts,
-        stream_checkpoint_location(spark, root, "stream_alerts"), check_from=YESTERDAY)
+                     .parquet(output_location(spark, root, f"{tag}stream_buckets")))
+    alerts = output_location(spark, root, f"{tag}stream_alerts")
+    run(bucket_stream, output_location(spark, root, f"{tag}stream_bucket_history"), alerts,
+        stream_checkpoint_location(spark, root, f"{tag}stream_alerts"), check_from=YESTERDAY)
     return read_alerts(spark, alerts)
 
 
-
-def stream_late_data(spark, root):
+def stream_late_data(spark, root, streams=None, tag=""):
     from feedlens.streaming.late import late_data_report
 
-    streamed = stream_bucket_metrics(spark, root)
+    streamed = stream_bucket_metrics(spark, root, streams, tag)
     f, m, _ = _tables(spark, root)
     return late_data_report(streamed, anomaly.history_bucket_metrics(f, m))
