@@ -26,6 +26,7 @@ from feedlens.functions.stats import (
     welch_t,
 )
 from feedlens.operators.activity import counted_feed
+from feedlens.session import materialize
 
 
 # ---------------------------------------------------------------- design and units
@@ -143,10 +144,10 @@ def mann_whitney_u(units: DataFrame, a, b, metric: str = "ctr", group_col: str =
     """
     by = list(by or [])
     x = F.col(metric).cast("double")
-    vals = (units.where(F.col(group_col).isin(a, b) & _valid(x))
-            .groupBy(*by, x.alias("value"))
-            .agg(F.count_if(F.col(group_col) == F.lit(a)).cast("double").alias("ca"),
-                 F.count_if(F.col(group_col) == F.lit(b)).cast("double").alias("cb")))
+    vals = materialize(units.where(F.col(group_col).isin(a, b) & _valid(x))
+                       .groupBy(*by, x.alias("value"))
+                       .agg(F.count_if(F.col(group_col) == F.lit(a)).cast("double").alias("ca"),
+                            F.count_if(F.col(group_col) == F.lit(b)).cast("double").alias("cb")))
     probs = [i / range_buckets for i in range(1, range_buckets)]
     cuts = sorted(set(vals.approxQuantile("value", probs, 0.001))) if range_buckets > 1 else []
     rng = F.lit(0)
@@ -329,8 +330,8 @@ def aa_samples(units: DataFrame, a, b, iterations: int = 10000, n: int | None =
     x = F.col(metric).cast("double")
     if n is None:
         n = aa_sample_size(units, [a, b], metric, group_col)
-    pool = (units.where(F.col(group_col).isin(a, b) & _valid(x))
-            .select(F.col(group_col).alias("side"), "user_id", x.alias("value")))
+    pool = materialize(units.where(F.col(group_col).isin(a, b) & _valid(x))
+                       .select(F.col(group_col).alias("side"), "user_id", x.alias("value")))
     sizes = {r["side"]: r["count"] for r in pool.groupBy("side").count().collect()}
     samples = _draw_samples(pool, {a: sizes.get(a, 0), b: sizes.get(b, 0)}, iterations, n, seed, partitions)
     return samples.select("iteration", F.col("side").alias(group_col), "user_id", F.col("value").alias(metric))
@@ -357,7 +358,8 @@ def aa_same_group(units: DataFrame, group, iterations: int = 10000, n: int | Non
     x = F.col(metric).cast("double")
     if n is None:
         n = aa_sample_size(units, [group], metric, group_col)
-    base = units.where((F.col(group_col) == F.lit(group)) & _valid(x)).select("user_id", x.alias("value"))
+    base = materialize(units.where((F.col(group_col) == F.lit(group)) & _valid(x))
+                       .select("user_id", x.alias("value")))
     size = base.count()
     pool = (base.withColumn("side", F.explode(F.array(F.lit(1), F.lit(2))))
             .select("side", "user_id", "value"))
@@ -376,7 +378,7 @@ def aa_uniform_control(units: DataFrame, group, pool_size: int = 8500, iteration
     x = F.col(metric).cast("double")
     if n is None:
         n = aa_sample_size(units, [group], metric, group_col)
-    base = units.where((F.col(group_col) == F.lit(group)) & _valid(x))
+    base = materialize(units.where((F.col(group_col) == F.lit(group)) & _valid(x)))
     lo = base.agg(F.min(x)).scalar()
     hi = base.agg(F.max(x)).scalar()
     spark = units.sparkSession
@@ -403,9 +405,9 @@ def experiment_report(units: DataFrame, control, treatment, salt: str, alpha: fl
     Mann-Whitney U, and linearized likes by Welch t, with a verdict at ``alpha``.
 
     The four metrics are stacked in one long table and each test runs once over it,
-    grouped by metric.
+    grouped by metric. The units are computed once and reused by every method.
     """
-    u = units.where(F.col(group_col).isin(control, treatment))
+    u = materialize(units.where(F.col(group_col).isin(control, treatment)))
     raw = u.select(F.lit("ctr").alias("metric"), group_col, F.col("ctr").alias("value"))
     smooth = smoothed_ctr(u, smoothing, group_col).select(
         F.lit("smoothed_ctr").alias("metric"), group_col, F.col("smoothed_ctr").alias("value"))

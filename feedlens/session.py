@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every feedlens session should carry. Days and buckets are computed in UTC
 # independently of the session zone, but timestamps are shown in it, so UTC is pinned.
@@ -71,3 +71,15 @@ def output_location(spark: SparkSession, source_dir: str, name: str) -> str:
 def stream_checkpoint_location(spark: SparkSession, source_dir: str, name: str) -> str:
     """Checkpoint folder of the stream ``name`` over the dataset at ``source_dir``."""
     return f"{checkpoint_root(spark)}/feedlens/{dataset_key(source_dir)}/{name}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several later uses.
+
+    With a checkpoint folder on the session this is a reliable ``checkpoint``: the rows
+    are written below ``spark.checkpoint.dir`` and the plan's lineage is cut, so a lost
+    executor never forces the source scan to be redone. Without one the rows are cached.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
