@@ -21,6 +21,7 @@ START = dt.datetime(2026, 3, 1)
 
 
 def make_series() -> pd.DataFrame:
+    """Two hourly view series made up for this test: a daily wave with noise, one spike, and gaps."""
     rng = np.random.default_rng(11)
     rows = []
     for os_name, gaps in (("iOS", set()), ("Android", {5, 30, 31, 50, 70, 71, 88})):

@@ -50,6 +50,7 @@ def test_poisson_weights_have_mean_and_variance_one(spark):
 
 
 def _units(spark, n_a=300, n_b=200):
+    """Per-user views and likes of two groups, made up for this test."""
     rows = [(1, i, 20, (i * 7) % 9) for i in range(n_a)] + [(2, 10_000 + i, 20, (i * 5) % 9) for i in range(n_b)]
     return spark.createDataFrame(rows, "exp_group int, user_id long, views long, likes long").withColumn(
         "ctr", F.col("likes") / F.col("views"))

@@ -13,7 +13,8 @@ import pytest
 
 from feedlens.operators import experiments
 
-# (exp_group, user_id, views, likes); views 0 gives a NULL CTR that every test skips.
+# Units made up for this test as (exp_group, user_id, views, likes); views 0 gives a NULL CTR
+# that every test skips.
 ROWS = [
     (1, 1, 10, 1), (1, 2, 10, 2), (1, 3, 4, 1), (1, 4, 8, 2), (1, 5, 10, 0), (1, 6, 0, 0),
     (1, 7, 20, 5), (1, 8, 5, 1), (1, 9, 10, 2), (1, 10, 3, 3),
