@@ -101,6 +101,11 @@ def hour_minute(ts: str | Column) -> Column:
     return F.format_string("%02d:%02d", (minute_of_day / 60).cast("int"), F.pmod(minute_of_day, F.lit(60)))
 
 
+def utc_minute_key(ts: str | Column) -> Column:
+    """``yyyyMMddHHmm`` of a timestamp in UTC, whatever the session time zone: a stable partition key."""
+    return F.concat(F.date_format(utc_day(ts), "yyyyMMdd"), F.regexp_replace(hour_minute(ts), ":", ""))
+
+
 # ---------------------------------------------------------------- arithmetic
 
 def ratio(num: str | Column, den: str | Column) -> Column:

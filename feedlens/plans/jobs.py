@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens import schemas
-from feedlens.functions.columns import date_lit, to_date, ts_lit
+from feedlens.functions.columns import date_lit, to_date, ts_lit, utc_day, utc_minute_key
 from feedlens.operators import anomaly
 from feedlens.operators.audience import daily_feed_kpis
 from feedlens.operators.quality import touched_buckets, validate_feed, validate_messages
@@ -123,9 +123,8 @@ def anomaly_alert_job(feed: DataFrame, messages: DataFrame, as_of, alerts_path:
     Run every ``bucket_minutes`` a little after the bucket closes. The stored partition
     of a bucket is replaced on a rerun, so retries never duplicate alerts.
     """
-    checked = anomaly_check(feed, messages, as_of, bucket_minutes).withColumn(
-        "bucket_date", F.to_date(F.col("ts")))
-    checked = checked.withColumn("bucket_ts", F.date_format("ts", "yyyyMMddHHmm"))
+    checked = anomaly_check(feed, messages, as_of, bucket_minutes).withColumn("bucket_date", utc_day("ts"))
+    checked = checked.withColumn("bucket_ts", utc_minute_key("ts"))
     overwrite_partitions(checked, alerts_path, ["bucket_ts"])
     stored = feed.sparkSession.read.parquet(alerts_path)
     latest = checked.select("bucket_ts").distinct()
@@ -158,8 +157,8 @@ def late_arrival_repair(feed: DataFrame, messages: DataFrame, cutoff, history_pa
     full = joined.select("ts", "os", "dau_feed", "views", "likes", percent("likes", "views").alias("ctr"),
                          "dau_mess", "messages")
     if history_path is not None:
-        days = keys.select(F.to_date("ts").alias("bucket_date")).distinct()
-        rewrite = full.withColumn("bucket_date", F.to_date("ts")).join(days, "bucket_date", "left_semi")
+        days = keys.select(utc_day("ts").alias("bucket_date")).distinct()
+        rewrite = full.withColumn("bucket_date", utc_day("ts")).join(days, "bucket_date", "left_semi")
         overwrite_partitions(rewrite, history_path, ["bucket_date"])
     cond = (full.ts == keys.ts) & full.os.eqNullSafe(keys.os)
     return full.join(keys, cond, "left_semi")
