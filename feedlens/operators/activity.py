@@ -103,6 +103,21 @@ def sent_messages(messages: DataFrame, start=None, end=None, dedupe: bool = True
     return rows.withColumn("day", utc_day("ts"))
 
 
+def day_level_rows(log: DataFrame, feed_log: bool, by: tuple[str, ...] = ("source",)) -> DataFrame:
+    """A log reduced to one row per (user, UTC day, ``by``), shaped like the log.
+
+    Rows keep ``user_id``, ``ts`` (the start of the UTC day), the ``by`` columns and, for
+    the feed, ``action`` = view (only counted rows are kept). Every operator that only asks
+    which users were active on which day -- overlap, growth, retention, stickiness --
+    returns the same result on it as on the full log, so a report can reduce each log
+    once and share the much smaller result between those sections.
+    """
+    rows = log.where(is_counted_action("action")) if feed_log else log
+    days = rows.select("user_id", F.timestamp_micros(
+        F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(86_400_000_000))).alias("ts"), *by).distinct()
+    return days.withColumn("action", F.lit("view")) if feed_log else days
+
+
 def active_days(events: DataFrame, *by: str) -> DataFrame:
     """Distinct ``(user_id, day, *by)`` rows of an event frame that has ``user_id`` and ``ts``."""
     return events.select("user_id", utc_day("ts").alias("day"), *by).distinct()

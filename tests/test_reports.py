@@ -231,3 +231,24 @@ def test_bootstrap_difference_bounds(spark, ab):
     assert q["q025"] <= q["q50"] <= q["q975"]
     assert abs(q["mean"] - (pooled[t] - pooled[c])) <= 3 * diff.std() / math.sqrt(len(diff))
     assert abs((q["q975"] - q["q025"]) / (3.92 * math.sqrt(variance)) - 1) <= 0.15
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_day_level_rows_answer_like_the_logs(spark, folder):
+    """Overlap, growth, next-day retention and stickiness read only who was active on which
+    day, so the logs reduced to user-days give the same answers as the raw rows."""
+    from feedlens.operators import audience
+    from feedlens.operators.activity import day_level_rows
+
+    t = load_tables(spark, dataset(folder))
+    fd, md = day_level_rows(t.feed, feed_log=True), day_level_rows(t.messages, feed_log=False)
+    s, e = catalog.WEEK_START, catalog.WEEK_END
+    pairs = [
+        (audience.audience_overlap(t.feed, t.messages, s, e), audience.audience_overlap(fd, md, s, e)),
+        (audience.user_growth(t.feed, t.messages, catalog.AS_OF), audience.user_growth(fd, md, catalog.AS_OF)),
+        (cohorts.next_day_retention_by_source(t.feed, t.messages, s, e),
+         cohorts.next_day_retention_by_source(fd, md, s, e)),
+        (cohorts.stickiness_by_source(t.feed, t.messages, s, e), cohorts.stickiness_by_source(fd, md, s, e)),
+    ]
+    for raw, reduced in pairs:
+        assert sorted(map(tuple, raw.collect()), key=str) == sorted(map(tuple, reduced.collect()), key=str)
