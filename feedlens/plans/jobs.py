@@ -109,7 +109,7 @@ def anomaly_check(feed: DataFrame, messages: DataFrame, as_of, bucket_minutes: i
     Columns: metric, os, ts, value, lower, upper, is_anomaly, deviation, message.
     """
     buckets = anomaly.bucket_metrics(feed, messages, as_of, bucket_minutes, fill_gaps=fill_gaps)
-    series = anomaly.metric_series(buckets).persist()
+    series = anomaly.metric_series(buckets)
     bands = anomaly.ensemble_band(series, a, up, low, bucket_minutes)
     flags = anomaly.detect_anomalies(bands)
     return anomaly.with_alert_text(flags).select(
