@@ -34,31 +34,44 @@ def _by_day(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange("event_date", "user_id", "ts")
 
 
-def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the raw feed log into (clean events, quarantined rows with ``reason``).
+def validated_feed(feed: DataFrame) -> DataFrame:
+    """Every distinct raw feed row, judged: ``status`` clean or quarantine, and a ``reason``.
 
-    Clean events have the normalized action and every other column as given, plus the
-    UTC ``event_date`` of ``ts``; equal events appear once.
+    Clean rows carry the normalized action (so rows differing only in its spelling become
+    one event); quarantined rows keep the row as given. Both keep every other column and
+    the UTC ``event_date`` of ``ts``. One range shuffle on (event_date, user_id, ts) serves
+    the deduplication and the day-partitioned write of both kinds.
     """
-    tagged = feed.withColumn("reason", feed_rejection_reason())
-    clean = _by_day(tagged.where(F.col("reason").isNull())
-                    .withColumn("action", normalized_action("action"))
-                    .withColumn("event_date", utc_day("ts"))
-                    .select(*FEED_COLUMNS)).distinct()
-    quarantine = _by_day(tagged.where(F.col("reason").isNotNull())
-                         .withColumn("event_date", utc_day("ts"))).distinct()
-    return clean, quarantine
+    reason = feed_rejection_reason()
+    tagged = feed.select(
+        *[F.when(reason.isNull(), normalized_action("action")).otherwise(F.col("action")).alias("action")
+          if c == "action" else F.col(c) for c in feed.columns],
+        utc_day("ts").alias("event_date"), reason.alias("reason"))
+    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    return _by_day(tagged.select(*FEED_COLUMNS, "reason", status.alias("status"))).distinct()
+
+
+def validated_messages(messages: DataFrame) -> DataFrame:
+    """Every distinct raw message row with ``status`` clean, or quarantine when it has no receiver."""
+    reason = F.when(F.col("receiver_id").isNull(), F.lit("missing_receiver"))
+    status = F.when(reason.isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    tagged = messages.select(*messages.columns, utc_day("ts").alias("event_date"), reason.alias("reason"),
+                             status.alias("status"))
+    return _by_day(tagged.select(*MESSAGE_COLUMNS, "reason", "status")).distinct()
+
+
+def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the raw feed log into (clean events, quarantined rows with ``reason``)."""
+    rows = validated_feed(feed)
+    return (rows.where(F.col("status") == "clean").select(*FEED_COLUMNS),
+            rows.where(F.col("status") == "quarantine").drop("status"))
 
 
 def validate_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the raw message log into (clean messages, rows without receiver)."""
-    tagged = messages.withColumn("reason", F.when(F.col("receiver_id").isNull(), F.lit("missing_receiver")))
-    clean = _by_day(tagged.where(F.col("reason").isNull())
-                    .withColumn("event_date", utc_day("ts"))
-                    .select(*MESSAGE_COLUMNS)).distinct()
-    quarantine = _by_day(tagged.where(F.col("reason").isNotNull())
-                         .withColumn("event_date", utc_day("ts"))).distinct()
-    return clean, quarantine
+    rows = validated_messages(messages)
+    return (rows.where(F.col("status") == "clean").select(*MESSAGE_COLUMNS),
+            rows.where(F.col("status") == "quarantine").drop("status"))
 
 
 def ingest_quality_report(feed: DataFrame, late_after_minutes: int = 60) -> DataFrame:

@@ -252,14 +252,12 @@ def feed_report_job(spark, root):
 
 def ingest_feed_actions(spark, root):
     f, _, _ = _tables(spark, root)
-    return jobs.ingest_feed_actions(f, output_location(spark, root, "feed_events"),
-                                    output_location(spark, root, "feed_quarantine"))
+    return jobs.ingest_feed_actions(f, output_location(spark, root, "feed_ingest"))
 
 
 def ingest_message_actions(spark, root):
     _, m, _ = _tables(spark, root)
-    return jobs.ingest_message_actions(m, output_location(spark, root, "message_events"),
-                                       output_location(spark, root, "message_quarantine"))
+    return jobs.ingest_message_actions(m, output_location(spark, root, "message_ingest"))
 
 
 def ingest_quality_report(spark, root):

@@ -17,31 +17,40 @@ from feedlens import schemas
 from feedlens.functions.columns import date_lit, to_date, ts_lit, utc_day, utc_minute_key
 from feedlens.operators import anomaly
 from feedlens.operators.audience import daily_feed_kpis
-from feedlens.operators.quality import touched_buckets, validate_feed, validate_messages
+from feedlens.operators.quality import (
+    FEED_COLUMNS,
+    MESSAGE_COLUMNS,
+    touched_buckets,
+    validated_feed,
+    validated_messages,
+)
 from feedlens.operators.summary import SUMMARY_COLUMNS, daily_summary
 from feedlens.sources.sinks import ensure_table, export_csv, overwrite_partitions, read_table
 
 
 # ---------------------------------------------------------------- ingestion
 
-def ingest_feed_actions(feed: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Validate the raw feed log and write clean events and quarantined rows by event day.
+def ingest_feed_actions(feed: DataFrame, table_path: str) -> DataFrame:
+    """Validate the raw feed log and write it as one table partitioned by status and event day.
 
-    A rerun replaces only the event days present in its input, so replaying a day's
-    files (or restarting after a stop) neither loses nor doubles rows.
+    ``status=clean`` holds the clean events, ``status=quarantine`` the rejected rows with
+    their reason; both are written by one job over one scan of the log. A rerun replaces
+    only the (status, day) partitions present in its input, so replaying a day's files (or
+    restarting after a stop) neither loses nor doubles rows. Returns the clean events.
     """
-    clean, quarantine = validate_feed(feed)
-    overwrite_partitions(clean, clean_path, ["event_date"])
-    overwrite_partitions(quarantine, quarantine_path, ["event_date"])
-    return feed.sparkSession.read.parquet(clean_path).select(*clean.columns)
-
-
-def ingest_message_actions(messages: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Validate the raw message log; rows without receiver go to the quarantine table."""
-    clean, quarantine = validate_messages(messages)
-    overwrite_partitions(clean, clean_path, ["event_date"])
-    overwrite_partitions(quarantine, quarantine_path, ["event_date"])
-    return messages.sparkSession.read.parquet(clean_path).select(*clean.columns)
+    overwrite_partitions(validated_feed(feed), table_path, ["status", "event_date"])
+    return read_ingested(feed.sparkSession, table_path, "clean").select(*FEED_COLUMNS)
+
+
+def ingest_message_actions(messages: DataFrame, table_path: str) -> DataFrame:
+    """Validate the raw message log into the same layout; rows without receiver are quarantined."""
+    overwrite_partitions(validated_messages(messages), table_path, ["status", "event_date"])
+    return read_ingested(messages.sparkSession, table_path, "clean").select(*MESSAGE_COLUMNS)
+
+
+def read_ingested(spark: SparkSession, table_path: str, status: str = "clean") -> DataFrame:
+    """The clean events (``status="clean"``) or the quarantined rows of an ingested table."""
+    return spark.read.parquet(f"{table_path.rstrip('/')}/status={status}")
 
 
 # ---------------------------------------------------------------- daily summary
