@@ -8,8 +8,7 @@ is 2026-03-29 and the report week is 2026-03-23 to 2026-03-29.
 
 Jobs that write (ingestion, the summary table, report and alert tables) keep their
 tables below the session's warehouse folder, in a sub-folder named after the dataset,
-and their stream checkpoints and lineage cuts below ``spark.checkpoint.dir``. A session
-that names no checkpoint folder gets one below its warehouse folder.
+and their stream checkpoints and lineage cuts below ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import SparkSession
 from feedlens import schemas
 from feedlens.operators import activity, anomaly, audience, cohorts, experiments, quality, summary
 from feedlens.plans import jobs, reports
-from feedlens.session import ensure_checkpoint_dir, output_location, stream_checkpoint_location, warehouse_root
+from feedlens.session import output_location, stream_checkpoint_location
 from feedlens.sources.tables import load_tables
 
 AS_OF = "2026-03-30"
@@ -34,10 +33,6 @@ AB_EXPERIMENT, AA_EXPERIMENT, LINEARIZED_EXPERIMENT = 9102, 9101, 9103
 SEED = 1
 
 
-def _with_checkpoints(spark: SparkSession) -> None:
-    ensure_checkpoint_dir(spark, f"{warehouse_root(spark)}/feedlens/checkpoints")
-
-
 def _tables(spark: SparkSession, root: str):
     t = load_tables(spark, root)
     return t.feed, t.messages, t.arms
@@ -278,7 +273,6 @@ def late_arrival_repair(spark, root):
 # ---------------------------------------------------------------- experiments
 
 def _units(spark, root, experiment_id):
-    _with_checkpoints(spark)
     f, _, arms = _tables(spark, root)
     design = experiments.experiment_design(arms, experiment_id)
     return design, experiments.experiment_units(f, design)
@@ -341,7 +335,6 @@ def linearized_likes(spark, root):
 
 
 def _aa(spark, root):
-    _with_checkpoints(spark)
     d, units = _units(spark, root, AA_EXPERIMENT)
     a, b = d.group_of("a", "control"), d.group_of("b", "treatment")
     return d, units, a, b
@@ -441,7 +434,6 @@ def anomaly_alert_job(spark, root):
 
 def _log_streams(spark, root):
     """Both raw logs as streams over their Parquet files as they stand."""
-    _with_checkpoints(spark)
     root = root.rstrip("/")
     feed = (spark.readStream.schema(schemas.FEED_ACTIONS)
             .option("pathGlobFilter", "feed_actions.parquet").parquet(root))
@@ -456,7 +448,6 @@ def _log_streams(spark, root):
 def stream_bucket_metrics(spark, root, streams=None, tag=""):
     from feedlens.streaming.buckets import run_to_table, stream_bucket_metrics as build
 
-    _with_checkpoints(spark)
     feed, msgs = streams if streams is not None else _log_streams(spark, root)
     out = output_location(spark, root, f"{tag}stream_buckets")
     run_to_table(build(feed, msgs), out, stream_checkpoint_location(spark, root, f"{tag}stream_buckets"))
@@ -466,7 +457,6 @@ def stream_bucket_metrics(spark, root, streams=None, tag=""):
 def stream_daily_summary(spark, root, streams=None, tag=""):
     from feedlens.streaming.summary import stream_daily_summary as run
 
-    _with_checkpoints(spark)
     feed, msgs = streams if streams is not None else _log_streams(spark, root)
     f, m, _ = _tables(spark, root)
     table = output_location(spark, root, f"{tag}stream_daily_summary")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-import os
+import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,24 +34,17 @@ def build_session(app_name: str = "feedlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Lineage cuts and streaming checkpoints go below it. The setting is read from the
-    session; a session without one must be given one (tests set a scratch folder).
+    Lineage cuts, working tables and streaming checkpoints go below it. Where the setting
+    is missing, a session whose tasks all run on this machine (``local[...]``) gets a
+    scratch folder; a cluster session fails, because its executors could not see one.
     """
-    value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
-    return value.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, setting ``fallback`` only where none is set."""
-    current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        conf_value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        spark.sparkContext.setCheckpointDir(conf_value or fallback)
-    return checkpoint_root(spark)
+    context = spark.sparkContext
+    folder = context.getConf().get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="feedlens-"))
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -59,8 +53,8 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def dataset_key(source_dir: str) -> str:
-    """A short stable name for one input dataset, so outputs of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    """A short stable name for one input address, so outputs of different inputs never mix."""
+    return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
 def output_location(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -76,10 +70,9 @@ def stream_checkpoint_location(spark: SparkSession, source_dir: str, name: str)
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several later uses.
 
-    With a checkpoint folder on the session this is a reliable ``checkpoint``: the rows
-    are written below ``spark.checkpoint.dir`` and the plan's lineage is cut, so a lost
-    executor never forces the source scan to be redone. Without one the rows are cached.
+    This is a reliable ``checkpoint``: the rows are written below the session's checkpoint
+    folder and the plan's lineage is cut, so a lost executor never forces the source scan
+    to be redone.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
