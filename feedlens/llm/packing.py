@@ -113,15 +113,15 @@ def pack(items: DataFrame, capacity: int = 1024, waste: float = 0.002) -> DataFr
     emit_from = capacity - int(capacity * waste)
     names = [c for c in items.columns if c not in ("sequence_id", "offset")]
     left = items.select(F.col("length").cast("long").alias("fill"), F.array(F.struct(*names)).alias("members"))
-    done, number = [], 0
+    done, number, tasks = [], 0, left.rdd.getNumPartitions()
     while True:
         bins = saved(_packed(left, capacity, emit_from, number), "packing")
         done.append(bins.where("full"))
         left, number = bins.where("not full"), number + 1
-        tasks = left.rdd.getNumPartitions()
-        if tasks <= 1 and number > 1 or left.isEmpty():
+        if tasks <= 1 or left.isEmpty():
             break
-        left = left.coalesce(max(1, tasks // MERGE_WAYS))
+        tasks = -(-tasks // MERGE_WAYS)
+        left = left.coalesce(tasks)
     placed = reduce(DataFrame.unionByName, [*done, left])
     before = F.expr("aggregate(slice(members, 1, at), 0L, (sum, m) -> sum + m.length)")
     return (placed.select("sequence_id", "members", F.posexplode("members").alias("at", "item"))
