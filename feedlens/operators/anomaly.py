@@ -312,8 +312,12 @@ def ensemble_band(series: DataFrame, a: float = 3.0, up: float = 1.0, low: float
     ``up`` below 1 widens the upper bound and above 1 narrows it; ``low`` likewise for the
     lower bound. The scheduled job uses ``up=0.6, low=1.5``.
     """
-    keys = series_keys(series)
-    wide = all_bands(series, a, bucket_minutes)
+    return blended(all_bands(series, a, bucket_minutes), up, low)
+
+
+def blended(wide: DataFrame, up: float = 1.0, low: float = 1.0) -> DataFrame:
+    """The blend of the six bands that each row of ``wide`` has side by side."""
+    keys = [c for c in wide.columns if c not in ("ts", "value") and not c.startswith(("lower_", "upper_"))]
     lowers = [F.col(f"lower_{n}") for n in BAND_SAMPLES]
     uppers = [F.col(f"upper_{n}") for n in BAND_SAMPLES]
     return wide.select(*keys, "ts", "value",

@@ -169,26 +169,8 @@ def _monday_of(value) -> dt.date:
 
 
 def weekly_lifecycle_approx(feed: DataFrame, as_of, rsd: float = 0.01) -> DataFrame:
-    """The weekly lifecycle with approximate distinct counting per (week, status).
-
-    Follows the grouped-array formulation: each user's set of active weeks (bounded by
-    the number of weeks in the log), exploded, with membership tests for the week before
-    and after, then a HyperLogLog count per cell.
-    """
-    limit = date_lit(_monday_of(as_of))
-    weeks = (_feed_rows(feed).groupBy("user_id")
-             .agg(F.collect_set(monday(utc_day("ts"))).alias("weeks")))
-    active = weeks.select("user_id", "weeks", F.explode("weeks").alias("week"))
-    present = active.select(
-        "user_id", F.col("week").alias("this_week"),
-        F.when(F.array_contains("weeks", F.date_sub("week", 7)), "retained").otherwise("new").alias("status"))
-    gone = (active.where(~F.array_contains("weeks", F.date_add("week", 7)))
-            .select("user_id", F.date_add("week", 7).alias("this_week"), F.lit("gone").alias("status"))
-            .where(F.col("this_week") <= limit))
-    cells = (present.unionByName(gone).groupBy("this_week", "status")
-             .agg(F.approx_count_distinct("user_id", rsd).alias("n")))
-    return cells.select("this_week", "status",
-                        F.when(F.col("status") == "gone", -F.col("n")).otherwise(F.col("n")).cast("long").alias("num_users"))
+    """The weekly lifecycle with users per week and status counted by a HyperLogLog sketch."""
+    return weekly_lifecycle(feed, as_of, approx=True, rsd=rsd)
 
 
 def stickiness_by_source(feed: DataFrame, messages: DataFrame, start, end,

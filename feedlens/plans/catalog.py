@@ -472,7 +472,7 @@ def stream_anomaly_alerts(spark, root, streams=None, tag=""):
                      .parquet(output_location(spark, root, f"{tag}stream_buckets")))
     alerts = output_location(spark, root, f"{tag}stream_alerts")
     run(bucket_stream, output_location(spark, root, f"{tag}stream_bucket_history"), alerts,
-        stream_checkpoint_location(spark, root, f"{tag}stream_alerts"), check_from=YESTERDAY)
+        stream_checkpoint_location(spark, root, f"{tag}stream_alerts"))
     return read_alerts(spark, alerts)
 
 

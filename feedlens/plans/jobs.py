@@ -12,9 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from feedlens import schemas
-from feedlens.functions.columns import date_lit, to_date, ts_lit, utc_day, utc_minute_key
+from feedlens.functions.columns import bucket_start, date_lit, to_date, ts_lit, utc_day, utc_minute_key
 from feedlens.operators import anomaly
 from feedlens.operators.audience import daily_feed_kpis
 from feedlens.operators.quality import (
@@ -25,32 +26,44 @@ from feedlens.operators.quality import (
     validated_messages,
 )
 from feedlens.operators.summary import SUMMARY_COLUMNS, daily_summary
-from feedlens.sources.sinks import ensure_table, export_csv, overwrite_partitions, read_table
+from feedlens.session import materialize
+from feedlens.sources.sinks import ensure_table, export_csv, overwrite_partitions, read_table, table_exists
 
 
 # ---------------------------------------------------------------- ingestion
 
 def ingest_feed_actions(feed: DataFrame, table_path: str) -> DataFrame:
-    """Validate the raw feed log and write it as one table partitioned by status and event day.
+    """Validate raw feed rows and merge them into a table partitioned by event day.
 
-    ``status=clean`` holds the clean events, ``status=quarantine`` the rejected rows with
-    their reason; both are written by one job over one scan of the log. A rerun replaces
-    only the (status, day) partitions present in its input, so replaying a day's files (or
-    restarting after a stop) neither loses nor doubles rows. Returns the clean events.
+    Column ``status`` tells clean events from quarantined ones, which carry their reason. The
+    days present in the input are replaced by their stored rows and the new ones, copies once, so
+    the log can arrive in any pieces and a piece can be repeated after a stop. Returns the clean
+    events.
     """
-    overwrite_partitions(validated_feed(feed), table_path, ["status", "event_date"])
-    return read_ingested(feed.sparkSession, table_path, "clean").select(*FEED_COLUMNS)
+    return _merged(validated_feed(feed), table_path).select(*FEED_COLUMNS)
 
 
 def ingest_message_actions(messages: DataFrame, table_path: str) -> DataFrame:
-    """Validate the raw message log into the same layout; rows without receiver are quarantined."""
-    overwrite_partitions(validated_messages(messages), table_path, ["status", "event_date"])
-    return read_ingested(messages.sparkSession, table_path, "clean").select(*MESSAGE_COLUMNS)
+    """Validate and merge raw message rows likewise; rows without receiver are quarantined."""
+    return _merged(validated_messages(messages), table_path).select(*MESSAGE_COLUMNS)
+
+
+def _merged(rows: DataFrame, table_path: str) -> DataFrame:
+    """Merge validated rows into the table and return its clean events."""
+    spark = rows.sparkSession
+    if table_exists(spark, table_path, rows.schema):
+        new = materialize(rows)
+        stored = read_table(spark, table_path, rows.schema)
+        days = new.select("event_date").distinct()
+        kept = stored.join(days, "event_date", "left_semi").select(*rows.columns)
+        rows = materialize(new.unionByName(kept).distinct())
+    overwrite_partitions(rows, table_path, ["event_date"])
+    return read_ingested(spark, table_path, "clean")
 
 
 def read_ingested(spark: SparkSession, table_path: str, status: str = "clean") -> DataFrame:
     """The clean events (``status="clean"``) or the quarantined rows of an ingested table."""
-    return spark.read.parquet(f"{table_path.rstrip('/')}/status={status}")
+    return spark.read.parquet(table_path).where(F.col("status") == status)
 
 
 # ---------------------------------------------------------------- daily summary
@@ -104,7 +117,7 @@ def feed_report_job(feed: DataFrame, as_of, table_path: str, days: int = 7) -> D
               .withColumn("report_date", date_lit(run_date)))
     overwrite_partitions(report, table_path, ["report_date"])
     stored = feed.sparkSession.read.schema(
-        schemas.FEED_REPORT.add("report_date", "date")).parquet(table_path)
+        StructType([*schemas.FEED_REPORT.fields, StructField("report_date", DateType())])).parquet(table_path)
     return (stored.where(F.col("report_date") == date_lit(run_date))
             .select("day", "dau", "views", "likes", "ctr", "is_yesterday"))
 
@@ -127,17 +140,17 @@ def anomaly_check(feed: DataFrame, messages: DataFrame, as_of, bucket_minutes: i
 
 def anomaly_alert_job(feed: DataFrame, messages: DataFrame, as_of, alerts_path: str,
                       bucket_minutes: int = 15) -> DataFrame:
-    """Check the latest closed bucket and store its check rows, keyed by bucket time.
+    """Check the latest closed bucket of every metric and os and store the checks under its time.
 
-    Run every ``bucket_minutes`` a little after the bucket closes. The stored partition
-    of a bucket is replaced on a rerun, so retries never duplicate alerts.
+    Run every ``bucket_minutes`` a little after the bucket closes. Buckets in which a service is
+    silent count as zeros, so an outage raises an alert. Only the partition of the latest closed
+    bucket is written: a rerun replaces it and earlier ones stay. Flagged rows are the alerts.
     """
-    checked = anomaly_check(feed, messages, as_of, bucket_minutes).withColumn("bucket_date", utc_day("ts"))
-    checked = checked.withColumn("bucket_ts", utc_minute_key("ts"))
+    latest = bucket_start(ts_lit(as_of), bucket_minutes) - F.expr(f"INTERVAL {int(bucket_minutes)} MINUTES")
+    checked = anomaly_check(feed, messages, as_of, bucket_minutes, fill_gaps=True).where(F.col("ts") == latest)
+    checked = materialize(checked.withColumn("bucket_ts", utc_minute_key("ts")))
     overwrite_partitions(checked, alerts_path, ["bucket_ts"])
-    stored = feed.sparkSession.read.parquet(alerts_path)
-    latest = checked.select("bucket_ts").distinct()
-    return stored.join(latest, "bucket_ts", "left_semi").drop("bucket_ts", "bucket_date")
+    return checked.drop("bucket_ts")
 
 
 # ---------------------------------------------------------------- repair of history
@@ -148,23 +161,19 @@ def late_arrival_repair(feed: DataFrame, messages: DataFrame, cutoff, history_pa
 
     A stream drops rows that arrive after their bucket was emitted; this batch pass puts
     them back. Touched buckets are found from rows with ``received_at`` after the cut-off
-    (a filter the Parquet scan prunes well, since logs land in arrival order), then their
-    full metrics are recomputed over all rows, late ones included. With ``history_path``
-    the affected days of the stored bucket history are rewritten, so the repaired buckets
-    replace the stored ones.
+    (a filter the Parquet scan prunes well, since logs land in arrival order), then the metrics
+    of their whole days are recomputed over all rows, late ones included. With ``history_path``
+    these days of the stored bucket history are replaced, so untouched buckets stay in it.
     """
     keys = touched_buckets(feed, messages, cutoff, bucket_minutes)
-    bounds = keys.agg(F.min("ts").alias("lo")).first()
-    if bounds["lo"] is None:
+    day_micros = 86_400_000_000
+    first, last = keys.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+    if first is None:
         return feed.sparkSession.createDataFrame([], schemas.BUCKET_METRICS)
-    lo = bounds["lo"]
-    window = (F.col("ts") >= ts_lit(lo)) & (F.col("ts") < ts_lit(cutoff))
-    f, m = anomaly._bucket_aggregates(feed.where(window), messages.where(window), bucket_minutes, ["os"])
-    joined = anomaly._join_buckets(f, m, ["os"], fill_gaps=False)
-    from feedlens.functions.columns import percent
-
-    full = joined.select("ts", "os", "dau_feed", "views", "likes", percent("likes", "views").alias("ctr"),
-                         "dau_mess", "messages")
+    start, end = first - first % day_micros, last - last % day_micros + day_micros
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    full = materialize(anomaly.history_bucket_metrics(
+        feed, messages, *(epoch + dt.timedelta(microseconds=t) for t in (start, end)), bucket_minutes))
     if history_path is not None:
         days = keys.select(utc_day("ts").alias("bucket_date")).distinct()
         rewrite = full.withColumn("bucket_date", utc_day("ts")).join(days, "bucket_date", "left_semi")

@@ -50,6 +50,7 @@ def daily_digest(feed: DataFrame, messages: DataFrame, as_of, days: int = 7) ->
               ["posts", "views", "likes", "dau", "avg_views", "reach", "ctr"]),
         _long(audience.post_growth(feed, as_of).drop("day"), "content",
               ["total_posts", "new_posts", "new_pct"], day=end),
+        _long(audience.new_posts(feed, start, end), "content", ["new_posts"]),
         _long(audience.actions_per_user(feed, messages, start, end), "activity",
               ["views", "likes", "messages", "views_per_user", "likes_per_user", "messages_per_user"]),
         _long(cohorts.next_day_retention(feed_days, message_days, start, end), "retention",
@@ -59,6 +60,9 @@ def daily_digest(feed: DataFrame, messages: DataFrame, as_of, days: int = 7) ->
         _long(cohorts.stickiness(feed_days, message_days, start, end).groupBy("day")
               .pivot("service", ["feed", "message"]).agg(F.first("stickiness")), "stickiness",
               ["feed", "message"]),
+        _long(cohorts.stickiness_by_source(feed_days, message_days, start, end).groupBy("day", "source")
+              .pivot("service", ["feed", "message"]).agg(F.first("stickiness")), "stickiness",
+              ["feed", "message"], segment="source"),
     ]
     out = parts[0]
     for p in parts[1:]:
