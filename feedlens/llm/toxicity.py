@@ -63,6 +63,12 @@ class ToxicityModel:
         return -math.expm1(sum(math.log1p(-min(p, 1 - 1e-12)) for p in each)), *spans[worst]
 
 
+def _bags(text: str) -> Iterator[set[str]]:
+    """The different features of each sentence."""
+    for sentence in SENTENCE.findall(text.lower()):
+        yield {f for w in WORD.findall(sentence) for f in features(w)}
+
+
 def fit(sample: LabelledTexts, rounds: int = 300, rate: float = 0.1, decay: float = 1e-4) -> ToxicityModel:
     """Weights by gradient descent on the log-likelihood of the document labels.
 
@@ -70,8 +76,9 @@ def fit(sample: LabelledTexts, rounds: int = 300, rate: float = 0.1, decay: floa
     explains. Without any, all sentences are as good as clean.
     """
     texts, n_positive = [*sample.positive, *sample.negative], len(sample.positive)
-    bags = [[{f for w in WORD.findall(s) for f in features(w)} for s in SENTENCE.findall(t.lower())] for t in texts]
-    seen = [Counter(w for bag in part for w in set().union(*bag)) for part in (bags[:n_positive], bags[n_positive:])]
+    seen = Counter(), Counter()
+    for k, text in enumerate(texts):
+        seen[k >= n_positive].update(set().union(*_bags(text)))
     n_negative = max(1, len(sample.negative))
 
     def evidence(n: int, n_other: int) -> float:
@@ -84,7 +91,8 @@ def fit(sample: LabelledTexts, rounds: int = 300, rate: float = 0.1, decay: floa
     if not words or not sample.negative:
         return ToxicityModel({}, bias)
     number = {w: i for i, w in enumerate(words)}
-    sentences = [(doc, [number[w] for w in bag if w in number]) for doc, bag_list in enumerate(bags) for bag in bag_list]
+    del seen
+    sentences = [(doc, [number[w] for w in bag if w in number]) for doc, text in enumerate(texts) for bag in _bags(text)]
     doc_of = np.array([d for d, _ in sentences])
     at = np.array([k for k, (_, ws) in enumerate(sentences) for _ in ws], np.int64)
     word = np.array([w for _, ws in sentences for w in ws], np.int64)
