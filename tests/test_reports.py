@@ -136,13 +136,20 @@ def test_digest_sections_equal_their_queries(spark):
     content = {r.day: r for r in catalog.content_metrics(spark, root).collect()}
     for r in digest.where("section = 'content' AND metric = 'reach'").collect():
         assert r.value == pytest.approx(content[r.day].reach)
+    posts = {r.day: r.new_posts for r in catalog.new_posts(spark, root).collect()}
+    found = {r.day: r.value for r in digest.where("metric = 'new_posts' AND section = 'content'").collect()}
+    assert posts and all(found[day] == n for day, n in posts.items() if day in found)
+    by_source = {(r.day, r.source or "unknown", r.service): r.stickiness for r in catalog.stickiness_by_source(spark, root).collect()}
+    rows = digest.where("section = 'stickiness' AND segment != 'all'").collect()
+    assert rows and all(r.value == by_source.get((r.day, r.segment, r.metric)) for r in rows if r.day in {k[0] for k in by_source})
 
 
 def test_alert_job_reruns_leave_one_copy(spark):
     root = dataset(ROOT)
-    first = sorted(map(tuple, catalog.anomaly_alert_job(spark, root).collect()))
-    second = sorted(map(tuple, catalog.anomaly_alert_job(spark, root).collect()))
-    assert first == second and len(first) == 12
+    first = sorted(map(str, catalog.anomaly_alert_job(spark, root).collect()))
+    second = sorted(map(str, catalog.anomaly_alert_job(spark, root).collect()))
+    # Six metrics of both systems and of rows without one, which are silent and count as zeros.
+    assert first == second and len(first) == 18
 
 
 def test_bootstrap_bounds(spark, ab):
