@@ -37,9 +37,10 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = 1024, end_id: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(path).encode
-        for batch in batches:
+        # A few documents at a time, since their ids take more memory than the texts.
+        for part in (batch.slice(i, 512) for batch in batches for i in range(0, batch.num_rows, 512)):
             rows = []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, text in zip(*(c.to_pylist() for c in part.columns)):
                 ids = np.append(encode(text) if text else np.empty(0, np.uint32), np.uint32(end_id))
                 at = cut_points(len(ids), capacity)
                 rows += [(doc_id, k, a, b - a, ids[a:b].astype("<u4").tobytes())

@@ -40,7 +40,7 @@ class ToxicityModel:
     bias: float
 
     def __post_init__(self):
-        object.__setattr__(self, "word", lru_cache(1 << 18)(self._word))
+        object.__setattr__(self, "word", lru_cache(1 << 15)(self._word))
 
     def __reduce__(self):
         return ToxicityModel, (self.weights, self.bias)
