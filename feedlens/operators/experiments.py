@@ -4,15 +4,16 @@ The unit table has one row per (exp_group, user_id) with views, likes and CTR. I
 never collected: every test reduces it to sufficient statistics with one aggregate
 (count, mean and sample variance per side), and resampling turns replicates and
 iterations into rows keyed by ``replicate`` / ``iteration`` that are aggregated the
-same way. Draws are seeded hashes of (seed, iteration or replicate, side, user), so
-results do not depend on partitioning or on retries after a lost executor.
+same way. Draws follow from the seed, the iteration or replicate, the side and the user,
+so results do not depend on partitioning or on retries after a lost executor.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,10 @@ from feedlens.functions.stats import (
 from feedlens.operators.activity import counted_feed
 from feedlens.session import materialize
 
+MAX_BROADCAST_ROWS = 10_000
+USER_PARTS = 64  # parts of each group's users where the catalogue is too large to broadcast
+NUMBERING_BLOCKS = 1024
+
 
 # ---------------------------------------------------------------- design and units
 
@@ -175,9 +180,12 @@ def mann_whitney_u(units: DataFrame, a, b, metric: str = "ctr", group_col: str =
 
 def smoothed_ctr(units: DataFrame, alpha: float = 5.0, group_col: str = "exp_group") -> DataFrame:
     """Per-unit CTR smoothed toward the pooled CTR ``g`` of the unit's own group:
-    ``(likes + alpha * g) / (views + alpha)``; a unit without views gets ``g``."""
-    g = group_summary(units, group_col).select(group_col, F.col("pooled_ctr").alias("_g"))
-    return (units.join(g, group_col)
+    ``(likes + alpha * g) / (views + alpha)``; a unit without views gets ``g``.
+
+    The totals, one row per group, are computed once and broadcast if they are few.
+    """
+    g = materialize(group_summary(units, group_col).select(group_col, F.col("pooled_ctr").alias("_g")))
+    return (units.join(F.broadcast(g) if g.count() <= MAX_BROADCAST_ROWS else g, group_col)
             .select(group_col, "user_id", "views", "likes",
                     F.try_divide(F.col("likes") + F.lit(float(alpha)) * F.col("_g"),
                                  F.col("views") + F.lit(float(alpha))).alias("smoothed_ctr")))
@@ -285,35 +293,42 @@ def aa_sample_size(units: DataFrame, groups: list, metric: str = "ctr", group_co
     return min(smallest, max(2, min(n_max, int(smallest * fraction))))
 
 
+def _numbered(pool: DataFrame) -> DataFrame:
+    """``pool`` with ``number``, which counts the rows of each side from 0.
+
+    Rows are numbered within blocks of hashed users, and the sizes of the blocks before give
+    each block its start, so no task has to order a whole side.
+    """
+    blocks = pool.withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(NUMBERING_BLOCKS)))
+    before = Window.partitionBy("side").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (blocks.groupBy("side", "block").count()
+              .select("side", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")))
+    inside = F.row_number().over(Window.partitionBy("side", "block").orderBy("user_id", "value"))
+    return (blocks.withColumn("inside", inside).join(starts, ["side", "block"])
+            .select("side", "user_id", "value", (F.col("start") + F.col("inside") - 1).alias("number")))
+
+
 def _draw_samples(pool: DataFrame, sizes: dict, iterations: int, n: int, seed: int,
                   partitions: int | None) -> DataFrame:
     """``n`` distinct rows per (iteration, side), uniformly without replacement.
 
-    Each (iteration, side, user) gets a seeded uniform key; the sample is the ``n``
-    smallest keys. Only keys below a threshold with a wide safety margin over ``n / N``
-    are kept before ranking; the ``n`` smallest of all keys are exactly the ``n``
-    smallest of those kept whenever at least ``n`` pass, which is verified. If any
-    (iteration, side) falls short, every key is ranked instead.
+    The rows of each side are numbered once. Every (iteration, side) then draws ``n`` different
+    numbers from a generator seeded with both, so the work grows with the draws and not with
+    iterations times units, and a repeated task draws the same.
     """
-    margin = n + 8.0 * math.sqrt(max(n, 1)) + 16.0
-    limits = F.create_map(*[x for side, size in sizes.items()
-                            for x in (F.lit(side), F.lit(min(1.0, margin / max(size, 1))))])
-    spread = _spread(pool, partitions)
-
-    def ranked(prefilter: bool) -> DataFrame:
-        cand = (spread.withColumn("iteration", F.explode(F.sequence(F.lit(1), F.lit(int(iterations)))))
-                .withColumn("u", uniform(seed, "iteration", "side", "user_id")))
-        if prefilter:
-            cand = cand.where(F.col("u") < limits[F.col("side")])
-        w = Window.partitionBy("iteration", "side").orderBy("u", "user_id")
-        return (cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
-                .withColumn("_kept", F.max("_r").over(Window.partitionBy("iteration", "side"))))
-
-    samples = ranked(prefilter=True).checkpoint(eager=True)
-    full = (samples.where(F.col("_kept") >= n).select("iteration", "side").distinct().count())
-    if full != iterations * len(sizes):
-        samples = ranked(prefilter=False).checkpoint(eager=True)
-    return samples.select(F.col("iteration").cast("int"), "side", "user_id", "value")
+    @F.pandas_udf("array<long>")
+    def numbers(iteration: pd.Series, turn: pd.Series, size: pd.Series) -> pd.Series:
+        return pd.Series([
+            np.random.default_rng([seed % 2**64, i, k]).choice(total, min(n, total), replace=False, shuffle=False)
+            for i, k, total in zip(iteration, turn, size)])
+
+    spark = pool.sparkSession
+    sides = F.array(*(F.struct(F.lit(side).cast(pool.schema["side"].dataType).alias("side"), F.lit(k).alias("turn"),
+                               F.lit(size).alias("size")) for k, (side, size) in enumerate(sizes.items())))
+    draws = (spark.range(1, iterations + 1, 1, partitions or max(8, spark.sparkContext.defaultParallelism * 2))
+             .select(F.col("id").cast("int").alias("iteration"), F.explode(sides).alias("of"))
+             .select("iteration", "of.side", F.explode(numbers("iteration", "of.turn", "of.size")).alias("number")))
+    return materialize(draws.join(_numbered(pool), ["side", "number"]).select("iteration", "side", "user_id", "value"))
 
 
 def _aa_tests(samples: DataFrame, side_a, side_b) -> DataFrame:
@@ -428,14 +443,16 @@ def experiment_report(units: DataFrame, control, treatment, salt: str, alpha: fl
                       .when(F.col("p_value").isNotNull(), "not significant").alias("verdict"))
 
 
-def experiment_catalog_report(feed: DataFrame, arms: DataFrame, max_broadcast_arms: int = 10_000) -> DataFrame:
+def experiment_catalog_report(feed: DataFrame, arms: DataFrame, max_broadcast_arms: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """For every experiment in the catalogue: units and pooled CTR per arm and a Welch test
     of per-user CTR, arm a (control or a) minus arm b (treatment or b).
 
-    Feed rows meet the catalogue in one join on exp_group with the experiment's dates as
-    a range condition. The catalogue is broadcast when its row count, checked first, is
-    at most ``max_broadcast_arms``; otherwise the join is a shuffle join with AQE's skew
-    handling, since exp_group has few values.
+    The feed is first reduced to counts per group, user and day, so that overlapping
+    experiments multiply those and not the events. They meet the catalogue in one join on
+    exp_group with the experiment's dates as a range condition. The catalogue is broadcast
+    when its row count, checked first, is at most ``max_broadcast_arms``. Otherwise both
+    sides are shuffled, and as exp_group has few values, each group's users are dealt over
+    ``USER_PARTS`` parts, with a copy of the catalogue for each.
     """
     side = F.when(F.col("arm").isin("control", "a"), F.lit("a")).when(F.col("arm").isin("treatment", "b"), F.lit("b"))
     catalogue = arms.select("experiment_id", "experiment_name", "exp_group", "start_date", "end_date",
@@ -446,12 +463,19 @@ def experiment_catalog_report(feed: DataFrame, arms: DataFrame, max_broadcast_ar
             [], "experiment_id bigint, experiment_name string, users_a bigint, users_b bigint, ctr_a double, "
                 "ctr_b double, statistic double, df double, p_value double")
     rows = counted_feed(feed, bounds["lo"], bounds["hi"], columns=["exp_group"]).where(F.col("exp_group").isNotNull())
-    cat = F.broadcast(catalogue) if arms.count() <= max_broadcast_arms else catalogue
-    joined = rows.join(cat, (rows.exp_group == cat.exp_group)
-                       & rows.day.between(cat.start_date, cat.end_date)).drop(cat.exp_group)
+    daily = (rows.groupBy("exp_group", "user_id", "day")
+             .agg(F.count_if(F.col("action") == "view").alias("views"),
+                  F.count_if(F.col("action") == "like").alias("likes")))
+    on = ["exp_group"]
+    if arms.count() <= max_broadcast_arms:
+        catalogue = F.broadcast(catalogue)
+    else:
+        on.append("part")
+        daily = daily.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(USER_PARTS)).cast("int"))
+        catalogue = catalogue.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(USER_PARTS - 1))))
+    joined = daily.join(catalogue, on).where(F.col("day").between(F.col("start_date"), F.col("end_date")))
     units = (joined.groupBy("experiment_id", "experiment_name", "side", "exp_group", "user_id")
-             .agg(F.count_if(F.col("action") == "view").cast("long").alias("views"),
-                  F.count_if(F.col("action") == "like").cast("long").alias("likes"))
+             .agg(F.sum("views").cast("long").alias("views"), F.sum("likes").cast("long").alias("likes"))
              .withColumn("ctr", ratio("likes", "views")))
     keys = ["experiment_id", "experiment_name"]
     pooled = units.groupBy(*keys).agg(

@@ -1,7 +1,7 @@
 """Typed scans of the raw logs.
 
 The logs are read with their declared schema rather than an inferred one, so a file
-with a drifted column fails at the scan instead of deep inside a job. Any other
+with a missing or drifted column fails at the read instead of deep inside a job. Any other
 DataFrame source (a catalog table, JDBC, Kafka through ``readStream``) with the same
 columns works with every operator unchanged.
 """
@@ -16,6 +16,9 @@ from feedlens import schemas
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    missing = set(schema.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
     return spark.read.schema(schema).parquet(path)
 
 

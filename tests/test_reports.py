@@ -98,6 +98,27 @@ def test_experiment_report_rows_equal_their_tests(spark, ab):
         assert r.verdict == ("significant" if r.p_value <= 0.05 else "not significant")
 
 
+def test_catalog_report_is_the_same_without_a_broadcast(spark):
+    t = load_tables(spark, dataset(ROOT))
+    small, large = (sorted(experiments.experiment_catalog_report(t.feed, t.arms, limit).collect()) for limit in (10_000, 0))
+    assert len(small) == len(large) > 0
+    for a, b in zip(small, large):
+        assert a[:4] == b[:4]
+        assert a[4:] == pytest.approx(b[4:], rel=1e-9)
+
+
+def test_smoothing_does_not_shuffle_units_by_group(spark):
+    """Units are joined to the totals of a few groups where they lie, whatever Spark estimates."""
+    units = spark.range(1000).selectExpr("int(id % 2) exp_group", "id user_id", "5L views", "id % 5 likes")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        plan = experiments.smoothed_ctr(units)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(exp_group" not in plan
+
+
 def test_catalog_report_matches_each_experiment(spark):
     t = load_tables(spark, dataset(ROOT))
     report = {r.experiment_id: r for r in experiments.experiment_catalog_report(t.feed, t.arms).collect()}

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import dataset
 from feedlens.operators import anomaly
 from feedlens.plans import jobs
-from feedlens.sources.tables import load_tables
+from feedlens.sources.tables import load_tables, read_feed_actions
 from feedlens.streaming.alerts import check_buckets, check_series
 
 
@@ -59,3 +60,10 @@ def test_all_buckets_are_judged_as_if_alone(spark):
     want = check_buckets(history, some).select(rounded)
     assert want.count() > 50
     assert _rows(found.join(some, "ts", "left_semi").select(rounded)) == _rows(want)
+
+
+def test_a_log_without_a_declared_column_fails_at_the_read(spark, scratch):
+    path = f"{scratch}/narrow-log"
+    load_tables(spark, dataset("sf0.001")).feed.drop("exp_group").write.parquet(path)
+    with pytest.raises(ValueError, match="exp_group"):
+        read_feed_actions(spark, path)
