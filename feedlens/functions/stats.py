@@ -3,7 +3,7 @@
 Tail probabilities come from Apache Commons Math, which ships with Spark, through
 ``try_reflect``: the two-sided Student tail is the regularized incomplete beta function
 ``I_x(df/2, 1/2)`` at ``x = df / (df + t^2)`` and the two-sided normal tail is
-``erfc(|z| / sqrt 2)``. ``try_reflect`` yields NULL instead of failing on NULL input.
+``erfc(|z| / sqrt 2)``; the chi-square tail is the regularized gamma function ``Q``. ``try_reflect`` yields NULL instead of failing on NULL input.
 These run once per test (per group of ``by`` keys), never per event.
 """
 
@@ -18,6 +18,7 @@ from feedlens.functions.columns import col
 
 _BETA = "org.apache.commons.math3.special.Beta"
 _ERF = "org.apache.commons.math3.special.Erf"
+_GAMMA = "org.apache.commons.math3.special.Gamma"
 
 
 def _reflect(cls: str, method: str, *args: Column) -> Column:
@@ -45,6 +46,11 @@ def normal_two_sided_p(z: str | Column) -> Column:
     return F.when(z.isNotNull() & ~F.isnan(z), F.least(p, F.lit(1.0)))
 
 
+def chi_square_upper_p(x: str | Column, df: str | Column) -> Column:
+    """Upper tail of the chi-square distribution with ``df`` degrees of freedom."""
+    return _reflect(_GAMMA, "regularizedGammaQ", col(df) / F.lit(2.0), col(x) / F.lit(2.0))
+
+
 def student_t(n_a, mean_a, var_a, n_b, mean_b, var_b) -> tuple[Column, Column]:
     """Pooled-variance t statistic and its degrees of freedom from two samples' moments."""
     n_a, n_b = col(n_a).cast("double"), col(n_b).cast("double")

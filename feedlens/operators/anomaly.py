@@ -279,15 +279,15 @@ def trailing_sigma_band(series: DataFrame, a: float = 3.0, bucket_minutes: int =
     return _single(series, "trailing_sigma", a, bucket_minutes)
 
 
-def _blend(bounds: list[Column], strength: float, upper: bool) -> Column:
+def blend(bounds: list[Column], strength: float | Column, upper: bool) -> Column:
     """``sum(w * x) / sum(w)`` with ``w = exp(-s * x / max)`` (upper) or ``exp(s * x / min)`` (lower).
 
     The largest exponent is subtracted before ``exp`` so no weight overflows; the weights'
-    ratios are unchanged. A zero divisor or any missing bound gives NULL.
+    ratios are unchanged. A divisor within 1e-9 of zero or any missing bound gives NULL.
     """
     scale = F.greatest(*bounds) if upper else F.least(*bounds)
     sign = -1.0 if upper else 1.0
-    exps = [F.try_divide(F.lit(sign * strength) * b, scale) for b in bounds]
+    exps = [F.try_divide(F.lit(sign) * F.lit(strength) * b, scale) for b in bounds]
     top = F.greatest(*exps)
     weights = [F.exp(e - top) for e in exps]
     num = sum((w * b for w, b in zip(weights, bounds)), F.lit(0.0))
@@ -296,7 +296,7 @@ def _blend(bounds: list[Column], strength: float, upper: bool) -> Column:
     for b in bounds:
         term = b.isNotNull()
         complete = term if complete is None else complete & term
-    complete = complete & scale.isNotNull() & (scale != 0) & top.isNotNull()
+    complete = complete & scale.isNotNull() & (F.abs(scale) > 1e-9) & top.isNotNull()
     return F.when(complete, F.try_divide(num, den))
 
 
@@ -321,8 +321,15 @@ def blended(wide: DataFrame, up: float = 1.0, low: float = 1.0) -> DataFrame:
     lowers = [F.col(f"lower_{n}") for n in BAND_SAMPLES]
     uppers = [F.col(f"upper_{n}") for n in BAND_SAMPLES]
     return wide.select(*keys, "ts", "value",
-                       _blend(lowers, low, upper=False).alias("lower"),
-                       _blend(uppers, up, upper=True).alias("upper"))
+                       blend(lowers, low, upper=False).alias("lower"),
+                       blend(uppers, up, upper=True).alias("upper"))
+
+
+def outside(value: str, lower: Column | None = None, upper: Column | None = None) -> Column:
+    """Whether ``value`` lies beyond a bound by more than rounding errors (1e-9 of the bound)."""
+    below = F.lit(False) if lower is None else lower - F.col(value) > F.abs(lower) * 1e-9
+    above = F.lit(False) if upper is None else F.col(value) - upper > F.abs(upper) * 1e-9
+    return F.coalesce(below, F.lit(False)) | F.coalesce(above, F.lit(False))
 
 
 def detect_anomalies(bands: DataFrame, latest_only: bool = True) -> DataFrame:

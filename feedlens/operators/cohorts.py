@@ -9,6 +9,7 @@ one user's days in a group and no cohort is collected anywhere.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from feedlens.functions.columns import (
     month_start,
     percent,
     to_date,
+    ts_between_days,
     ts_lit,
     utc_day,
 )
@@ -62,20 +64,48 @@ def week_n_retention(feed: DataFrame, n: int = 1, by: list[str] | None = None) -
                     percent("returned", "cohort").alias("retention")))
 
 
-def retention_matrix(feed: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Every (start day, ``by``, offset) cell with active users, the cohort size and retention."""
+def retention_matrix(feed: DataFrame, by: list[str] | None = None, grain: str = "day") -> DataFrame:
+    """Every (start, ``by``, offset) cell with active users, the cohort size and retention.
+
+    ``grain`` is ``day`` (columns ``start_date``, offset in days) or ``week`` (``start_week``,
+    a Monday, and offset in weeks). The cohort of a segment is every user starting then
+    who has any row in the segment. Cells without active users are absent.
+    """
     by = list(by if by is not None else ["source"])
-    days = with_first_day(feed_active_days(feed, *by))
-    cells = (days.groupBy("first_day", *by, F.datediff("day", "first_day").alias("offset"))
-             .agg(F.count("*").alias("active")))
+    start, step = {"day": ("start_date", 1), "week": ("start_week", 7)}[grain]
+    days = feed_active_days(feed, *by)
+    if grain == "week":
+        days = days.withColumn("day", monday("day")).distinct()
+    days = with_first_day(days)
+    offset = (F.datediff("day", "first_day") / step).cast("int")
+    cells = days.groupBy("first_day", *by, offset.alias("offset")).agg(F.count("*").alias("active"))
     cohorts = (days.select("user_id", "first_day", *by).distinct()
                .groupBy("first_day", *by).agg(F.count("*").alias("cohort")))
     joined = cells.alias("c").join(cohorts.alias("k"), _keys_equal("c", "k", ["first_day", *by]))
-    return joined.select(F.col("c.first_day").alias("start_date"), *[F.col(f"c.{b}").alias(b) for b in by],
-                         F.col("c.offset").cast("int").alias("offset"), F.col("c.active"), F.col("k.cohort"),
+    return joined.select(F.col("c.first_day").alias(start), *[F.col(f"c.{b}").alias(b) for b in by],
+                         F.col("c.offset").alias("offset"), F.col("c.active"), F.col("k.cohort"),
                          percent("c.active", "k.cohort").alias("retention"))
 
 
+def cohort_quality_report(feed: DataFrame, as_of, offsets: tuple[int, ...] = (1, 10, 30),
+                          by: list[str] | None = None) -> DataFrame:
+    """Retention of each (start day, ``by``) cohort after each of ``offsets`` days, one column each.
+
+    Unlike :func:`day_n_retention` a cohort nobody returned from stays, with 0: such
+    traffic is what the report looks for. A day that is not over by ``as_of`` gives NULL.
+    """
+    by = list(by if by is not None else ["source"])
+    days = with_first_day(feed_active_days(feed.where(F.col("ts") < ts_lit(as_of)), *by))
+    per_user = days.groupBy("user_id", "first_day", *by).agg(
+        *[F.bool_or(F.col("day") == F.date_add("first_day", n)).alias(f"day_{n}") for n in offsets])
+    cells = per_user.groupBy("first_day", *by).agg(
+        F.count("*").alias("cohort"), *[F.count_if(f"day_{n}").alias(f"day_{n}") for n in offsets])
+    return cells.select(
+        F.col("first_day").alias("start_date"), *by, "cohort",
+        *[F.when(F.date_add("first_day", n) < date_lit(as_of), percent(f"day_{n}", "cohort")).alias(f"day_{n}")
+          for n in offsets])
+
+
 def _keys_equal(left: str, right: str, keys: list[str]):
     cond = None
     for k in keys:
@@ -232,6 +262,35 @@ def top_audience_drops(feed: DataFrame, day_a, day_b, k: int = 10, by: list[str]
     return ranked.select("rank", *by, "users_a", "users_b", "delta")
 
 
+def drop_investigation(feed: DataFrame, day_a, day_b, attributes: list[str] | None = None) -> DataFrame:
+    """Distinct feed users on two days in every segment of one or more ``attributes``.
+
+    A segment fixes some attributes (named in ``dimensions``) and leaves the others NULL.
+    Users are first reduced to one row per combination of values; each set of attributes
+    then takes one row per (segment, user), so a segment that holds most users is still
+    counted in parallel.
+    """
+    names = list(attributes or ["source", "os", "country", "city"])
+    a, b = to_date(day_a), to_date(day_b)
+    rows = _feed_rows(feed).where(ts_between_days("ts", a, a) | ts_between_days("ts", b, b))
+    seen = rows.groupBy("user_id", *names).agg(F.bool_or(utc_day("ts") == date_lit(a)).alias("on_a"),
+                                               F.bool_or(utc_day("ts") == date_lit(b)).alias("on_b"))
+    chosen = [list(c) for size in range(1, len(names) + 1) for c in combinations(names, size)]
+    dimensions = F.concat_ws(",", *[F.when(F.grouping(n) == 0, F.lit(n)) for n in names])
+    per_user = (seen.groupingSets([[F.col("user_id"), *map(F.col, c)] for c in chosen], "user_id", *names)
+                .agg(dimensions.alias("dimensions"), F.bool_or("on_a").alias("on_a"), F.bool_or("on_b").alias("on_b")))
+    counts = per_user.groupBy("dimensions", *names).agg(
+        F.count_if("on_a").alias("users_a"), F.count_if("on_b").alias("users_b"))
+    delta = F.col("users_a") - F.col("users_b")
+    return counts.select("*", delta.alias("delta"), percent(delta, "users_a").alias("drop_pct"))
+
+
+def stickiness_envelope(feed: DataFrame, messages: DataFrame, start, end) -> DataFrame:
+    """Lowest and highest stickiness across sources per day and service."""
+    return (stickiness_by_source(feed, messages, start, end).groupBy("day", "service")
+            .agg(F.min("stickiness").alias("min_value"), F.max("stickiness").alias("max_value")))
+
+
 def segment_envelope(values: DataFrame, keys: list[str], value_cols: dict[str, str]) -> DataFrame:
     """Lowest and highest value per key across segments, in long form.
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import ratio
 from feedlens.functions.hashing import hash_bucket, poisson1, uniform
 from feedlens.functions.stats import (
+    chi_square_upper_p,
     mann_whitney_z,
     normal_two_sided_p,
     student_t,
@@ -443,16 +444,60 @@ def experiment_report(units: DataFrame, control, treatment, salt: str, alpha: fl
                       .when(F.col("p_value").isNotNull(), "not significant").alias("verdict"))
 
 
+def _during_experiments(daily: DataFrame, catalogue: DataFrame, max_broadcast_arms: int) -> DataFrame:
+    """Rows of users per group and ``day``, joined to every experiment their group was in that day.
+
+    The catalogue is broadcast when its row count, checked first, is at most
+    ``max_broadcast_arms``. Otherwise both sides are shuffled, and as exp_group has few
+    values, each group's users are dealt over ``USER_PARTS`` parts, with a copy of the
+    catalogue for each.
+    """
+    on = ["exp_group"]
+    if catalogue.count() <= max_broadcast_arms:
+        catalogue = F.broadcast(catalogue)
+    else:
+        on.append("part")
+        daily = daily.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(USER_PARTS)).cast("int"))
+        catalogue = catalogue.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(USER_PARTS - 1))))
+    return daily.join(catalogue, on).where(F.col("day").between(F.col("start_date"), F.col("end_date")))
+
+
+def split_check(feed: DataFrame, arms: DataFrame, max_broadcast_arms: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Whether each experiment's users were split evenly: a chi-square test of its groups' sizes.
+
+    ``mixed_users`` were seen in more than one group, which an intact split never shows.
+    The statistic ``sum((n - m)^2 / m)`` is taken as ``(arms * sum(n^2) - users^2) / users``
+    with an exact numerator. It is NULL without users or with a single group.
+    """
+    dates = arms.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
+    days = (counted_feed(feed, dates["lo"], dates["hi"], dedupe=False, columns=["exp_group"]).where(F.col("exp_group").isNotNull())
+            .select("exp_group", "user_id", "day").distinct())
+    catalogue = arms.select("experiment_id", "exp_group", "start_date", "end_date").distinct()
+    members = (_during_experiments(days, catalogue, max_broadcast_arms)
+               .select("experiment_id", "exp_group", "user_id").distinct())
+    mixed = (members.groupBy("experiment_id", "user_id").agg(F.count("*").alias("groups"))
+             .groupBy("experiment_id").agg(F.count_if(F.col("groups") > 1).alias("mixed_users")))
+    n = F.col("n").cast("decimal(19,0)")
+    sizes = (members.groupBy("experiment_id", "exp_group").agg(F.count("*").alias("n"))
+             .groupBy("experiment_id").agg(F.sum("n").alias("users"), F.sum(n * n).alias("squares")))
+    groups = catalogue.groupBy("experiment_id").agg(F.count_distinct("exp_group").alias("arms"))
+    users = F.col("users").cast("decimal(19,0)")
+    excess = F.col("arms").cast("decimal(9,0)") * F.col("squares") - users * users
+    statistic = F.when(F.col("arms") > 1, ratio(excess, "users"))
+    zero = F.lit(0).cast("long")
+    return (groups.join(sizes, "experiment_id", "left").join(mixed, "experiment_id", "left")
+            .withColumn("statistic", statistic)
+            .select("experiment_id", "arms", F.coalesce("users", zero).alias("users"),
+                    F.coalesce("mixed_users", zero).alias("mixed_users"), "statistic",
+                    chi_square_upper_p("statistic", F.col("arms") - 1).alias("p_value")))
+
+
 def experiment_catalog_report(feed: DataFrame, arms: DataFrame, max_broadcast_arms: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """For every experiment in the catalogue: units and pooled CTR per arm and a Welch test
     of per-user CTR, arm a (control or a) minus arm b (treatment or b).
 
     The feed is first reduced to counts per group, user and day, so that overlapping
-    experiments multiply those and not the events. They meet the catalogue in one join on
-    exp_group with the experiment's dates as a range condition. The catalogue is broadcast
-    when its row count, checked first, is at most ``max_broadcast_arms``. Otherwise both
-    sides are shuffled, and as exp_group has few values, each group's users are dealt over
-    ``USER_PARTS`` parts, with a copy of the catalogue for each.
+    experiments multiply those and not the events.
     """
     side = F.when(F.col("arm").isin("control", "a"), F.lit("a")).when(F.col("arm").isin("treatment", "b"), F.lit("b"))
     catalogue = arms.select("experiment_id", "experiment_name", "exp_group", "start_date", "end_date",
@@ -466,14 +511,7 @@ def experiment_catalog_report(feed: DataFrame, arms: DataFrame, max_broadcast_ar
     daily = (rows.groupBy("exp_group", "user_id", "day")
              .agg(F.count_if(F.col("action") == "view").alias("views"),
                   F.count_if(F.col("action") == "like").alias("likes")))
-    on = ["exp_group"]
-    if arms.count() <= max_broadcast_arms:
-        catalogue = F.broadcast(catalogue)
-    else:
-        on.append("part")
-        daily = daily.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(USER_PARTS)).cast("int"))
-        catalogue = catalogue.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(USER_PARTS - 1))))
-    joined = daily.join(catalogue, on).where(F.col("day").between(F.col("start_date"), F.col("end_date")))
+    joined = _during_experiments(daily, catalogue, max_broadcast_arms)
     units = (joined.groupBy("experiment_id", "experiment_name", "side", "exp_group", "user_id")
              .agg(F.sum("views").cast("long").alias("views"), F.sum("likes").cast("long").alias("likes"))
              .withColumn("ctr", ratio("likes", "views")))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from feedlens import schemas
-from feedlens.operators import activity, anomaly, audience, cohorts, experiments, quality, summary
+from feedlens.operators import activity, anomaly, audience, checks, cohorts, experiments, quality, summary
 from feedlens.plans import jobs, reports
 from feedlens.session import output_location, stream_checkpoint_location
 from feedlens.sources.tables import load_tables
@@ -26,6 +26,7 @@ YESTERDAY = "2026-03-29"
 WEEK_START, WEEK_END = "2026-03-23", "2026-03-29"
 INTRADAY_AS_OF = "2026-03-29T18:00:00"
 ALERT_AS_OF = "2026-03-26T20:15:00"
+OUTAGE_AS_OF = "2026-03-24T13:32:00"
 DROP_DAYS = ("2026-03-19", "2026-03-20")
 CAMPAIGN_DAY = "2026-03-09"
 REPAIR_CUTOFF = "2026-03-26T00:00:00"
@@ -137,6 +138,16 @@ def retention_matrix(spark, root):
     return cohorts.retention_matrix(f)
 
 
+def weekly_retention_matrix(spark, root):
+    f, _, _ = _tables(spark, root)
+    return cohorts.retention_matrix(f, grain="week")
+
+
+def cohort_quality_report(spark, root):
+    f, _, _ = _tables(spark, root)
+    return cohorts.cohort_quality_report(f, AS_OF)
+
+
 def next_day_retention_by_source(spark, root):
     f, m, _ = _tables(spark, root)
     return cohorts.next_day_retention_by_source(f, m, WEEK_START, WEEK_END)
@@ -187,6 +198,16 @@ def top_audience_drops(spark, root):
     return cohorts.top_audience_drops(f, *DROP_DAYS, k=10)
 
 
+def drop_investigation(spark, root):
+    f, _, _ = _tables(spark, root)
+    return cohorts.drop_investigation(f, *DROP_DAYS)
+
+
+def stickiness_envelope(spark, root):
+    f, m, _ = _tables(spark, root)
+    return cohorts.stickiness_envelope(f, m, WEEK_START, WEEK_END)
+
+
 def segment_envelope(spark, root):
     f, m, _ = _tables(spark, root)
     values = cohorts.next_day_retention_by_source(f, m, WEEK_START, WEEK_END)
@@ -377,6 +398,11 @@ def experiment_report(spark, root):
     return experiments.experiment_report(units, d.group_of("control"), d.group_of("treatment"), d.bucket_salt)
 
 
+def split_check(spark, root):
+    f, _, arms = _tables(spark, root)
+    return experiments.split_check(f, arms)
+
+
 def experiment_catalog_report(spark, root):
     f, _, arms = _tables(spark, root)
     return experiments.experiment_catalog_report(f, arms)
@@ -430,6 +456,16 @@ def anomaly_alert_job(spark, root):
     return jobs.anomaly_alert_job(f, m, ALERT_AS_OF, output_location(spark, root, "alerts"))
 
 
+def outage_alert_job(spark, root):
+    f, m, _ = _tables(spark, root)
+    return jobs.outage_alert_job(f, m, OUTAGE_AS_OF, output_location(spark, root, "outage_alerts"))
+
+
+def alert_backtest(spark, root):
+    f, m, _ = _tables(spark, root)
+    return checks.alert_backtest(anomaly.metric_series(anomaly.history_bucket_metrics(f, m)))
+
+
 # ---------------------------------------------------------------- streaming
 
 def _log_streams(spark, root):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -153,6 +153,28 @@ def anomaly_alert_job(feed: DataFrame, messages: DataFrame, as_of, alerts_path:
     return checked.drop("bucket_ts")
 
 
+def outage_alert_job(feed: DataFrame, messages: DataFrame, as_of, alerts_path: str, bucket_minutes: int = 15,
+                     a: float = 3.0, up: float = 0.6, low: float = 1.5) -> DataFrame:
+    """Check the latest closed bucket so that the outage of a whole service always alerts.
+
+    Silent buckets count as zeros; those without views have no CTR and leave that series. A
+    metric is ``silent`` when its log shows no row in the bucket under any os, and alerts then
+    even where a band is missing. The checks are stored with their deviation as the
+    bucket's partition, which a rerun replaces; ``alert`` marks the alerts among them.
+    """
+    latest = bucket_start(ts_lit(as_of), bucket_minutes) - F.expr(f"INTERVAL {int(bucket_minutes)} MINUTES")
+    buckets = anomaly.bucket_metrics(feed, messages, as_of, bucket_minutes, fill_gaps=True)
+    series = anomaly.metric_series(buckets).where(F.col("value").isNotNull())
+    bands = anomaly.ensemble_band(series, a, up, low, bucket_minutes).where(F.col("ts") == latest)
+    same_log = Window.partitionBy(F.col("metric").isin("dau_mess", "messages"))
+    checked = bands.withColumn("silent", F.max("value").over(same_log) == 0)
+    alert = F.col("silent") | anomaly.outside("value", F.col("lower"), F.col("upper"))
+    checked = anomaly.with_alert_text(checked.withColumn("is_anomaly", alert)).withColumnRenamed("is_anomaly", "alert")
+    checked = materialize(checked.withColumn("bucket_ts", utc_minute_key("ts")))
+    overwrite_partitions(checked, alerts_path, ["bucket_ts"])
+    return checked.select("ts", "metric", "os", "value", "lower", "upper", "silent", "alert")
+
+
 # ---------------------------------------------------------------- repair of history
 
 def late_arrival_repair(feed: DataFrame, messages: DataFrame, cutoff, history_path: str | None = None,
