@@ -19,6 +19,7 @@ from feedlens import schemas
 from feedlens.operators import activity, anomaly, audience, checks, cohorts, experiments, quality, summary
 from feedlens.plans import jobs, reports
 from feedlens.session import output_location, stream_checkpoint_location
+from feedlens.sources.arrivals import arrival_periods
 from feedlens.sources.tables import load_tables
 
 AS_OF = "2026-03-30"
@@ -29,6 +30,7 @@ ALERT_AS_OF = "2026-03-26T20:15:00"
 OUTAGE_AS_OF = "2026-03-24T13:32:00"
 DROP_DAYS = ("2026-03-19", "2026-03-20")
 CAMPAIGN_DAY = "2026-03-09"
+REPLAY_FROM = "2026-03-27"
 REPAIR_CUTOFF = "2026-03-26T00:00:00"
 AB_EXPERIMENT, AA_EXPERIMENT, LINEARIZED_EXPERIMENT = 9102, 9101, 9103
 SEED = 1
@@ -259,6 +261,14 @@ def export_daily_summary_csv(spark, root):
                                          output_location(spark, root, f"daily_summary_csv/{YESTERDAY}"))
 
 
+def update_user_days(spark, root):
+    f, m, _ = _tables(spark, root)
+    path = output_location(spark, root, "user_days")
+    for first, last in arrival_periods(f, m, daily_from=WEEK_END):
+        jobs.update_user_days(f, m, path, first, last)
+    return jobs.read_user_days(spark, path)
+
+
 def feed_report_job(spark, root):
     f, _, _ = _tables(spark, root)
     return jobs.feed_report_job(f, AS_OF, output_location(spark, root, "feed_report"))
@@ -512,9 +522,13 @@ def stream_anomaly_alerts(spark, root, streams=None, tag=""):
     return read_alerts(spark, alerts)
 
 
-def stream_late_data(spark, root, streams=None, tag=""):
+def stream_late_data(spark, root):
     from feedlens.streaming.late import late_data_report
+    from feedlens.streaming.replay import replay_bucket_metrics
 
-    streamed = stream_bucket_metrics(spark, root, streams, tag)
     f, m, _ = _tables(spark, root)
+    out = output_location(spark, root, "replayed_buckets")
+    replay_bucket_metrics(f, m, output_location(spark, root, "arrivals"), out,
+                          stream_checkpoint_location(spark, root, "replayed_buckets"), daily_from=REPLAY_FROM)
+    streamed = spark.read.schema(schemas.BUCKET_METRICS).parquet(out)
     return late_data_report(streamed, anomaly.history_bucket_metrics(f, m))

@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from feedlens import schemas
 from feedlens.functions.columns import bucket_start, date_lit, to_date, ts_lit, utc_day, utc_minute_key
 from feedlens.operators import anomaly
+from feedlens.operators.activity import counted_feed, sent_messages
 from feedlens.operators.audience import daily_feed_kpis
 from feedlens.operators.quality import (
     FEED_COLUMNS,
@@ -27,6 +28,7 @@ from feedlens.operators.quality import (
 )
 from feedlens.operators.summary import SUMMARY_COLUMNS, daily_summary
 from feedlens.session import materialize
+from feedlens.sources.arrivals import arrived
 from feedlens.sources.sinks import ensure_table, export_csv, overwrite_partitions, read_table, table_exists
 
 
@@ -101,6 +103,32 @@ def export_daily_summary_csv(feed: DataFrame, messages: DataFrame, day, table_pa
     return read_csv(feed.sparkSession, csv_path, schemas.DAILY_SUMMARY)
 
 
+# ---------------------------------------------------------------- user days
+
+def update_user_days(feed: DataFrame, messages: DataFrame, table_path: str, first, last=None) -> None:
+    """Take the rows that arrived from ``first`` to ``last`` into the table of users' daily activity.
+
+    The daily run takes in one arrival day; a longer period fills a new table. Late rows
+    belong to the day of their event. What an arrival day adds to a day is a partition of its
+    own there: nothing stored is read or rewritten, other days stay untouched, and taking an
+    arrival day in again replaces what it had added. Delivery copies agree in their arrival
+    time, so each arrival day can drop its own.
+    """
+    new_feed, new_messages = (arrived(log, first, last or first) for log in (feed, messages))
+    keys = ["day", "user_id", "source", utc_day("received_at").alias("arrival_day")]
+    seen = counted_feed(new_feed, columns=["source", "received_at"]).select(*keys, "action")
+    sent = sent_messages(new_messages, columns=["source", "received_at"]).select(*keys, F.lit("message").alias("action"))
+    added = seen.unionByName(sent).groupBy("day", "arrival_day", "user_id", "source").agg(
+        *[F.count_if(F.col("action") == a).alias(f"{a}s") for a in ("view", "like", "message")])
+    overwrite_partitions(added, table_path, ["day", "arrival_day"])
+
+
+def read_user_days(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per day, user and source with views, likes and messages of all arrivals so far."""
+    return (read_table(spark, table_path, schemas.USER_DAYS).groupBy("day", "user_id", "source")
+            .agg(*[F.sum(c).alias(c) for c in ("views", "likes", "messages")]))
+
+
 # ---------------------------------------------------------------- morning feed report
 
 def feed_report_job(feed: DataFrame, as_of, table_path: str, days: int = 7) -> DataFrame:

@@ -73,6 +73,16 @@ BUCKET_METRICS = StructType([
     StructField("messages", LongType()),
 ])
 
+USER_DAYS = StructType([
+    StructField("user_id", LongType()),
+    StructField("source", StringType()),
+    StructField("views", LongType()),
+    StructField("likes", LongType()),
+    StructField("messages", LongType()),
+    StructField("day", DateType()),
+    StructField("arrival_day", DateType()),
+])
+
 FEED_REPORT = StructType([
     StructField("day", DateType()),
     StructField("dau", LongType()),
