@@ -174,9 +174,9 @@ def weekly_lifecycle(feed: DataFrame, as_of, approx: bool = False, rsd: float =
     """
     limit = date_lit(_monday_of(as_of))
     weeks = _feed_rows(feed).select("user_id", monday(utc_day("ts")).alias("week"))
-    marks = (weeks.select("user_id", "week", F.lit(True).alias("now"), F.lit(False).alias("before"))
-             .unionByName(weeks.select("user_id", F.date_add("week", 7).alias("week"),
-                                       F.lit(False).alias("now"), F.lit(True).alias("before"))))
+    marks = weeks.select("user_id", F.inline(F.array(
+        F.struct(F.col("week"), F.lit(True).alias("now"), F.lit(False).alias("before")),
+        F.struct(F.date_add("week", 7).alias("week"), F.lit(False).alias("now"), F.lit(True).alias("before")))))
     per_user = marks.groupBy("user_id", "week").agg(
         F.bool_or("now").alias("now"), F.bool_or("before").alias("before"))
     status = F.when(F.col("now") & F.col("before"), "retained")

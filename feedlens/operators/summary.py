@@ -37,11 +37,10 @@ def user_message_facts(messages: DataFrame, start, end=None) -> DataFrame:
     both sides; a message without receiver counts as sent only.
     """
     rows = sent_messages(messages, start, end or start, columns=["receiver_id"])
-    sides = (rows.select("day", F.col("user_id").alias("me"), F.col("receiver_id").alias("other"),
-                         F.lit(True).alias("sent"))
-             .unionByName(rows.where(F.col("receiver_id").isNotNull())
-                          .select("day", F.col("receiver_id").alias("me"), F.col("user_id").alias("other"),
-                                  F.lit(False).alias("sent"))))
+    sides = rows.select("day", F.inline(F.array(
+        F.struct(F.col("user_id").alias("me"), F.col("receiver_id").alias("other"), F.lit(True).alias("sent")),
+        F.struct(F.col("receiver_id").alias("me"), F.col("user_id").alias("other"), F.lit(False).alias("sent")))))
+    sides = sides.where(F.col("sent") | F.col("me").isNotNull())
     pairs = sides.groupBy("day", "me", "sent", "other").agg(F.count("*").alias("n"))
     return pairs.groupBy(F.col("day").alias("event_date"), F.col("me").alias("user_id")).agg(
         F.coalesce(F.sum(F.when(F.col("sent"), F.col("n"))), F.lit(0)).cast("long").alias("messages_sent"),
