@@ -94,13 +94,39 @@ def _fixed(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(values), kind).reshape(len(values), -1)
 
 
+class _Parity:
+    """Parity sketches of rows, compared at the length of the shorter one of a pair."""
+
+    AT_ONCE = 1 << 25  # bytes
+
+    def __init__(self, column: pa.ChunkedArray):
+        each = [np.frombuffer(v, np.uint8) for v in column.to_pylist()]
+        self.lengths = np.array([len(s) for s in each], np.int64)
+        self.tables = {}
+        for n in np.unique(self.lengths).tolist():
+            rows = np.flatnonzero(self.lengths >= n)
+            place = np.zeros(len(each), np.int64)
+            place[rows] = np.arange(len(rows))
+            self.tables[n] = place, np.stack([sketches.folded(each[i], n) for i in rows]).view(np.uint64)
+
+    def compared(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each pair the number of bits that differ, and of all bits."""
+        lengths, differing = np.minimum(self.lengths[a], self.lengths[b]), np.zeros(len(a), np.int64)
+        for n, (place, table) in self.tables.items():
+            pairs = np.flatnonzero(lengths == n)
+            for start in range(0, len(pairs), self.AT_ONCE // n):
+                part = pairs[start : start + self.AT_ONCE // n]
+                differing[part] = np.bitwise_count(table[place[a[part]]] ^ table[place[b[part]]]).sum(1, dtype=np.int64)
+        return differing, 8 * lengths
+
+
 def _links(rows: pa.Table, similarity: float) -> pa.RecordBatch:
     """Pairs that may be similar enough, thinned to what keeps their nodes connected.
 
     Pairs go through in steps: each row with the next one of its cell, then with the one after.
     """
     cells, sides, sizes = (rows[c].to_numpy() for c in ("cell", "side", "n_shingles"))
-    parity, registers = _fixed(rows["parity"], np.uint64), _fixed(rows["registers"], np.uint8)
+    parity, registers = _Parity(rows["parity"]), _fixed(rows["registers"], np.uint8)
     ends = np.searchsorted(cells, cells, "right")
     left = np.arange(len(cells))
     found = []
@@ -114,26 +140,27 @@ def _links(rows: pa.Table, similarity: float) -> pa.RecordBatch:
         allowed = np.floor(total * (1 - similarity) / (1 + similarity) + 1e-9)
         ok = ((sides[left] == 0) | (sides[left] != sides[right])) & (least >= similarity * (total - least) - 1e-9)
         a, b, allowed = left[ok], right[ok], allowed[ok]
-        differing = np.bitwise_count(parity[a] ^ parity[b]).sum(1, dtype=np.int64)
+        differing, bits = parity.compared(a, b)
         ok = differing <= allowed
-        a, b, allowed, differing = a[ok], b[ok], allowed[ok], differing[ok]
+        a, b, allowed, differing, bits = a[ok], b[ok], allowed[ok], differing[ok], bits[ok]
         ok = sketches.may_reach(similarity - SIMILARITY_MARGIN, registers[a], registers[b], sizes[a], sizes[b])
-        found.append(np.stack([a, b, allowed.astype(np.int64), differing], 1)[ok])
-    pairs = np.concatenate(found) if found else np.empty((0, 4), np.int64)
+        found.append(np.stack([a, b, allowed.astype(np.int64), differing, bits], 1)[ok])
+    pairs = np.concatenate(found) if found else np.empty((0, 5), np.int64)
     kept = _forest(*pairs.T, len(cells)) if len(pairs) else np.empty((0, 2), np.int64)
     nodes = rows["node"].combine_chunks()
     return pa.RecordBatch.from_arrays([nodes.take(pa.array(kept[:, i])) for i in (0, 1)], ["a", "b"])
 
 
-def _forest(a: np.ndarray, b: np.ndarray, allowed: np.ndarray, differing: np.ndarray, n: int) -> np.ndarray:
+def _forest(a: np.ndarray, b: np.ndarray, allowed: np.ndarray, differing: np.ndarray, bits: np.ndarray, n: int) -> np.ndarray:
     """Links that connect what all pairs connect.
 
-    A pair whose estimated difference is clearly allowed counts as certain, the closest first, and
-    is kept if it joins two trees. Uncertain pairs are kept unless certain ones join their ends.
+    A pair counts as certain if its sketches differ in clearly fewer bits (four standard
+    deviations) than those of sets with the largest difference allowed. However full the sketches
+    are, a pair with a larger one hardly ever does. Certain pairs are kept if they join two trees,
+    the closest first; uncertain ones unless certain ones join their ends.
     """
-    bits = sketches.PARITY_BITS
-    estimate = -bits / 2 * np.log1p(-np.minimum(2 * differing / bits, 1 - 1 / bits))
-    certain = estimate + 2 + 2 * np.ceil(3 * allowed / np.sqrt(2 * bits)) <= allowed
+    mean, deviation = sketches.expected_parity(allowed, bits)
+    certain = differing + 2 + 4 * deviation <= mean
     parent = list(range(n))
 
     def root(x: int) -> int:
@@ -143,7 +170,7 @@ def _forest(a: np.ndarray, b: np.ndarray, allowed: np.ndarray, differing: np.nda
 
     kept = []
     sure = np.flatnonzero(certain)
-    for i in sure[np.argsort(differing[sure], kind="stable")].tolist():
+    for i in sure[np.argsort(differing[sure] / mean[sure], kind="stable")].tolist():
         x, y = root(int(a[i])), root(int(b[i]))
         if x != y:
             parent[y] = x

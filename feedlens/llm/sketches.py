@@ -6,8 +6,10 @@ its parts, and two sets agree in a register about as often as they are similar,
 bands serve as keys for a search. The registers of two sets that are larger, smaller and equal
 give the likelihood of their Jaccard similarity.
 
-A parity sketch has a bit for each of PARITY_BITS hash values, set if an odd number of elements
-has it. Bits in which two sketches differ each need an element that is in one set only.
+A parity sketch has a bit for each of a number of hash values, set if an odd number of elements
+has it. Bits in which two sketches differ each need an element that is in one set only. Once
+about as many elements differ as there are bits, the sketch says little, so larger sets have
+longer sketches. A long one folds into the shorter one of the same set.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import numpy as np
 BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
 BASE = 1.1
-PARITY_BITS = 2048
+PARITY_BITS, MOST_PARITY_BITS = 2048, 1 << 16
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 1 << 63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -41,9 +43,23 @@ def band_keys(values: np.ndarray) -> np.ndarray:
 
 
 def parity(hashes: np.ndarray) -> np.ndarray:
-    """PARITY_BITS / 8 bytes."""
-    counts = np.bincount((hashes % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
-    return np.packbits(counts.astype(np.uint8) & 1)
+    """Bytes with a bit for two elements or fewer, a power of two within the two bounds."""
+    bits = PARITY_BITS
+    while bits < MOST_PARITY_BITS and 2 * bits < len(hashes):
+        bits *= 2
+    counts = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8))
+
+
+def folded(sketch: np.ndarray, n_bytes: int) -> np.ndarray:
+    """The parity sketch of ``n_bytes`` of the same set."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, n_bytes), 0)
+
+
+def expected_parity(differing: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation of the bits that differ between sets with ``differing`` elements in one only."""
+    x = 2 * differing / bits
+    return -bits / 2 * np.expm1(-x), np.sqrt(np.maximum(bits / 4 * (1 - np.exp(-2 * x) * (1 + 2 * x)), 0))
 
 
 def may_reach(similarity: float, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
