@@ -3,6 +3,9 @@
 This is multiple-instance learning: a document is toxic if any of its sentences is. Each
 sentence has a probability from its words, a noisy-or joins them into that of the document,
 and only that one is compared with the label. The trained model then names the sentence.
+
+The tiny probabilities of clean sentences would add up in a long text. A document's score
+therefore joins only the sentences that are suspect by their own words.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ SENTENCE = re.compile(r"[^.!?\n]*\w[^.!?\n]*")
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5)
 LEAST_EVIDENCE = 3.0  # standard errors
+SUSPECT = 0.05  # least probability of a sentence that adds to that of the worst one
 
 
 def features(word: str) -> tuple[str, ...]:
@@ -53,14 +57,18 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-500.0, score)))
 
     def score(self, text: str) -> tuple[float, int | None, int | None]:
-        """Probability of the document, and bounds of its most toxic sentence if a word speaks for one."""
+        """Probability of the document, and bounds of its most toxic sentence if a word speaks for one.
+
+        That of the worst sentence, joined by a noisy-or with the others that are suspect.
+        """
         if not any(map(self.word, WORD.findall(text.lower()))):
-            n = len(SENTENCE.findall(text))
-            return -math.expm1(-n * math.log1p(math.exp(self.bias))), None, None
+            return self.sentence("") if SENTENCE.search(text) else 0.0, None, None
         spans = [m.span() for m in SENTENCE.finditer(text)]
         each = [self.sentence(text[a:b]) for a, b in spans]
         worst = max(range(len(each)), key=each.__getitem__)
-        return -math.expm1(sum(math.log1p(-min(p, 1 - 1e-12)) for p in each)), *spans[worst]
+        least = max(SUSPECT, self.sentence(""))
+        joined = [each[worst], *(p for i, p in enumerate(each) if i != worst and p > least)]
+        return -math.expm1(sum(math.log1p(-min(p, 1 - 1e-12)) for p in joined)), *spans[worst]
 
 
 def _bags(text: str) -> Iterator[set[str]]:
