@@ -1,7 +1,7 @@
 """The standard runs of the corpus operators over one dataset folder.
 
 Each function takes a Spark session and the folder that holds ``documents``, ``labels``,
-``pages`` and ``embeddings`` (Parquet), applies one operator to the whole table with its
+``pages``, ``embeddings`` and ``benchmark`` (Parquet), applies one operator to the whole table with its
 production parameters and returns what it found per row.
 """
 
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import matrices, mixing, nearest, neardup, packing, pieces, quality, rules, tokens, toxicity, warc
+from feedlens.llm import (importance, lexical, matrices, mixing, nearest, neardup, packing, pieces, quality, rules, simhash,
+                          tokens, toxicity, warc)
 from feedlens.llm.samples import in_fold
 from feedlens.llm.storage import new_folder
 
@@ -84,3 +85,18 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to, and the one document to keep."""
     return neardup.near_duplicates(_table(spark, root, "documents"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the longer documents, drawn by their likeness to the ``benchmark`` texts."""
+    return importance.resampled(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def similar_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash of every document and the group that close ones connect it with."""
+    return simhash.similar_fingerprints(_table(spark, root, "documents"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that score highest for each text of ``benchmark``."""
+    return lexical.ranked(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.session import checkpoint_root
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The address of a folder, not yet made, that no other run uses."""
@@ -22,4 +25,15 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def delete_saved(*tables: DataFrame) -> None:
+    """Delete the files of tables that :func:`saved` returned, once nothing reads them any more."""
+    for table in tables:
+        path = _folders.pop(table)
+        context = table.sparkSession.sparkContext
+        address = context._jvm.org.apache.hadoop.fs.Path(path)
+        address.getFileSystem(context._jsc.hadoopConfiguration()).delete(address, True)
