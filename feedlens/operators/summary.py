@@ -55,27 +55,34 @@ def user_profiles(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return feed.select(*cols).unionByName(messages.select(*cols)).distinct()
 
 
-def _smallest_profile(feed: DataFrame, messages: DataFrame, users: DataFrame) -> DataFrame:
-    """Smallest (age, gender, os) triple of each listed user over their whole history.
+def _first(profile: F.Column, nulls_first: bool) -> F.Column:
+    """A struct that orders profiles by age, gender and os, with nulls before or after every value."""
+    fields = [(c, profile[c], profile[c].isNull() != F.lit(nulls_first)) for c in ("age", "gender", "os")]
+    return F.struct(*(x for name, value, flag in fields for x in (flag.alias(f"{name}_rank"), value.alias(name))))
 
-    Triples compare field by field in that order with NULL after every value. Only the
-    listed users are looked up (a semi join), and only four columns are read.
+
+def smallest_profiles(profiles: DataFrame) -> DataFrame:
+    """The smallest (age, gender, os) of each user, once with nulls before every value and once after.
+
+    ``profiles`` has such rows already, or ``age``, ``gender`` and ``os`` as logged. The smallest of parts is the smallest of all,
+    so profiles can be merged in any order and any number of times.
     """
-    profiles = user_profiles(feed, messages).join(users, "user_id", "left_semi")
-    key = F.struct(F.col("age").isNull().alias("a0"), F.col("age").alias("age"),
-                   F.col("gender").isNull().alias("g0"), F.col("gender").alias("gender"),
-                   F.col("os").isNull().alias("o0"), F.col("os").alias("os"))
-    best = profiles.groupBy("user_id").agg(F.min(key).alias("p"))
-    return best.select("user_id", F.col("p.age").alias("fallback_age"),
-                       F.col("p.gender").alias("fallback_gender"), F.col("p.os").alias("fallback_os"))
+    if "age" in profiles.columns:
+        seen = F.struct("age", "gender", "os")
+        profiles = profiles.select("user_id", seen.alias("nulls_first"), seen.alias("nulls_last"))
+    best = profiles.groupBy("user_id").agg(*[F.min(_first(F.col(c), c == "nulls_first")).alias(c) for c in ("nulls_first", "nulls_last")])
+    return best.select("user_id", *[F.struct(*(F.col(f"{c}.{f}").alias(f) for f in ("age", "gender", "os"))).alias(c)
+                                    for c in ("nulls_first", "nulls_last")])
 
 
-def user_daily_facts(feed: DataFrame, messages: DataFrame, start, end=None) -> DataFrame:
+def user_daily_facts(feed: DataFrame, messages: DataFrame, start, end=None, profiles: DataFrame | None = None) -> DataFrame:
     """One row per (event_date, user) active on the day, with all six measures and one profile.
 
     Users are those with a counted feed row, a sent or a received message. Missing
     measures are 0. The profile is the day's feed minima when the user has feed rows that
-    day, else their smallest (age, gender, os) triple on any day of either log, else NULL.
+    day, else their smallest (age, gender, os) triple on any day of either log (nulls last), else
+    NULL. With ``profiles``, a stored table of :func:`smallest_profiles`, only the days asked for are
+    read; without, the profiles of users who need one are searched in both logs.
     """
     f = user_feed_facts(feed, start, end)
     m = user_message_facts(messages, start, end)
@@ -93,7 +100,9 @@ def user_daily_facts(feed: DataFrame, messages: DataFrame, start, end=None) -> D
         F.max("age").alias("age"), F.max("gender").alias("gender"), F.max("os").alias("os"),
         F.bool_or("has_feed").alias("has_feed"))
     needs_fallback = facts.where(~F.col("has_feed")).select("user_id").distinct()
-    fallback = _smallest_profile(feed, messages, needs_fallback)
+    if profiles is None:
+        profiles = smallest_profiles(user_profiles(feed, messages).join(needs_fallback, "user_id", "left_semi"))
+    fallback = profiles.select("user_id", *[F.col(f"nulls_last.{c}").alias(f"fallback_{c}") for c in ("age", "gender", "os")])
     joined = facts.join(fallback, "user_id", "left")
     pick = F.col("has_feed")
     return joined.select(
@@ -127,6 +136,6 @@ def dimension_rollup(facts: DataFrame, dimensions: list[str] | None = None) -> D
                       *[c for c in SUMMARY_COLUMNS[3:]])
 
 
-def daily_summary(feed: DataFrame, messages: DataFrame, start, end=None) -> DataFrame:
+def daily_summary(feed: DataFrame, messages: DataFrame, start, end=None, profiles: DataFrame | None = None) -> DataFrame:
     """Summary rows for the days ``start``..``end``: user facts rolled up by os, gender and age."""
-    return dimension_rollup(user_daily_facts(feed, messages, start, end))
+    return dimension_rollup(user_daily_facts(feed, messages, start, end, profiles))

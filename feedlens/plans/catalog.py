@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from feedlens import schemas
-from feedlens.operators import activity, anomaly, audience, checks, cohorts, experiments, quality, summary
+from feedlens.operators import activity, anomaly, audience, calendar, checks, cohorts, experiments, quality, summary
 from feedlens.plans import jobs, reports
 from feedlens.session import output_location, stream_checkpoint_location
 from feedlens.sources.arrivals import arrival_periods
@@ -245,7 +245,7 @@ def dimension_rollup(spark, root):
 
 def daily_summary_job(spark, root):
     f, m, _ = _tables(spark, root)
-    return jobs.daily_summary_job(f, m, YESTERDAY, output_location(spark, root, "daily_summary"))
+    return jobs.daily_summary_job(f, m, YESTERDAY, output_location(spark, root, "daily_summary"), _profiles(spark, root))
 
 
 def write_daily_summary(spark, root):
@@ -269,6 +269,30 @@ def update_user_days(spark, root):
     return jobs.read_user_days(spark, path)
 
 
+def update_activity_calendar(spark, root):
+    return calendar.active_dates(_calendar(spark, root))
+
+
+def _calendar(spark, root):
+    f, m, _ = _tables(spark, root)
+    path = output_location(spark, root, "activity_calendar")
+    for first, last in arrival_periods(f, m, daily_from=WEEK_END):
+        jobs.update_activity_calendar(f, m, path, first, last)
+    return jobs.read_activity_calendar(spark, path)
+
+
+def update_user_profiles(spark, root):
+    return _profiles(spark, root).select("user_id", "nulls_first.*")
+
+
+def _profiles(spark, root):
+    f, m, _ = _tables(spark, root)
+    path = output_location(spark, root, "user_profiles")
+    for first, last in arrival_periods(f, m, daily_from=WEEK_END):
+        jobs.update_user_profiles(f, m, path, first, last)
+    return jobs.read_user_profiles(spark, path)
+
+
 def feed_report_job(spark, root):
     f, _, _ = _tables(spark, root)
     return jobs.feed_report_job(f, AS_OF, output_location(spark, root, "feed_report"))

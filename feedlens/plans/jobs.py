@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from feedlens import schemas
 from feedlens.functions.columns import bucket_start, date_lit, to_date, ts_lit, utc_day, utc_minute_key
-from feedlens.operators import anomaly
+from feedlens.operators import anomaly, calendar
 from feedlens.operators.activity import counted_feed, sent_messages
 from feedlens.operators.audience import daily_feed_kpis
 from feedlens.operators.quality import (
@@ -26,10 +26,11 @@ from feedlens.operators.quality import (
     validated_feed,
     validated_messages,
 )
-from feedlens.operators.summary import SUMMARY_COLUMNS, daily_summary
+from feedlens.operators.summary import SUMMARY_COLUMNS, daily_summary, smallest_profiles, user_profiles
 from feedlens.session import materialize
 from feedlens.sources.arrivals import arrived
 from feedlens.sources.sinks import ensure_table, export_csv, overwrite_partitions, read_table, table_exists
+from feedlens.sources.versions import read_version, replace_version
 
 
 # ---------------------------------------------------------------- ingestion
@@ -86,10 +87,12 @@ def read_daily_summary(spark: SparkSession, table_path: str, start=None, end=Non
     return df.select(*SUMMARY_COLUMNS)
 
 
-def daily_summary_job(feed: DataFrame, messages: DataFrame, day, table_path: str) -> DataFrame:
+def daily_summary_job(feed: DataFrame, messages: DataFrame, day, table_path: str,
+                      profiles: DataFrame | None = None) -> DataFrame:
     """The daily job: user facts of ``day`` rolled up by os, gender and age, written as that
-    day's partition of the summary table; returns the stored rows of the day."""
-    write_daily_summary(daily_summary(feed, messages, day), table_path)
+    day's partition of the summary table; returns the stored rows of the day. With the stored
+    ``profiles`` of :func:`update_user_profiles` it reads one day of each log."""
+    write_daily_summary(daily_summary(feed, messages, day, profiles=profiles), table_path)
     return read_daily_summary(feed.sparkSession, table_path, day, day)
 
 
@@ -129,6 +132,37 @@ def read_user_days(spark: SparkSession, table_path: str) -> DataFrame:
             .agg(*[F.sum(c).alias(c) for c in ("views", "likes", "messages")]))
 
 
+# ---------------------------------------------------------------- one row per user, kept current
+
+def update_activity_calendar(feed: DataFrame, messages: DataFrame, table_path: str, first, last=None) -> None:
+    """Merge the rows that arrived from ``first`` to ``last`` into the calendar of active days.
+
+    Late rows add their own day. Periods can come in any order, overlap and be taken in again.
+    """
+    new = calendar.activity_calendar(*(arrived(log, first, last or first) for log in (feed, messages)))
+    replace_version(calendar.merged(read_activity_calendar(feed.sparkSession, table_path), new), table_path)
+
+
+def read_activity_calendar(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored calendar, for the functions of ``operators.calendar``."""
+    return read_version(spark, table_path, schemas.ACTIVITY_CALENDAR)
+
+
+def update_user_profiles(feed: DataFrame, messages: DataFrame, table_path: str, first, last=None) -> None:
+    """Merge the rows that arrived from ``first`` to ``last`` into the smallest profile of each user.
+
+    Periods can come in any order, overlap and be taken in again.
+    """
+    new = smallest_profiles(user_profiles(*(arrived(log, first, last or first) for log in (feed, messages))))
+    stored = read_user_profiles(feed.sparkSession, table_path)
+    replace_version(smallest_profiles(stored.unionByName(new)), table_path)
+
+
+def read_user_profiles(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored profiles as :func:`smallest_profiles` gives them."""
+    return read_version(spark, table_path, schemas.USER_PROFILES)
+
+
 # ---------------------------------------------------------------- morning feed report
 
 def feed_report_job(feed: DataFrame, as_of, table_path: str, days: int = 7) -> DataFrame:

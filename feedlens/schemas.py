@@ -91,3 +91,23 @@ FEED_REPORT = StructType([
     StructField("ctr", DoubleType()),
     StructField("is_yesterday", BooleanType()),
 ])
+
+ACTIVITY_CALENDAR = StructType([
+    StructField("service", StringType()),
+    StructField("user_id", LongType()),
+    StructField("source", StringType()),
+    StructField("block", IntegerType()),
+    StructField("days", LongType()),
+])
+
+_PROFILE = StructType([
+    StructField("age", IntegerType()),
+    StructField("gender", IntegerType()),
+    StructField("os", StringType()),
+])
+
+USER_PROFILES = StructType([
+    StructField("user_id", LongType()),
+    StructField("nulls_first", _PROFILE),
+    StructField("nulls_last", _PROFILE),
+])
