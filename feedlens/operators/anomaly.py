@@ -78,19 +78,35 @@ def bucket_metrics(feed: DataFrame, messages: DataFrame, as_of, bucket_minutes:
     views), so that an outage of one or both services is still checked.
     """
     by = list(by if by is not None else ["os"])
+    lo, hi = _closed_period(as_of, bucket_minutes, history_days)
+    window = (F.col("ts") >= ts_lit(lo)) & (F.col("ts") < ts_lit(hi))
+    f, m = _bucket_aggregates(feed.where(window), messages.where(window), bucket_minutes, by)
+    return _closed_buckets(_join_buckets(f, m, by, fill_gaps), lo, hi, bucket_minutes, by, fill_gaps)
+
+
+def stored_bucket_metrics(history: DataFrame, as_of, bucket_minutes: int = 15, history_days: int = 7,
+                          fill_gaps: bool = False) -> DataFrame:
+    """The rows of :func:`bucket_metrics` per os, from stored totals of all buckets instead of the logs."""
+    lo, hi = _closed_period(as_of, bucket_minutes, history_days)
+    buckets = history.where((F.col("ts") >= ts_lit(lo)) & (F.col("ts") < ts_lit(hi)))
+    if not fill_gaps:
+        buckets = buckets.where((F.col("dau_feed") > 0) & (F.col("dau_mess") > 0))
+    return _closed_buckets(buckets, lo, hi, bucket_minutes, ["os"], fill_gaps)
+
+
+def _closed_period(as_of, bucket_minutes: int, history_days: int) -> tuple[dt.date, dt.datetime]:
     moment = to_utc_datetime(as_of)
-    lo = to_date(moment) - dt.timedelta(days=history_days)
     step = bucket_minutes * 60
     since_midnight = moment.hour * 3600 + moment.minute * 60 + moment.second
-    hi = dt.datetime.combine(to_date(moment), dt.time(), tzinfo=dt.timezone.utc) + dt.timedelta(
-        seconds=since_midnight - since_midnight % step)
-    window = (F.col("ts") >= ts_lit(lo)) & (F.col("ts") < ts_lit(hi))
-    f, m = _bucket_aggregates(feed.where(window), messages.where(window), bucket_minutes, by)
-    j = _join_buckets(f, m, by, fill_gaps)
+    return to_date(moment) - dt.timedelta(days=history_days), dt.datetime.combine(
+        to_date(moment), dt.time(), tzinfo=dt.timezone.utc) + dt.timedelta(seconds=since_midnight - since_midnight % step)
+
+
+def _closed_buckets(buckets: DataFrame, lo, hi, bucket_minutes: int, by: list[str], fill_gaps: bool) -> DataFrame:
     if fill_gaps:
-        j = _fill_time_spine(j, lo, hi, bucket_minutes, by)
-    return j.select("ts", hour_minute("ts").alias("hm"), *by, "dau_feed", "views", "likes",
-                    percent("likes", "views").alias("ctr"), "dau_mess", "messages")
+        buckets = _fill_time_spine(buckets, lo, hi, bucket_minutes, by)
+    return buckets.select("ts", hour_minute("ts").alias("hm"), *by, "dau_feed", "views", "likes",
+                          percent("likes", "views").alias("ctr"), "dau_mess", "messages")
 
 
 def _fill_time_spine(buckets: DataFrame, lo, hi, bucket_minutes: int, by: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import (
@@ -228,3 +228,25 @@ def actions_per_user(feed: DataFrame, messages: DataFrame, start, end) -> DataFr
         round_half_even(F.try_divide(F.col("likes").cast("double"), F.col("dau").cast("double"))).alias("likes_per_user"),
         round_half_even(F.try_divide(F.col("messages").cast("double"), F.col("senders").cast("double"))).alias("messages_per_user"),
     )
+
+
+def post_index(feed: DataFrame) -> DataFrame:
+    """First day, views and likes of every post, by UTC day of arrival.
+
+    Views and likes of the arrival days add up, and the smallest of their first days is the
+    post's, so the index can be stored by day of arrival and read with :func:`all_posts`.
+    """
+    rows = counted_feed(feed.where(F.col("post_id").isNotNull()), columns=["post_id", "received_at"])
+    return rows.groupBy("post_id", utc_day("received_at").alias("arrival_day")).agg(
+        F.min("day").alias("first_day"), *[F.count_if(F.col("action") == a).alias(f"{a}s") for a in ("view", "like")])
+
+
+def all_posts(index: DataFrame) -> DataFrame:
+    """One row per post of a :func:`post_index`."""
+    return index.groupBy("post_id").agg(F.min("first_day").alias("first_day"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
+
+
+def post_totals(posts: DataFrame) -> DataFrame:
+    """New posts of each day, and all posts up to and including it, from :func:`all_posts`."""
+    new = posts.groupBy(F.col("first_day").alias("day")).agg(F.count("*").alias("new_posts"))
+    return new.withColumn("total_posts", F.sum("new_posts").over(Window.orderBy("day")))

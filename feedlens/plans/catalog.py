@@ -293,6 +293,14 @@ def _profiles(spark, root):
     return jobs.read_user_profiles(spark, path)
 
 
+def update_post_index(spark, root):
+    f, _, _ = _tables(spark, root)
+    path = output_location(spark, root, "post_index")
+    for first, last in arrival_periods(f, daily_from=WEEK_END):
+        jobs.update_post_index(f, path, first, last)
+    return jobs.read_post_index(spark, path)
+
+
 def feed_report_job(spark, root):
     f, _, _ = _tables(spark, root)
     return jobs.feed_report_job(f, AS_OF, output_location(spark, root, "feed_report"))
@@ -485,9 +493,18 @@ def anomaly_alerts(spark, root):
     return anomaly.anomaly_alerts(detect_anomalies(spark, root))
 
 
+def update_bucket_history(spark, root):
+    f, m, _ = _tables(spark, root)
+    path = output_location(spark, root, "bucket_metrics")
+    for first, last in arrival_periods(f, m, daily_from=WEEK_END):
+        jobs.update_bucket_history(f, m, path, first, last)
+    return jobs.read_bucket_history(spark, path)
+
+
 def anomaly_alert_job(spark, root):
     f, m, _ = _tables(spark, root)
-    return jobs.anomaly_alert_job(f, m, ALERT_AS_OF, output_location(spark, root, "alerts"))
+    return jobs.anomaly_alert_job(f, m, ALERT_AS_OF, output_location(spark, root, "alerts"),
+                                  history=update_bucket_history(spark, root))
 
 
 def outage_alert_job(spark, root):

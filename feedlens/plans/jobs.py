@@ -18,7 +18,8 @@ from feedlens import schemas
 from feedlens.functions.columns import bucket_start, date_lit, to_date, ts_lit, utc_day, utc_minute_key
 from feedlens.operators import anomaly, calendar
 from feedlens.operators.activity import counted_feed, sent_messages
-from feedlens.operators.audience import daily_feed_kpis
+from feedlens.operators.audience import all_posts, daily_feed_kpis, post_index
+from feedlens.operators.buckets import bucket_totals, user_buckets
 from feedlens.operators.quality import (
     FEED_COLUMNS,
     MESSAGE_COLUMNS,
@@ -163,6 +164,46 @@ def read_user_profiles(spark: SparkSession, table_path: str) -> DataFrame:
     return read_version(spark, table_path, schemas.USER_PROFILES)
 
 
+# ---------------------------------------------------------------- counts by day of arrival
+
+def update_post_index(feed: DataFrame, table_path: str, first, last=None) -> None:
+    """Take the rows that arrived from ``first`` to ``last`` into the index of posts.
+
+    What an arrival day adds is a partition of its own, which taking the day in again replaces.
+    """
+    overwrite_partitions(post_index(arrived(feed, first, last or first)), table_path, ["arrival_day"])
+
+
+def read_post_index(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per post with its first day, views and likes over all arrivals so far."""
+    return all_posts(read_table(spark, table_path, schemas.POST_INDEX))
+
+
+def update_bucket_history(feed: DataFrame, messages: DataFrame, table_path: str, first, last=None,
+                          bucket_minutes: int = 15) -> None:
+    """Take the rows that arrived from ``first`` to ``last`` into the history of bucket metrics.
+
+    The counts of users that an arrival day adds to an event day are a partition of their own,
+    which taking the arrival day in again replaces. From these, the totals of the event days with new
+    rows are made anew; other days stay untouched. A run that stopped in between is repeated.
+    """
+    spark = feed.sparkSession
+    added = user_buckets(*(arrived(log, first, last or first) for log in (feed, messages)), bucket_minutes)
+    added = materialize(added.withColumn("bucket_date", utc_day("ts")))
+    overwrite_partitions(added, f"{table_path}/users", ["bucket_date", "arrival_day"])
+    days = [r.bucket_date for r in added.select("bucket_date").distinct().collect()]
+    if days:
+        users = read_table(spark, f"{table_path}/users", schemas.USER_BUCKETS).where(F.col("bucket_date").isin(days))
+        totals = bucket_totals(users).withColumn("bucket_date", utc_day("ts"))
+        overwrite_partitions(totals.repartition("bucket_date"), f"{table_path}/totals", ["bucket_date"])
+
+
+def read_bucket_history(spark: SparkSession, table_path: str) -> DataFrame:
+    """Metrics of every bucket and os over all arrivals so far."""
+    stored = StructType([*schemas.BUCKET_METRICS.fields, StructField("bucket_date", DateType())])
+    return read_table(spark, f"{table_path}/totals", stored).drop("bucket_date")
+
+
 # ---------------------------------------------------------------- morning feed report
 
 def feed_report_job(feed: DataFrame, as_of, table_path: str, days: int = 7) -> DataFrame:
@@ -187,12 +228,14 @@ def feed_report_job(feed: DataFrame, as_of, table_path: str, days: int = 7) -> D
 # ---------------------------------------------------------------- anomaly check
 
 def anomaly_check(feed: DataFrame, messages: DataFrame, as_of, bucket_minutes: int = 15,
-                  a: float = 3.0, up: float = 0.6, low: float = 1.5, fill_gaps: bool = False) -> DataFrame:
+                  a: float = 3.0, up: float = 0.6, low: float = 1.5, fill_gaps: bool = False,
+                  history: DataFrame | None = None) -> DataFrame:
     """The latest closed bucket of every metric and os, with its blended band and flag.
 
+    With the stored ``history`` of :func:`update_bucket_history` the logs are not read.
     Columns: metric, os, ts, value, lower, upper, is_anomaly, deviation, message.
     """
-    buckets = anomaly.bucket_metrics(feed, messages, as_of, bucket_minutes, fill_gaps=fill_gaps)
+    buckets = _recent_buckets(feed, messages, as_of, bucket_minutes, fill_gaps, history)
     series = anomaly.metric_series(buckets)
     bands = anomaly.ensemble_band(series, a, up, low, bucket_minutes)
     flags = anomaly.detect_anomalies(bands)
@@ -200,32 +243,41 @@ def anomaly_check(feed: DataFrame, messages: DataFrame, as_of, bucket_minutes: i
         "metric", "os", "ts", "value", "lower", "upper", "is_anomaly", "deviation", "message")
 
 
+def _recent_buckets(feed: DataFrame, messages: DataFrame, as_of, bucket_minutes: int, fill_gaps: bool,
+                    history: DataFrame | None) -> DataFrame:
+    if history is not None:
+        return anomaly.stored_bucket_metrics(history, as_of, bucket_minutes, fill_gaps=fill_gaps)
+    return anomaly.bucket_metrics(feed, messages, as_of, bucket_minutes, fill_gaps=fill_gaps)
+
+
 def anomaly_alert_job(feed: DataFrame, messages: DataFrame, as_of, alerts_path: str,
-                      bucket_minutes: int = 15) -> DataFrame:
+                      bucket_minutes: int = 15, history: DataFrame | None = None) -> DataFrame:
     """Check the latest closed bucket of every metric and os and store the checks under its time.
 
     Run every ``bucket_minutes`` a little after the bucket closes. Buckets in which a service is
     silent count as zeros, so an outage raises an alert. Only the partition of the latest closed
-    bucket is written: a rerun replaces it and earlier ones stay. Flagged rows are the alerts.
+    bucket is written: a rerun replaces it and earlier ones stay. Flagged rows are the alerts. With
+    the stored bucket ``history`` the logs are not read.
     """
     latest = bucket_start(ts_lit(as_of), bucket_minutes) - F.expr(f"INTERVAL {int(bucket_minutes)} MINUTES")
-    checked = anomaly_check(feed, messages, as_of, bucket_minutes, fill_gaps=True).where(F.col("ts") == latest)
+    checked = anomaly_check(feed, messages, as_of, bucket_minutes, fill_gaps=True, history=history).where(F.col("ts") == latest)
     checked = materialize(checked.withColumn("bucket_ts", utc_minute_key("ts")))
     overwrite_partitions(checked, alerts_path, ["bucket_ts"])
     return checked.drop("bucket_ts")
 
 
 def outage_alert_job(feed: DataFrame, messages: DataFrame, as_of, alerts_path: str, bucket_minutes: int = 15,
-                     a: float = 3.0, up: float = 0.6, low: float = 1.5) -> DataFrame:
+                     a: float = 3.0, up: float = 0.6, low: float = 1.5, history: DataFrame | None = None) -> DataFrame:
     """Check the latest closed bucket so that the outage of a whole service always alerts.
 
     Silent buckets count as zeros; those without views have no CTR and leave that series. A
     metric is ``silent`` when its log shows no row in the bucket under any os, and alerts then
     even where a band is missing. The checks are stored with their deviation as the
-    bucket's partition, which a rerun replaces; ``alert`` marks the alerts among them.
+    bucket's partition, which a rerun replaces; ``alert`` marks the alerts among them. With the stored
+    bucket ``history`` the logs are not read.
     """
     latest = bucket_start(ts_lit(as_of), bucket_minutes) - F.expr(f"INTERVAL {int(bucket_minutes)} MINUTES")
-    buckets = anomaly.bucket_metrics(feed, messages, as_of, bucket_minutes, fill_gaps=True)
+    buckets = _recent_buckets(feed, messages, as_of, bucket_minutes, True, history)
     series = anomaly.metric_series(buckets).where(F.col("value").isNotNull())
     bands = anomaly.ensemble_band(series, a, up, low, bucket_minutes).where(F.col("ts") == latest)
     same_log = Window.partitionBy(F.col("metric").isin("dau_mess", "messages"))

@@ -111,3 +111,23 @@ USER_PROFILES = StructType([
     StructField("nulls_first", _PROFILE),
     StructField("nulls_last", _PROFILE),
 ])
+
+USER_BUCKETS = StructType([
+    StructField("ts", TimestampType()),
+    StructField("os", StringType()),
+    StructField("user_id", LongType()),
+    StructField("is_feed", BooleanType()),
+    StructField("views", LongType()),
+    StructField("likes", LongType()),
+    StructField("messages", LongType()),
+    StructField("bucket_date", DateType()),
+    StructField("arrival_day", DateType()),
+])
+
+POST_INDEX = StructType([
+    StructField("post_id", LongType()),
+    StructField("first_day", DateType()),
+    StructField("views", LongType()),
+    StructField("likes", LongType()),
+    StructField("arrival_day", DateType()),
+])

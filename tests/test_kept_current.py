@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import dataset
-from feedlens.operators import calendar, cohorts, summary
+from feedlens.operators import anomaly, audience, calendar, cohorts, summary
 from feedlens.plans import jobs
 from feedlens.sources.tables import load_tables
 from feedlens.sources.versions import read_version, replace_version
@@ -84,3 +84,27 @@ def test_a_stopped_write_leaves_the_current_version(spark, scratch):
     with pytest.raises(Exception, match="stopped"):
         replace_version(failing, path)
     assert [r.x for r in read_version(spark, path, spark.range(1).toDF("x").schema).collect()] == [2]
+
+
+def test_bucket_history_by_arrival_and_the_alerts_on_it(spark, scratch, logs):
+    path = f"{scratch}/buckets-kept"
+    for first, last in PERIODS:
+        jobs.update_bucket_history(*logs, path, first, last)
+    history = jobs.read_bucket_history(spark, path)
+    both = history.where("dau_feed > 0 and dau_mess > 0")
+    assert _rows(both) == _rows(anomaly.history_bucket_metrics(*logs).select(*both.columns))
+    for job in (jobs.anomaly_alert_job, jobs.outage_alert_job):
+        stored, direct = (job(*logs, "2026-03-24T13:32:00", f"{scratch}/{job.__name__}-{kind}", history=h)
+                          for kind, h in (("stored", history), ("direct", None)))
+        rounded = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in direct.dtypes]
+        assert direct.count() > 0 and _rows(stored.select(rounded)) == _rows(direct.select(rounded))
+
+
+def test_post_index_by_arrival(spark, scratch, logs):
+    for first, last in PERIODS:
+        jobs.update_post_index(logs[0], f"{scratch}/posts", first, last)
+    posts = jobs.read_post_index(spark, f"{scratch}/posts")
+    assert _rows(posts) == _rows(audience.all_posts(audience.post_index(logs[0])).select(*posts.columns))
+    totals = {str(r.day): (r.new_posts, r.total_posts) for r in audience.post_totals(posts).collect()}
+    growth = audience.post_growth(logs[0], "2026-03-30", lookback_days=400).first()
+    assert totals["2026-03-29"] == (growth.new_posts, growth.total_posts)
