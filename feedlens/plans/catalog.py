@@ -19,7 +19,7 @@ from feedlens import schemas
 from feedlens.operators import activity, anomaly, audience, calendar, checks, cohorts, experiments, quality, summary
 from feedlens.plans import jobs, reports
 from feedlens.session import output_location, stream_checkpoint_location
-from feedlens.sources.arrivals import arrival_periods
+from feedlens.sources.arrivals import arrival_periods, by_arrival_day
 from feedlens.sources.tables import load_tables
 
 AS_OF = "2026-03-30"
@@ -30,7 +30,6 @@ ALERT_AS_OF = "2026-03-26T20:15:00"
 OUTAGE_AS_OF = "2026-03-24T13:32:00"
 DROP_DAYS = ("2026-03-19", "2026-03-20")
 CAMPAIGN_DAY = "2026-03-09"
-REPLAY_FROM = "2026-03-27"
 REPAIR_CUTOFF = "2026-03-26T00:00:00"
 AB_EXPERIMENT, AA_EXPERIMENT, LINEARIZED_EXPERIMENT = 9102, 9101, 9103
 SEED = 1
@@ -261,11 +260,20 @@ def export_daily_summary_csv(spark, root):
                                          output_location(spark, root, f"daily_summary_csv/{YESTERDAY}"))
 
 
+def _landed(spark, root):
+    """Both logs in partitions by day of arrival, as a landing area has them."""
+    f, m, _ = _tables(spark, root)
+    return (by_arrival_day(f, output_location(spark, root, "landed_feed")),
+            by_arrival_day(m, output_location(spark, root, "landed_messages")))
+
+
 def update_user_days(spark, root):
     f, m, _ = _tables(spark, root)
     path = output_location(spark, root, "user_days")
-    for first, last in arrival_periods(f, m, daily_from=WEEK_END):
-        jobs.update_user_days(f, m, path, first, last)
+    periods = arrival_periods(f, m)
+    f, m = _landed(spark, root)
+    for day, _ in periods:
+        jobs.update_user_days(f, m, path, day)
     return jobs.read_user_days(spark, path)
 
 
@@ -563,13 +571,15 @@ def stream_anomaly_alerts(spark, root, streams=None, tag=""):
     return read_alerts(spark, alerts)
 
 
+def stream_bucket_metrics_replay(spark, root):
+    from feedlens.streaming.replay import replay_bucket_metrics
+
+    return replay_bucket_metrics(*_landed(spark, root), output_location(spark, root, "replayed_buckets"),
+                                 stream_checkpoint_location(spark, root, "replayed_buckets"))
+
+
 def stream_late_data(spark, root):
     from feedlens.streaming.late import late_data_report
-    from feedlens.streaming.replay import replay_bucket_metrics
 
     f, m, _ = _tables(spark, root)
-    out = output_location(spark, root, "replayed_buckets")
-    replay_bucket_metrics(f, m, output_location(spark, root, "arrivals"), out,
-                          stream_checkpoint_location(spark, root, "replayed_buckets"), daily_from=REPLAY_FROM)
-    streamed = spark.read.schema(schemas.BUCKET_METRICS).parquet(out)
-    return late_data_report(streamed, anomaly.history_bucket_metrics(f, m))
+    return late_data_report(stream_bucket_metrics_replay(spark, root), anomaly.history_bucket_metrics(f, m))

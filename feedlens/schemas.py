@@ -131,3 +131,5 @@ POST_INDEX = StructType([
     StructField("likes", LongType()),
     StructField("arrival_day", DateType()),
 ])
+
+ANNOUNCED_DAYS = StructType([StructField("day", DateType())])

@@ -9,8 +9,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from feedlens.functions.columns import to_date, ts_between_days
+from feedlens.functions.columns import date_lit, to_date, ts_between_days, utc_day
+from feedlens.sources.sinks import overwrite_partitions, read_table
 
 DAY = dt.timedelta(days=1)
 
@@ -31,6 +33,18 @@ def arrival_periods(*logs: DataFrame, daily_from=None) -> list[tuple[dt.date, dt
     return history + [(start + DAY * n, start + DAY * n) for n in range((last - start).days + 1)]
 
 
+def by_arrival_day(log: DataFrame, path: str) -> DataFrame:
+    """``log`` stored at ``path`` in partitions by UTC day of arrival, for jobs that go through it day by day.
+
+    The log is in arrival order, so this takes one scan without a shuffle, and each day then
+    reads its own files only. Days present in ``log`` are replaced.
+    """
+    overwrite_partitions(log.withColumn("arrived_on", utc_day("received_at")), path, ["arrived_on"])
+    return read_table(log.sparkSession, path, StructType([*log.schema.fields, StructField("arrived_on", DateType())]))
+
+
 def arrived(log: DataFrame, first, last) -> DataFrame:
     """Rows of ``log`` that arrived on a UTC day from ``first`` to ``last``."""
+    if "arrived_on" in log.columns:
+        return log.where(F.col("arrived_on").between(date_lit(first), date_lit(last))).drop("arrived_on")
     return log.where(ts_between_days("received_at", first, last))

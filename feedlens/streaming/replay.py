@@ -1,50 +1,82 @@
-"""Replay of stored logs through the bucket stream in the order in which they arrived.
+"""Bucket metrics from stored logs, streamed in the order in which their rows arrived.
 
-Read as one file, a log is a single micro-batch and no row can come too late. Here each
-period of arrivals lands as new files of a landing table and the stream takes it in before
-the next one lands, so rows that arrive after their bucket closed are dropped as they would
-be in production.
+Read as one file, a log is a single micro-batch and no row can come too late. Here a stream of
+announcements, one per day of arrival, has one day for each micro-batch, which reads its rows
+from both logs. Counts of users are kept in a table. A bucket closes once both logs have shown a row well after its end; it
+is then emitted once, and rows that come later are dropped.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
-from feedlens.functions.columns import date_lit
-from feedlens.sources.arrivals import arrival_periods, arrived
+from feedlens import schemas
+from feedlens.functions.columns import MICROS_PER_MINUTE, is_counted_action, utc_day
+from feedlens.operators.buckets import bucket_totals, user_buckets
+from feedlens.sources.arrivals import arrived
 from feedlens.sources.sinks import overwrite_partitions, read_table, table_exists
-from feedlens.streaming.buckets import run_to_table, stream_bucket_metrics
 
-_LANDED = StructType([StructField("arrived_until", DateType())])
+
+def closing_times(feed: DataFrame, messages: DataFrame, lateness_minutes: int = 2) -> dict[dt.date, int]:
+    """For each UTC day of arrival, up to when its rows close buckets, in microseconds.
+
+    Buckets are closed up to the latest event that both logs have shown, less the lateness.
+    """
+    logs = feed.where(is_counted_action("action")), messages
+    latest = logs[0].select("received_at", "ts", F.lit(0).alias("log")).unionByName(logs[1].select("received_at", "ts", F.lit(1).alias("log")))
+    rows = latest.groupBy(utc_day("received_at").alias("day"), "log").agg(F.max(F.unix_micros("ts")).alias("latest")).collect()
+    shown, out = [0, 0], {}
+    for row in sorted(rows):
+        shown[row.log] = max(shown[row.log], row.latest)
+        out[row.day] = min(shown) - lateness_minutes * MICROS_PER_MINUTE
+    return out
 
 
-def replay_bucket_metrics(feed: DataFrame, messages: DataFrame, landing: str, path: str, checkpoint: str,
-                          daily_from=None) -> None:
-    """Stream both logs by arrival day into the bucket table at ``path``.
+def take_in_day(feed: DataFrame, messages: DataFrame, path: str, day: dt.date, closed: int, closes: int,
+                bucket_minutes: int = 15) -> None:
+    """Store what the arrivals of ``day`` add to buckets that end after ``closed``, and emit those that end by ``closes``."""
+    spark, size = feed.sparkSession, bucket_minutes * MICROS_PER_MINUTE
+    end = F.unix_micros("ts") + size
+    users = user_buckets(arrived(feed, day, day), arrived(messages, day, day), bucket_minutes).where(end > closed)
+    overwrite_partitions(users.withColumn("bucket_date", utc_day("ts")), f"{path}/users", ["bucket_date", "arrival_day"])
+    if closes > closed and table_exists(spark, f"{path}/users", schemas.USER_BUCKETS):
+        first, last = (F.timestamp_micros(F.lit(max(0, t - size))) for t in (closed, closes))
+        complete = read_table(spark, f"{path}/users", schemas.USER_BUCKETS).where(
+            F.col("bucket_date").between(utc_day(first), utc_day(last)) & (F.col("arrival_day") <= F.lit(day)) & (end > closed) & (end <= closes))
+        emitted = bucket_totals(complete).where("dau_feed > 0 and dau_mess > 0").withColumn("closed_on", F.lit(day))
+        overwrite_partitions(emitted.coalesce(1), f"{path}/buckets", ["closed_on"])
 
-    The days before ``daily_from`` are taken in at once, as a stream started on stored logs
-    does. A period lands in one commit. After a stop the replay first takes in what had landed
-    and goes on with the periods that had not; the checkpoint keeps buckets from being emitted
-    again.
+
+def replay_bucket_metrics(feed: DataFrame, messages: DataFrame, path: str, checkpoint: str, bucket_minutes: int = 15,
+                          lateness_minutes: int = 2) -> DataFrame:
+    """Stream both logs by UTC day of arrival and return the buckets emitted so far.
+
+    A bucket closes when both logs have shown a row ``lateness_minutes`` after its end. What a day adds and emits are
+    partitions of its own, so a restart, which repeats at most the last day, emits no bucket again. Arrival
+    days that follow later are taken in by another call.
     """
     spark = feed.sparkSession
+    closing = closing_times(feed, messages, lateness_minutes)
+    days = sorted(closing)
+    closed_before = dict(zip(days, [0, *(closing[d] for d in days)]))
+    known = 0
+    if table_exists(spark, f"{path}/announced", schemas.ANNOUNCED_DAYS):
+        known = read_table(spark, f"{path}/announced", schemas.ANNOUNCED_DAYS).count()
+    if days[known:]:
+        new = spark.createDataFrame([(d,) for d in days[known:]], schemas.ANNOUNCED_DAYS).withColumn("file", F.col("day"))
+        new.coalesce(1).write.mode("append").partitionBy("file").parquet(f"{path}/announced")
+
+    def on_batch(_: DataFrame, number: int) -> None:
+        day = days[number]
+        take_in_day(feed, messages, path, day, closed_before[day], closing[day], bucket_minutes)
 
-    def take_in() -> None:
-        streams = [spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
-                   .parquet(f"{landing}/*/log={name}") for name, log in (("feed", feed), ("messages", messages))]
-        run_to_table(stream_bucket_metrics(*streams), path, checkpoint)
-
-    landed = set()
-    if table_exists(spark, landing, _LANDED):
-        landed = {r.arrived_until for r in read_table(spark, landing, _LANDED).distinct().collect()}
-        take_in()
-    for first, last in arrival_periods(feed, messages, daily_from=daily_from):
-        if last in landed:
-            continue
-        rows = (arrived(feed, first, last).withColumn("log", F.lit("feed"))
-                .unionByName(arrived(messages, first, last).withColumn("log", F.lit("messages")),
-                             allowMissingColumns=True))
-        overwrite_partitions(rows.withColumn("arrived_until", date_lit(last)), landing, ["arrived_until", "log"])
-        take_in()
+    # Files may be listed in any order, so the number of the batch says which day is next.
+    (spark.readStream.schema(schemas.ANNOUNCED_DAYS).option("maxFilesPerTrigger", 1).parquet(f"{path}/announced")
+     .writeStream.foreachBatch(on_batch)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    if not table_exists(spark, f"{path}/buckets", schemas.BUCKET_METRICS):
+        return spark.createDataFrame([], schemas.BUCKET_METRICS)
+    return read_table(spark, f"{path}/buckets", schemas.BUCKET_METRICS).drop("closed_on")
