@@ -26,6 +26,7 @@ from feedlens.functions.columns import (
     utc_day,
 )
 from feedlens.operators.activity import feed_active_days, sender_active_days, with_first_day
+from feedlens.session import materialize
 
 
 def _feed_rows(feed: DataFrame) -> DataFrame:
@@ -262,6 +263,15 @@ def top_audience_drops(feed: DataFrame, day_a, day_b, k: int = 10, by: list[str]
     return ranked.select("rank", *by, "users_a", "users_b", "delta")
 
 
+def _segment_users(seen: DataFrame, names: list[str], whole: bool = False) -> DataFrame:
+    """Users on either day in every segment of one or more of ``names``, and with ``whole`` of all users."""
+    chosen = [list(c) for size in range(0 if whole else 1, len(names) + 1) for c in combinations(names, size)]
+    dimensions = F.concat_ws(",", *[F.when(F.grouping(n) == 0, F.lit(n)) for n in names])
+    per_user = (seen.groupingSets([[F.col("user_id"), *map(F.col, c)] for c in chosen], "user_id", *names)
+                .agg(dimensions.alias("dimensions"), F.bool_or("on_a").alias("on_a"), F.bool_or("on_b").alias("on_b")))
+    return per_user.groupBy("dimensions", *names).agg(F.count_if("on_a").alias("users_a"), F.count_if("on_b").alias("users_b"))
+
+
 def drop_investigation(feed: DataFrame, day_a, day_b, attributes: list[str] | None = None) -> DataFrame:
     """Distinct feed users on two days in every segment of one or more ``attributes``.
 
@@ -275,16 +285,42 @@ def drop_investigation(feed: DataFrame, day_a, day_b, attributes: list[str] | No
     rows = _feed_rows(feed).where(ts_between_days("ts", a, a) | ts_between_days("ts", b, b))
     seen = rows.groupBy("user_id", *names).agg(F.bool_or(utc_day("ts") == date_lit(a)).alias("on_a"),
                                                F.bool_or(utc_day("ts") == date_lit(b)).alias("on_b"))
-    chosen = [list(c) for size in range(1, len(names) + 1) for c in combinations(names, size)]
-    dimensions = F.concat_ws(",", *[F.when(F.grouping(n) == 0, F.lit(n)) for n in names])
-    per_user = (seen.groupingSets([[F.col("user_id"), *map(F.col, c)] for c in chosen], "user_id", *names)
-                .agg(dimensions.alias("dimensions"), F.bool_or("on_a").alias("on_a"), F.bool_or("on_b").alias("on_b")))
-    counts = per_user.groupBy("dimensions", *names).agg(
-        F.count_if("on_a").alias("users_a"), F.count_if("on_b").alias("users_b"))
+    counts = _segment_users(seen, names)
     delta = F.col("users_a") - F.col("users_b")
     return counts.select("*", delta.alias("delta"), percent(delta, "users_a").alias("drop_pct"))
 
 
+def explain_drop(feed: DataFrame, day_a, day_b, attributes: list[str] | None = None, threshold: float = 20.0) -> DataFrame:
+    """The few segments behind a fall in users between two days, the most telling one first.
+
+    Each round scores every segment of :func:`drop_investigation`, and everyone, by the square of its
+    loss over its users before, which is high for segments that lose much more than chance
+    explains. The best one is named and its users leave, so neither its parts nor what contains it
+    are named for the same users. Rounds end below ``threshold``; the first one always names a segment that lost users.
+    """
+    names = list(attributes or ["source", "os", "country", "city"])
+    a, b = to_date(day_a), to_date(day_b)
+    rows = _feed_rows(feed).where(ts_between_days("ts", a, a) | ts_between_days("ts", b, b))
+    left = materialize(rows.groupBy("user_id", *names).agg(F.bool_or(utc_day("ts") == date_lit(a)).alias("on_a"),
+                                                           F.bool_or(utc_day("ts") == date_lit(b)).alias("on_b")))
+    found = []
+    while True:
+        lost = (_segment_users(left, names, whole=True).where("users_a > users_b")
+                .withColumn("score", (F.col("users_a") - F.col("users_b")).cast("double") ** 2 / F.col("users_a")))
+        size = F.when(F.col("dimensions") == "", 0).otherwise(F.size(F.split("dimensions", ",")))
+        best = lost.orderBy(F.desc("score"), size, "dimensions", *[F.asc_nulls_first(n) for n in names]).first()
+        if best is None or (found and best.score < threshold):
+            break
+        found.append((len(found) + 1, best.dimensions, *(best[n] for n in names), best.users_a, best.users_b, best.score))
+        inside = F.lit(True)
+        for name in filter(None, best.dimensions.split(",")):
+            inside = inside & F.col(name).eqNullSafe(F.lit(best[name]))
+        gone = F.bool_or(inside).over(Window.partitionBy("user_id"))
+        left = materialize(left.withColumn("gone", gone).where("not gone").drop("gone"))
+    columns = ", ".join(f"{n} {left.schema[n].dataType.simpleString()}" for n in names)
+    return feed.sparkSession.createDataFrame(found, f"round int, dimensions string, {columns}, users_a long, users_b long, score double")
+
+
 def stickiness_envelope(feed: DataFrame, messages: DataFrame, start, end) -> DataFrame:
     """Lowest and highest stickiness across sources per day and service."""
     return (stickiness_by_source(feed, messages, start, end).groupBy("day", "service")

@@ -10,6 +10,7 @@ so results do not depend on partitioning or on retries after a lost executor.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import ratio
-from feedlens.functions.hashing import hash_bucket, poisson1, uniform
+from feedlens.functions.hashing import hash_bucket, uniform
 from feedlens.functions.stats import (
     chi_square_upper_p,
     mann_whitney_z,
@@ -241,26 +242,34 @@ def metric_histogram(units: DataFrame, metric: str = "ctr", bins: int = 50,
 
 # ---------------------------------------------------------------- bootstrap
 
-def _spread(df: DataFrame, partitions: int | None) -> DataFrame:
-    n = partitions or max(8, df.sparkSession.sparkContext.defaultParallelism * 2)
-    return df.repartition(n, "user_id")
-
-
 def poisson_bootstrap(units: DataFrame, replicates: int = 2000, seed: int = 1, groups: list | None = None,
-                      group_col: str = "exp_group", partitions: int | None = None) -> DataFrame:
+                      group_col: str = "exp_group") -> DataFrame:
     """Pooled CTR per (replicate, group) under independent Poisson(1) weights per unit.
 
-    Units are spread over ``partitions`` before the replicate explode, and the explode
-    feeds a partial aggregate directly, so replicates x units rows are never stored.
-    Weighted sums are integers, which keeps every rerun bit-identical.
+    Units with equal views and likes matter only through the sum of their weights, and m weights of mean 1 sum to a
+    Poisson number of mean m. So each different pair of counts is drawn once per replicate, and the
+    work grows with these pairs, not with units. Draws follow from ``seed`` and the pair, and sums are whole numbers, which
+    keeps reruns identical on any partitioning.
     """
     u = units if groups is None else units.where(F.col(group_col).isin(*groups))
-    u = _spread(u.select(group_col, "user_id", "views", "likes"), partitions)
-    exploded = u.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(int(replicates)))))
-    w = poisson1(uniform(seed, "replicate", group_col, "user_id"))
-    sums = exploded.groupBy("replicate", group_col).agg(
-        F.sum(w * F.col("likes")).alias("w_likes"), F.sum(w * F.col("views")).alias("w_views"))
-    return sums.select(F.col("replicate").cast("int"), group_col, ratio("w_likes", "w_views").alias("ctr"))
+    pairs = u.where(F.col(group_col).isNotNull()).groupBy(group_col, "views", "likes").agg(F.count("*").alias("n"))
+    kind = units.schema[group_col].dataType.simpleString()
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[object, np.ndarray] = {}
+        for batch in batches:
+            for group, views, likes, n in batch.itertuples(index=False):
+                key = f"{seed} {group} {views} {likes}".encode()
+                weights = np.random.default_rng(list(key)).poisson(n, replicates)
+                total = sums.setdefault(group, np.zeros((2, replicates), np.int64))
+                total += weights * np.array([[likes], [views]], np.int64)
+        for group, (likes, views) in sums.items():
+            yield pd.DataFrame({"replicate": np.arange(1, replicates + 1, dtype=np.int32), "unit_group": group,
+                                "w_likes": likes, "w_views": views})
+
+    drawn = pairs.mapInPandas(draw, f"replicate int, unit_group {kind}, w_likes long, w_views long")
+    sums = drawn.groupBy("replicate", "unit_group").agg(F.sum("w_likes").alias("w_likes"), F.sum("w_views").alias("w_views"))
+    return sums.select("replicate", F.col("unit_group").alias(group_col), ratio("w_likes", "w_views").alias("ctr"))
 
 
 def bootstrap_difference(replicates: DataFrame, control, treatment, group_col: str = "exp_group") -> DataFrame:
@@ -527,3 +536,53 @@ def experiment_catalog_report(feed: DataFrame, arms: DataFrame, max_broadcast_ar
     return (pooled.join(test, keys)
             .select("experiment_id", "experiment_name", "users_a", "users_b", "ctr_a", "ctr_b",
                     "statistic", "df", "p_value"))
+
+
+def history_adjusted_test(feed: DataFrame, arms: DataFrame, max_broadcast_arms: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Welch's test of linearized likes for every experiment, after taking out what users did before it.
+
+    A user's linearized likes are those above what their views would give at the CTR of arm a. The same measure over equally many
+    days before the experiment predicts a part of them, with one slope for both arms; the test is on
+    the rest. Its effect is arm b minus arm a, and ``variance_left`` is the share of the variance that
+    remains: at 0.5, half the users give the same certainty. Undefined values are NULL.
+    """
+    side = F.when(F.col("arm").isin("control", "a"), F.lit("a")).when(F.col("arm").isin("treatment", "b"), F.lit("b"))
+    catalogue = arms.select("experiment_id", "exp_group", "start_date", "end_date", side.alias("side")).where("side is not null")
+    length = F.datediff("end_date", "start_date") + 1
+    catalogue = catalogue.withColumn("before", F.date_sub("start_date", length))
+    ids = arms.select("experiment_id").distinct()
+    bounds = catalogue.agg(F.min("before").alias("lo"), F.max("end_date").alias("hi")).first()
+    rows = counted_feed(feed, bounds["lo"] or "1970-01-01", bounds["hi"] or "1970-01-01", columns=["exp_group"])
+    daily = materialize(rows.groupBy("exp_group", "user_id", "day").agg(
+        *[F.count_if(F.col("action") == a).alias(f"{a}s") for a in ("view", "like")]))
+    during = _during_experiments(daily, catalogue, max_broadcast_arms)
+    keys = ["experiment_id", "side", "exp_group", "user_id", "before", "start_date"]
+    units = during.groupBy(*keys).agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"))
+    days = daily.groupBy("user_id", "day").agg(F.sum("views").alias("past_views"), F.sum("likes").alias("past_likes"))
+    earlier = (units.select("experiment_id", "side", "exp_group", "user_id", "before", "start_date").join(days, "user_id")
+               .where((F.col("day") >= F.col("before")) & (F.col("day") < F.col("start_date")))
+               .groupBy("experiment_id", "side", "exp_group", "user_id").agg(F.sum("past_views").alias("past_views"), F.sum("past_likes").alias("past_likes")))
+    units = materialize(units.join(earlier, ["experiment_id", "side", "exp_group", "user_id"], "left")
+                        .fillna(0, ["past_views", "past_likes"]))
+    rate = units.where("side = 'a'").groupBy("experiment_id").agg(ratio(F.sum("likes"), F.sum("views")).alias("rate"))
+    xy = units.join(rate, "experiment_id").select(
+        "experiment_id", "side", (F.col("likes") - F.col("rate") * F.col("views")).alias("y"),
+        (F.col("past_likes") - F.col("rate") * F.col("past_views")).alias("x"))
+    varies = F.max("x") > F.min("x")
+    fit = xy.groupBy("experiment_id").agg(
+        F.when(varies, F.covar_samp("x", "y") / F.var_samp("x")).otherwise(F.lit(0.0)).alias("theta"), F.avg("x").alias("mean_x"))
+    adjusted = xy.join(fit, "experiment_id").withColumn("z", F.col("y") - F.col("theta") * (F.col("x") - F.col("mean_x")))
+
+    def of(side: str, column: str) -> Column:
+        return F.when(F.col("side") == side, F.col(column))
+
+    moments = adjusted.groupBy("experiment_id", "theta").agg(
+        *[f(of(s, "z")).alias(f"{name}_{s}") for s in "ab" for name, f in (("n", F.count), ("mean", F.avg), ("var", F.var_samp))],
+        F.try_divide(F.var_samp("z"), F.var_samp("y")).alias("variance_left"))
+    users = units.groupBy("experiment_id").agg(*[F.count_if(F.col("side") == s).alias(f"users_{s}") for s in "ab"])
+    t, df = welch_t("n_b", "mean_b", "var_b", "n_a", "mean_a", "var_a")
+    tested = moments.select("experiment_id", "theta", (F.col("mean_b") - F.col("mean_a")).alias("effect"), t.alias("statistic"),
+                            df.alias("df"), "variance_left")
+    return ids.join(users, "experiment_id", "left").join(tested, "experiment_id", "left").select(
+        "experiment_id", *[F.coalesce(f"users_{s}", F.lit(0)).cast("long").alias(f"users_{s}") for s in "ab"], "theta", "effect", "statistic",
+        student_two_sided_p("statistic", "df").alias("p_value"), "variance_left")

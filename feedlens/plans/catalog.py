@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from feedlens import schemas
-from feedlens.operators import activity, anomaly, audience, calendar, checks, cohorts, experiments, quality, summary
+from feedlens.operators import activity, anomaly, audience, calendar, checks, cohorts, experiments, quality, rolling, summary
 from feedlens.plans import jobs, reports
 from feedlens.session import output_location, stream_checkpoint_location
 from feedlens.sources.arrivals import arrival_periods, by_arrival_day
@@ -204,6 +204,19 @@ def drop_investigation(spark, root):
     return cohorts.drop_investigation(f, *DROP_DAYS)
 
 
+def explain_drop(spark, root):
+    f, _, _ = _tables(spark, root)
+    return cohorts.explain_drop(f, *DROP_DAYS)
+
+
+def rolling_audience(spark, root):
+    f, m, _ = _tables(spark, root)
+    path = output_location(spark, root, "audience_sketches")
+    for first, last in arrival_periods(f, m, daily_from=WEEK_END):
+        jobs.update_audience_sketches(f, m, path, first, last)
+    return rolling.rolling_audience(jobs.read_audience_sketches(spark, path))
+
+
 def stickiness_envelope(spark, root):
     f, m, _ = _tables(spark, root)
     return cohorts.stickiness_envelope(f, m, WEEK_START, WEEK_END)
@@ -448,6 +461,11 @@ def experiment_report(spark, root):
     return experiments.experiment_report(units, d.group_of("control"), d.group_of("treatment"), d.bucket_salt)
 
 
+def history_adjusted_test(spark, root):
+    f, _, arms = _tables(spark, root)
+    return experiments.history_adjusted_test(f, arms)
+
+
 def split_check(spark, root):
     f, _, arms = _tables(spark, root)
     return experiments.split_check(f, arms)

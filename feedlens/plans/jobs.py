@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from feedlens import schemas
 from feedlens.functions.columns import bucket_start, date_lit, to_date, ts_lit, utc_day, utc_minute_key
-from feedlens.operators import anomaly, calendar
+from feedlens.operators import anomaly, calendar, rolling
 from feedlens.operators.activity import counted_feed, sent_messages
 from feedlens.operators.audience import all_posts, daily_feed_kpis, post_index
 from feedlens.operators.buckets import bucket_totals, user_buckets
@@ -164,6 +164,21 @@ def read_user_profiles(spark: SparkSession, table_path: str) -> DataFrame:
     return read_version(spark, table_path, schemas.USER_PROFILES)
 
 
+def update_audience_sketches(feed: DataFrame, messages: DataFrame, table_path: str, first, last=None) -> None:
+    """Merge the rows that arrived from ``first`` to ``last`` into the daily sketches of users.
+
+    Periods can come in any order, overlap and be taken in again.
+    """
+    new = rolling.daily_sketches(*(arrived(log, first, last or first) for log in (feed, messages)))
+    stored = read_audience_sketches(feed.sparkSession, table_path)
+    replace_version(rolling.united(stored.unionByName(new)), table_path)
+
+
+def read_audience_sketches(spark: SparkSession, table_path: str) -> DataFrame:
+    """One sketch per day and service, for ``operators.rolling``."""
+    return read_version(spark, table_path, schemas.AUDIENCE_SKETCHES)
+
+
 # ---------------------------------------------------------------- counts by day of arrival
 
 def update_post_index(feed: DataFrame, table_path: str, first, last=None) -> None:

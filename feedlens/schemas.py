@@ -1,6 +1,7 @@
 """Declared schemas of the raw logs, the experiment catalogue and the engine's own tables."""
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
@@ -133,3 +134,9 @@ POST_INDEX = StructType([
 ])
 
 ANNOUNCED_DAYS = StructType([StructField("day", DateType())])
+
+AUDIENCE_SKETCHES = StructType([
+    StructField("day", DateType()),
+    StructField("service", StringType()),
+    StructField("users", BinaryType()),
+])

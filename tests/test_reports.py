@@ -13,7 +13,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.functions.hashing import poisson1, uniform
 from feedlens.operators import cohorts, experiments
 from feedlens.plans import catalog
 from feedlens.sources.tables import load_tables
@@ -51,18 +50,23 @@ def test_aa_statistics_recomputed_from_their_samples(spark, ab):
     assert rate.rejected == sum(v <= 0.05 for v in p)
 
 
-def test_bootstrap_sums_recomputed_from_weights(spark, ab):
+def test_bootstrap_does_not_depend_on_partitions(spark, ab):
     design, units = ab
-    c, t = design.group_of("control"), design.group_of("treatment")
-    reps = {(r.replicate, r.exp_group): r.ctr
-            for r in experiments.poisson_bootstrap(units, 4, seed=7, groups=[c, t]).collect()}
-    weights = (units.where(F.col("exp_group").isin(c, t))
-               .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(4))))
-               .withColumn("w", poisson1(uniform(7, "replicate", "exp_group", "user_id")))
-               .select("replicate", "exp_group", "views", "likes", "w").toPandas())
-    for (rep, g), part in weights.groupby(["replicate", "exp_group"]):
-        want = (part.w * part.likes).sum() / (part.w * part.views).sum()
-        assert reps[(rep, g)] == pytest.approx(want, rel=1e-12)
+    groups = [design.group_of("control"), design.group_of("treatment")]
+    runs = [sorted(map(str, experiments.poisson_bootstrap(units.repartition(n, "user_id"), 4, seed=7, groups=groups).collect())) for n in (1, 7)]
+    assert runs[0] == runs[1] and len(set(runs[0])) == 8
+
+
+def test_bootstrap_weights_of_equal_units_add_up_to_a_poisson_number(spark):
+    # 400 users with one like of one view, one with none of 100: CTR = w / (w + 100 v), v of mean 1
+    rows = [(1, i, 1, 1) for i in range(400)] + [(1, 400, 100, 0)]
+    units = spark.createDataFrame(rows, "exp_group int, user_id long, views long, likes long")
+    found = experiments.poisson_bootstrap(units, 4000, seed=3).toPandas()["ctr"]
+    only_ones = found[found == 1]  # v = 0, with a chance of 1 / e
+    one = found[(found < 1) & (found > 0.75)]  # v = 1, so w = 100 ctr / (1 - ctr)
+    w = 100 * one / (1 - one)
+    assert abs(len(only_ones) / 4000 - np.exp(-1)) < 0.03
+    assert abs(w.mean() - 400) < 3 and 0.85 < w.var() / 400 < 1.15
 
 
 def test_bootstrap_difference_quantiles(spark, ab):
