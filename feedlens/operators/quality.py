@@ -4,10 +4,9 @@ Each raw row is either a clean event or a quarantined row with a reason. Duplica
 deliveries (rows identical in every column) collapse to one in both outputs. All of it
 is one ``distinct`` over the raw columns plus per-row expressions.
 
-The outputs are written partitioned by event day, so their rows are range-partitioned on
-(event_date, user_id, ts) before the ``distinct``: the deduplication reuses that single
-shuffle, each task then holds about one day and writes few files, and a very active user
-is still split across tasks by event time.
+The outputs are written partitioned by event day, so after the ``distinct``, which drops copies
+before its shuffle, rows are range-partitioned on (event_date, user_id, ts): each task then holds
+about one day and writes few files, and a very active user is still split across tasks by time.
 """
 
 from __future__ import annotations
@@ -30,8 +29,8 @@ def feed_rejection_reason() -> F.Column:
             .when(F.col("post_id").isNull(), F.lit("missing_post")))
 
 
-def _by_day(rows: DataFrame) -> DataFrame:
-    return rows.repartitionByRange("event_date", "user_id", "ts")
+def _once_by_day(rows: DataFrame) -> DataFrame:
+    return rows.distinct().repartitionByRange("event_date", "user_id", "ts")
 
 
 def validated_feed(feed: DataFrame) -> DataFrame:
@@ -39,8 +38,7 @@ def validated_feed(feed: DataFrame) -> DataFrame:
 
     Clean rows carry the normalized action (so rows differing only in its spelling become
     one event); quarantined rows keep the row as given. Both keep every other column and
-    the UTC ``event_date`` of ``ts``. One range shuffle on (event_date, user_id, ts) serves
-    the deduplication and the day-partitioned write of both kinds.
+    the UTC ``event_date`` of ``ts``.
     """
     reason = feed_rejection_reason()
     tagged = feed.select(
@@ -48,7 +46,7 @@ def validated_feed(feed: DataFrame) -> DataFrame:
           if c == "action" else F.col(c) for c in feed.columns],
         utc_day("ts").alias("event_date"), reason.alias("reason"))
     status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    return _by_day(tagged.select(*FEED_COLUMNS, "reason", status.alias("status"))).distinct()
+    return _once_by_day(tagged.select(*FEED_COLUMNS, "reason", status.alias("status")))
 
 
 def validated_messages(messages: DataFrame) -> DataFrame:
@@ -57,7 +55,7 @@ def validated_messages(messages: DataFrame) -> DataFrame:
     status = F.when(reason.isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     tagged = messages.select(*messages.columns, utc_day("ts").alias("event_date"), reason.alias("reason"),
                              status.alias("status"))
-    return _by_day(tagged.select(*MESSAGE_COLUMNS, "reason", "status")).distinct()
+    return _once_by_day(tagged.select(*MESSAGE_COLUMNS, "reason", "status"))
 
 
 def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:

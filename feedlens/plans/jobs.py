@@ -9,13 +9,14 @@ copy of its days, and returns the stored result read back from the table.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from feedlens import schemas
-from feedlens.functions.columns import bucket_start, date_lit, to_date, ts_lit, utc_day, utc_minute_key
+from feedlens.functions.columns import bucket_start, date_lit, to_date, ts_between_days, ts_lit, utc_day, utc_minute_key
 from feedlens.operators import anomaly, calendar, rolling
 from feedlens.operators.activity import counted_feed, sent_messages
 from feedlens.operators.audience import all_posts, daily_feed_kpis, post_index
@@ -30,39 +31,32 @@ from feedlens.operators.quality import (
 from feedlens.operators.summary import SUMMARY_COLUMNS, daily_summary, smallest_profiles, user_profiles
 from feedlens.session import materialize
 from feedlens.sources.arrivals import arrived
-from feedlens.sources.sinks import ensure_table, export_csv, overwrite_partitions, read_table, table_exists
+from feedlens.sources.sinks import ensure_table, export_csv, overwrite_partitions, read_table
 from feedlens.sources.versions import read_version, replace_version
 
 
 # ---------------------------------------------------------------- ingestion
 
 def ingest_feed_actions(feed: DataFrame, table_path: str) -> DataFrame:
-    """Validate raw feed rows and merge them into a table partitioned by event day.
+    """Validate raw feed rows and store them in a table partitioned by event day.
 
-    Column ``status`` tells clean events from quarantined ones, which carry their reason. The
-    days present in the input are replaced by their stored rows and the new ones, copies once, so
-    the log can arrive in any pieces and a piece can be repeated after a stop. Returns the clean
-    events.
+    Column ``status`` tells clean events from quarantined ones, which carry their reason. What a
+    UTC day of arrival adds to an event day is a partition of its own. ``feed`` can hold any whole
+    days of arrival, in any order; repeating one after a stop replaces just what it had added, and
+    nothing stored before is rewritten. Returns the clean events.
     """
-    return _merged(validated_feed(feed), table_path).select(*FEED_COLUMNS)
+    return _ingested(validated_feed(feed), table_path).select(*FEED_COLUMNS)
 
 
 def ingest_message_actions(messages: DataFrame, table_path: str) -> DataFrame:
-    """Validate and merge raw message rows likewise; rows without receiver are quarantined."""
-    return _merged(validated_messages(messages), table_path).select(*MESSAGE_COLUMNS)
+    """Validate and store raw message rows likewise; rows without receiver are quarantined."""
+    return _ingested(validated_messages(messages), table_path).select(*MESSAGE_COLUMNS)
 
 
-def _merged(rows: DataFrame, table_path: str) -> DataFrame:
-    """Merge validated rows into the table and return its clean events."""
-    spark = rows.sparkSession
-    if table_exists(spark, table_path, rows.schema):
-        new = materialize(rows)
-        stored = read_table(spark, table_path, rows.schema)
-        days = new.select("event_date").distinct()
-        kept = stored.join(days, "event_date", "left_semi").select(*rows.columns)
-        rows = materialize(new.unionByName(kept).distinct())
-    overwrite_partitions(rows, table_path, ["event_date"])
-    return read_ingested(spark, table_path, "clean")
+def _ingested(rows: DataFrame, table_path: str) -> DataFrame:
+    """Store validated rows and return the table's clean events."""
+    overwrite_partitions(rows.withColumn("arrival_day", utc_day("received_at")), table_path, ["event_date", "arrival_day"])
+    return read_ingested(rows.sparkSession, table_path, "clean")
 
 
 def read_ingested(spark: SparkSession, table_path: str, status: str = "clean") -> DataFrame:
@@ -316,18 +310,13 @@ def late_arrival_repair(feed: DataFrame, messages: DataFrame, cutoff, history_pa
     of their whole days are recomputed over all rows, late ones included. With ``history_path``
     these days of the stored bucket history are replaced, so untouched buckets stay in it.
     """
-    keys = touched_buckets(feed, messages, cutoff, bucket_minutes)
-    day_micros = 86_400_000_000
-    first, last = keys.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
-    if first is None:
+    keys = materialize(touched_buckets(feed, messages, cutoff, bucket_minutes))
+    days = sorted(r.day for r in keys.select(utc_day("ts").alias("day")).distinct().collect())
+    if not days:
         return feed.sparkSession.createDataFrame([], schemas.BUCKET_METRICS)
-    start, end = first - first % day_micros, last - last % day_micros + day_micros
-    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    full = materialize(anomaly.history_bucket_metrics(
-        feed, messages, *(epoch + dt.timedelta(microseconds=t) for t in (start, end)), bucket_minutes))
+    touched = reduce(Column.__or__, (ts_between_days("ts", day, day) for day in days))
+    full = materialize(anomaly.history_bucket_metrics(feed.where(touched), messages.where(touched), bucket_minutes=bucket_minutes))
     if history_path is not None:
-        days = keys.select(utc_day("ts").alias("bucket_date")).distinct()
-        rewrite = full.withColumn("bucket_date", utc_day("ts")).join(days, "bucket_date", "left_semi")
-        overwrite_partitions(rewrite, history_path, ["bucket_date"])
+        overwrite_partitions(full.withColumn("bucket_date", utc_day("ts")), history_path, ["bucket_date"])
     cond = (full.ts == keys.ts) & full.os.eqNullSafe(keys.os)
     return full.join(keys, cond, "left_semi")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +32,21 @@ def test_ingesting_pieces_equals_one_run(spark, scratch):
         assert _rows(a.select(*sorted(a.columns))) == _rows(b.select(*sorted(b.columns)))
 
 
+def test_a_stop_while_a_piece_is_stored_loses_nothing(spark, scratch):
+    feed, path = load_tables(spark, dataset("sf0.001")).feed, f"{scratch}/stopped-ingest"
+    day = F.to_date("received_at")
+    jobs.ingest_feed_actions(feed.where(day < "2026-03-05"), path)
+    piece = feed.where(day == "2026-03-05")
+    want = _rows(jobs.ingest_feed_actions(piece, path))
+    stored = {f for f in glob.glob(f"{path}/*/*/*.parquet")}
+    # A stop after old partitions were deleted and before new ones were moved in takes these files away.
+    for file in (f for f in stored if "arrival_day=2026-03-05" in f):
+        os.remove(file)
+    assert len(jobs.read_ingested(spark, path).head(1)) == 1
+    assert _rows(jobs.ingest_feed_actions(piece, path)) == want
+    assert {f for f in stored if "arrival_day=2026-03-05" not in f} <= set(glob.glob(f"{path}/*/*/*.parquet"))
+
+
 def test_repair_keeps_untouched_buckets(spark, scratch):
     t, path = load_tables(spark, dataset("sf0.01")), f"{scratch}/repaired"
     history = anomaly.history_bucket_metrics(t.feed, t.messages)
