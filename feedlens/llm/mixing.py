@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.llm.storage import saved
+from feedlens.llm.storage import saved, whole_rows
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_BITS = 12
@@ -157,7 +157,8 @@ def mixed(docs: DataFrame, schedule=SCHEDULE, most: float = 3.0) -> DataFrame:
 def training_order(docs: DataFrame, schedule=SCHEDULE, most: float = 3.0) -> DataFrame:
     """The documents of the mix in order of training, each as often as the mix takes it.
 
-    Returns the columns of ``docs``. Documents that no source's share covers are left out.
+    Returns the columns of ``docs`` with their values, whatever their names. Documents that no source's share covers are left out.
     """
-    spread = mixed(docs, schedule, most).select(*docs.columns, F.explode("positions").alias("_position"))
-    return spread.repartitionByRange("_position").sortWithinPartitions("_position", "doc_id").drop("_position")
+    rows = mixed(whole_rows(docs, "doc_id", "source", "text"), schedule, most)
+    return (rows.select("_row", F.explode("positions").alias("position")).repartitionByRange("position")
+            .sortWithinPartitions("position", "_row.doc_id").select("_row.*"))

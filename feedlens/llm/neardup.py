@@ -17,13 +17,14 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from feedlens.llm import sketches
+from feedlens.llm.components import connected_components
 from feedlens.llm.shingles import shingle_set
-from feedlens.llm.storage import saved
+from feedlens.llm.storage import saved, whole_rows
 
 BLOCK = 1024  # nodes of a large bucket that are compared with as many others at a time
 SIMILARITY_MARGIN = 0.13  # four standard errors of an estimate from the registers
@@ -206,30 +207,6 @@ def _confirmed(links: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int
     return both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """``node`` and ``root`` for every end of ``links`` (columns ``a`` and ``b``).
-
-    Alternating star contraction: links move to the smallest neighbour until each component is a
-    star. The number of rounds grows with the logarithm of the number of nodes.
-    """
-    edges = saved(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "stars")
-    state = None
-    while True:
-        both = edges.union(edges.select("v", "u"))
-        least = F.least("u", F.min("v").over(Window.partitionBy("u")))
-        large = both.withColumn("m", least).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        lowest = F.min("v").over(Window.partitionBy("u"))
-        small = large.withColumn("m", lowest)
-        edges = saved(small.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
-                      .union(small.select("u", F.col("m").alias("v"))).distinct(), "stars")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
-        edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
-
-
 def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     signed = saved(signatures(docs), "signatures")
     nodes = saved(signed.where("node is not null").groupBy("node").agg(
@@ -238,7 +215,7 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
             .repartition("cell").sortWithinPartitions("cell", "node"))
     links = saved(rows.mapInArrow(partial(_possible_links, percent / 100), "a binary, b binary")
                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
-    groups = connected(saved(_confirmed(links, nodes, docs, percent), "confirmed"))
+    groups = connected_components(saved(_confirmed(links, nodes, docs, percent), "confirmed"))
     named = groups.join(nodes.select("node", "doc_id"), "node")
     ids = named.join(named.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("node", "component_id")
     of_node = saved(nodes.select("node", "doc_id").join(ids, "node", "left")
@@ -262,8 +239,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    Of rows that repeat both id and shingles, one stays. Texts without a word all stay.
+    Of rows that repeat both id and shingles, one stays. Texts without a word all stay. Other
+    columns keep their values, whatever their names.
     """
+    docs = whole_rows(docs, "doc_id", "text")
     found = saved(_grouped(docs, percent), "groups")
     repeated = saved(found.where("node is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated")
     gone = found.where(~F.col("kept")).select("doc_id").unionByName(repeated).distinct()
@@ -276,4 +255,4 @@ def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     kept = found.where("kept and node is not null").select(F.col("doc_id").alias("_id"), F.col("node").alias("_node")).distinct()
     one_each = (again.join(kept, again["doc_id"].eqNullSafe(kept["_id"]) & (again["_node"] == kept["_node"]), "left_semi")
                 .dropDuplicates(["doc_id", "_node"]))
-    return once.unionByName(one_each.unionByName(again.where("_node is null")).drop("_node"))
+    return once.select("_row.*").unionByName(one_each.unionByName(again.where("_node is null")).select("_row.*"))

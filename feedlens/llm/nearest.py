@@ -25,17 +25,18 @@ SLACK = 1e-6  # relative error allowed for in distances
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
-    return np.stack([np.frombuffer(v, "<i4") for v in vectors]).astype(np.float64)
+    return np.stack([np.frombuffer(v, "<i8") for v in vectors]).astype(np.float64)
 
 
 def scaled(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector``, each component times ``scale`` and rounded down.
 
-    Rows with a null id, no vector, or a null or non-finite component are left out.
+    Rows with a null id, no vector, or a null or non-finite component are left out. An empty vector
+    has product 0 with any other. Products must stay below 2^63.
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & usable)
-            .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("int")).alias("vector")))
+    return (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable)
+            .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("vector")))
 
 
 def _packed(vectors: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def _packed(vectors: DataFrame) -> DataFrame:
 
     @F.pandas_udf("binary")
     def pack(column: pd.Series) -> pd.Series:
-        return column.map(lambda v: np.pad(np.asarray(v, "<i4"), (0, widest - len(v))).tobytes())
+        return column.map(lambda v: np.pad(np.asarray(v, "<i8"), (0, widest - len(v))).tobytes())
 
     return vectors.select("vec_id", pack("vector").alias("vector"))
 
@@ -96,11 +97,12 @@ class _Best:
 
 def _search(queries: pd.DataFrame, pages: pd.DataFrame, pivots: np.ndarray, length2: float, k: int) -> pd.DataFrame:
     """The k best entries of ``pages`` for each query, best page first."""
-    nodes = []
+    nodes, exact = [], np.float64 if length2 < 2**53 else np.int64  # all products are below the squared length
     for p in pages.itertuples():
         ids = np.frombuffer(p.ids, "<i8")
-        nodes.append((ids, np.frombuffer(p.distances, "<f8"), np.frombuffer(p.vectors, "<i4").reshape(len(ids), -1).astype(np.float64)))
+        nodes.append((ids, np.frombuffer(p.distances, "<f8"), np.frombuffer(p.vectors, "<i8").reshape(len(ids), -1).astype(exact)))
     asked = _matrix(queries["vector"])
+    whole = np.stack([np.frombuffer(v, "<i8") for v in queries["vector"]]).astype(exact)
     own2 = (asked**2).sum(1)
     to_pivot = np.sqrt(np.maximum(own2[:, None] + length2 - 2 * asked @ pivots[pages["pivot"]].T, 0))
     least = np.maximum(to_pivot - pages["radius"].to_numpy(), 0)
@@ -114,7 +116,7 @@ def _search(queries: pd.DataFrame, pages: pd.DataFrame, pivots: np.ndarray, leng
                 break
             ids, distances, vectors = nodes[at]
             first, last = np.searchsorted(distances, (to_pivot[q, at] - reach, to_pivot[q, at] + reach))
-            scores = vectors[first:last] @ asked[q]
+            scores = vectors[first:last] @ whole[q]
             good = (scores >= best.floor) & (ids[first:last] != query_id)
             if good.sum() > 4 * k:  # only scores that can be among the k best, with all their ties
                 good &= scores >= np.partition(scores[good], -k)[-k]

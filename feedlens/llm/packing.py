@@ -116,8 +116,11 @@ def pack(items: DataFrame, capacity: int = 1024, waste: float = 0.002) -> DataFr
     done, number, tasks = [], 0, left.rdd.getNumPartitions()
     while True:
         bins = saved(_packed(left, capacity, emit_from, number), "packing")
-        done.append(bins.where("full"))
-        left, number = bins.where("not full"), number + 1
+        # A sequence is also done if not even the smallest one left fits into its room.
+        least = bins.where("not full").agg(F.min("fill")).first()[0] or capacity
+        ready = F.col("full") | (F.col("fill") + least > capacity)
+        done.append(bins.where(ready))
+        left, number = bins.where(~ready), number + 1
         if tasks <= 1 or left.isEmpty():
             break
         tasks = -(-tasks // MERGE_WAYS)

@@ -6,6 +6,7 @@ import uuid
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlens.session import checkpoint_root
 
@@ -30,6 +31,11 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return table
 
 
+def whole_rows(df: DataFrame, *names: str) -> DataFrame:
+    """The columns ``names`` and, in ``_row``, each row as it is, safe from columns that a job adds."""
+    return df.select(*names, F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("_row"))
+
+
 def delete_saved(*tables: DataFrame) -> None:
     """Delete the files of tables that :func:`saved` returned, once nothing reads them any more."""
     for table in tables:

@@ -4,8 +4,9 @@ This is multiple-instance learning: a document is toxic if any of its sentences
 sentence has a probability from its words, a noisy-or joins them into that of the document,
 and only that one is compared with the label. The trained model then names the sentence.
 
-The tiny probabilities of clean sentences would add up in a long text. A document's score
-therefore joins only the sentences that are suspect by their own words.
+Sentences without a telling word have a tiny probability too, which would add up in a long text.
+The chance CLEAN is therefore divided out of every sentence, in training as in scoring: those below it
+add exactly nothing at any length.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ SENTENCE = re.compile(r"[^.!?\n]*\w[^.!?\n]*")
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5)
 LEAST_EVIDENCE = 3.0  # standard errors
-SUSPECT = 0.05  # least probability of a sentence that adds to that of the worst one
+CLEAN = 0.05  # probability up to which a sentence counts as clean
+CLEAN_ODDS = math.log(CLEAN / (1 - CLEAN))
 
 
 def features(word: str) -> tuple[str, ...]:
@@ -36,6 +38,11 @@ def features(word: str) -> tuple[str, ...]:
     return word, *(f"{word[:n]}-" for n in STEMS if len(word) > n)
 
 
+def suspicion(odds: np.ndarray | float) -> np.ndarray:
+    """What sentences of these log-odds add to minus the log of the chance that a document is clean."""
+    return np.logaddexp(0, np.maximum(odds, CLEAN_ODDS)) - np.logaddexp(0, CLEAN_ODDS)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Log-odds of a sentence: ``bias`` plus the weights of each different word in it."""
@@ -53,22 +60,21 @@ class ToxicityModel:
         return sum(self.weights.get(f, 0.0) for f in features(word))
 
     def sentence(self, text: str) -> float:
-        score = self.bias + sum(map(self.word, set(WORD.findall(text.lower()))))
-        return 1 / (1 + math.exp(-max(-500.0, score)))
+        return float(suspicion(self.bias + sum(map(self.word, set(WORD.findall(text.lower()))))))
 
     def score(self, text: str) -> tuple[float, int | None, int | None]:
         """Probability of the document, and bounds of its most toxic sentence if a word speaks for one.
 
-        That of the worst sentence, joined by a noisy-or with the others that are suspect.
+        It is toxic unless all of its sentences are clean (a noisy-or).
         """
         if not any(map(self.word, WORD.findall(text.lower()))):
-            return self.sentence("") if SENTENCE.search(text) else 0.0, None, None
+            return 0.0, None, None
         spans = [m.span() for m in SENTENCE.finditer(text)]
         each = [self.sentence(text[a:b]) for a, b in spans]
-        worst = max(range(len(each)), key=each.__getitem__)
-        least = max(SUSPECT, self.sentence(""))
-        joined = [each[worst], *(p for i, p in enumerate(each) if i != worst and p > least)]
-        return -math.expm1(sum(math.log1p(-min(p, 1 - 1e-12)) for p in joined)), *spans[worst]
+        worst = max(range(len(each)), key=each.__getitem__, default=None)
+        if worst is None or not each[worst]:
+            return 0.0, None, None
+        return -math.expm1(-math.fsum(each)), *spans[worst]
 
 
 def _bags(text: str) -> Iterator[set[str]]:
@@ -77,7 +83,7 @@ def _bags(text: str) -> Iterator[set[str]]:
         yield {f for w in WORD.findall(sentence) for f in features(w)}
 
 
-def fit(sample: LabelledTexts, rounds: int = 300, rate: float = 0.1, decay: float = 1e-4) -> ToxicityModel:
+def fit(sample: LabelledTexts, rounds: int = 600, rate: float = 0.1, decay: float = 1e-4) -> ToxicityModel:
     """Weights by gradient descent on the log-likelihood of the document labels.
 
     Candidates are the words and stems that are in more documents of label 1 than chance
@@ -110,9 +116,10 @@ def fit(sample: LabelledTexts, rounds: int = 300, rate: float = 0.1, decay: floa
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, rounds + 1):
         odds = parameters[-1] + np.bincount(at, parameters[word], len(sentences))
+        # Sentences below CLEAN keep their slope, so that their words can gain or lose weight.
         chance = 1 / (1 + np.exp(-odds))
-        clean = np.exp(-np.bincount(doc_of, np.logaddexp(0, odds), len(texts)))
-        push = np.where(label, -clean / np.maximum(1 - clean, 1e-9), 1.0) * importance
+        clean = np.exp(-np.bincount(doc_of, suspicion(odds), len(texts)))
+        push = np.where(label, -clean / np.maximum(1 - clean, 1e-3), 1.0) * importance
         slope = push[doc_of] * chance
         gradient = np.append(np.bincount(word, slope[at], len(words)), slope.sum()) + decay * np.append(parameters[:-1], 0) / len(words)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2

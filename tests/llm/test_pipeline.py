@@ -17,3 +17,15 @@ def test_stages(spark):
         docs = after
     packed = corpus_pipeline.run(spark, root)
     assert packed.join(docs, "doc_id", "left_anti").count() == 0 and packed.count() > 0
+
+
+def test_stages_keep_values_of_columns_with_any_name(spark):
+    names = ["score", "predicted", "size", "target", "copies", "positions", "position", "_position", "_node", "_gone", "_row"]
+    root = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    raw = spark.read.parquet(f"{root}/documents.parquet").limit(60)
+    docs = raw.selectExpr("*", *(f"concat('{n}', doc_id) {n}" for n in names)).cache()
+    want = {r.doc_id: r for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        after = stage(spark, docs, root).collect()
+        assert after and all(r == want[r.doc_id] for r in after), name
+        assert stage(spark, docs.limit(0), root).count() == 0, name
