@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes all documents that the one before has kept. ``run`` applies the stages to the
+Each stage takes all documents that the one before has kept, repeated rows included, with all
+their columns as they are; an empty table passes through. ``run`` applies the stages to the
 ``documents`` table of a dataset folder and returns where each piece of text lies in training.
 """
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import mixing, neardup, quality, queries, toxicity
-from feedlens.llm.storage import saved
+from feedlens.llm.storage import saved, whole_rows
 
 
 def _labels(spark: SparkSession, root: str) -> DataFrame:
@@ -18,13 +19,15 @@ def _labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without a toxic sentence."""
-    return toxicity.toxicity(docs, _labels(spark, root), F.lit(True)).where("predicted = 0").select(*docs.columns)
+    """Documents without a toxic sentence; null and empty texts stay."""
+    rows = whole_rows(docs, "doc_id", "text")
+    return toxicity.toxicity(rows, _labels(spark, root), F.lit(True)).where("predicted = 0").select("_row.*")
 
 
 def good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that resemble the good examples more than the bad ones."""
-    return quality.quality(docs, _labels(spark, root), F.lit(True)).where("predicted = 1").select(*docs.columns)
+    rows = whole_rows(docs, "doc_id", "text")
+    return quality.quality(rows, _labels(spark, root), F.lit(True)).where("predicted = 1").select("_row.*")
 
 
 def distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
