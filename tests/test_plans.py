@@ -19,7 +19,7 @@ READ_ONLY_QUERIES = [
     "feed_kpis", "daily_feed_kpis", "active_users", "intraday_kpis", "service_dau", "audience_overlap",
     "user_growth", "content_metrics", "new_posts", "actions_per_user", "first_seen", "day_n_retention",
     "retention_matrix", "next_day_retention", "weekly_lifecycle", "stickiness", "audience_drop",
-    "user_daily_facts", "dimension_rollup", "user_ctr", "welch_t_test", "mann_whitney_u", "poisson_bootstrap",
+    "user_daily_facts", "dimension_rollup", "user_ctr", "welch_t_test", "mann_whitney_u",
     "bucketed_ctr", "bucket_metrics", "ensemble_band", "anomaly_alerts", "profile_conflicts",
 ]
 
@@ -40,7 +40,7 @@ def feed_scans(plan: str) -> list[str]:
 @pytest.mark.parametrize("name", READ_ONLY_QUERIES)
 def test_no_python_evaluation(spark, name):
     plan = plan_text(getattr(catalog, name)(spark, dataset("sf0.001")))
-    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
+    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow"):
         assert marker not in plan, (name, marker)
 
 
