@@ -76,7 +76,7 @@ def packed_matrices(docs: DataFrame, path: str, capacity: int = 1024, pad_id: in
     longer than a row are split, none is cut off, so the segments of a document in order of
     ``pieces`` give its ids back. Null and empty texts give their end id alone. Tasks pack
     windows of their own documents, without a shuffle, and hold half-filled rows over to the
-    next window.
+    next window. Repeated rows are each packed; an empty table gives an empty one.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -100,7 +100,8 @@ def quality(docs: DataFrame, labels: DataFrame, usable: Column, threshold: float
 
     Adds ``score`` (0 to 1, higher: better) and ``predicted`` (1 from ``threshold`` on), replacing
     columns of these names. The model learns from the ``usable`` rows of ``labels`` only. Null
-    and empty texts resemble neither kind and get the curve's value for no difference.
+    and empty texts resemble neither kind and get the curve's value for no difference. Repeated rows are
+    each scored, alike; an empty table gives an empty one.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(labelled_texts(docs, labels, "quality", usable)))
 

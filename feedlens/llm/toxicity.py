@@ -133,7 +133,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, usable: Column, threshold: floa
     Adds ``score`` (0 to 1), ``predicted`` (1 from ``threshold`` on), and ``sentence_start`` and
     ``sentence_end``, the bounds in characters of the most toxic sentence, null if no word of the
     text speaks for toxicity. Columns of these names are replaced. The model learns from the
-    ``usable`` rows of ``labels`` only. Null and empty texts score 0.
+    ``usable`` rows of ``labels`` only. Null and empty texts score 0. Repeated rows are each scored,
+    alike; an empty table gives an empty one.
     """
     context = docs.sparkSession.sparkContext
     model = context.broadcast(fit(labelled_texts(docs, labels, "toxic", usable)))
