@@ -315,7 +315,7 @@ def _numbered(pool: DataFrame) -> DataFrame:
               .select("side", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")))
     inside = F.row_number().over(Window.partitionBy("side", "block").orderBy("user_id", "value"))
     return (blocks.withColumn("inside", inside).join(starts, ["side", "block"])
-            .select("side", "user_id", "value", (F.col("start") + F.col("inside") - 1).alias("number")))
+            .select(*pool.columns, (F.col("start") + F.col("inside") - 1).alias("number")))
 
 
 def _draw_samples(pool: DataFrame, sizes: dict, iterations: int, n: int, seed: int,
@@ -338,7 +338,7 @@ def _draw_samples(pool: DataFrame, sizes: dict, iterations: int, n: int, seed: i
     draws = (spark.range(1, iterations + 1, 1, partitions or max(8, spark.sparkContext.defaultParallelism * 2))
              .select(F.col("id").cast("int").alias("iteration"), F.explode(sides).alias("of"))
              .select("iteration", "of.side", F.explode(numbers("iteration", "of.turn", "of.size")).alias("number")))
-    return materialize(draws.join(_numbered(pool), ["side", "number"]).select("iteration", "side", "user_id", "value"))
+    return materialize(draws.join(_numbered(pool), ["side", "number"]).select("iteration", *pool.columns))
 
 
 def _aa_tests(samples: DataFrame, side_a, side_b) -> DataFrame:
@@ -347,19 +347,20 @@ def _aa_tests(samples: DataFrame, side_a, side_b) -> DataFrame:
 
 
 def aa_samples(units: DataFrame, a, b, iterations: int = 10000, n: int | None = None, seed: int = 1,
-               metric: str = "ctr", group_col: str = "exp_group", partitions: int | None = None) -> DataFrame:
+               metric: str = "ctr", group_col: str = "exp_group", partitions: int | None = None,
+               more: tuple[str, ...] = ()) -> DataFrame:
     """The A/A draws: per iteration, ``n`` units of each group without replacement.
 
-    Columns: iteration, exp_group, user_id, ctr (the metric sampled).
+    Columns: iteration, exp_group, user_id, ctr (the metric sampled), and those of the units that ``more`` names.
     """
     x = F.col(metric).cast("double")
     if n is None:
         n = aa_sample_size(units, [a, b], metric, group_col)
     pool = materialize(units.where(F.col(group_col).isin(a, b) & _valid(x))
-                       .select(F.col(group_col).alias("side"), "user_id", x.alias("value")))
+                       .select(F.col(group_col).alias("side"), "user_id", x.alias("value"), *more))
     sizes = {r["side"]: r["count"] for r in pool.groupBy("side").count().collect()}
     samples = _draw_samples(pool, {a: sizes.get(a, 0), b: sizes.get(b, 0)}, iterations, n, seed, partitions)
-    return samples.select("iteration", F.col("side").alias(group_col), "user_id", F.col("value").alias(metric))
+    return samples.select("iteration", F.col("side").alias(group_col), "user_id", F.col("value").alias(metric), *more)
 
 
 def aa_test(units: DataFrame, a, b, iterations: int = 10000, n: int | None = None, seed: int = 1,

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from feedlens import schemas
-from feedlens.operators import activity, anomaly, audience, calendar, checks, cohorts, experiments, quality, rolling, summary
+from feedlens.operators import activity, anomaly, audience, calendar, checks, cohorts, experiments, quality, rolling, sensitivity, summary
 from feedlens.plans import jobs, reports
 from feedlens.session import output_location, stream_checkpoint_location
 from feedlens.sources.arrivals import arrival_periods, by_arrival_day
@@ -451,6 +451,12 @@ def extreme_resamples(spark, root):
     return experiments.extreme_resamples(tests, samples, 0.001)
 
 
+def test_sensitivity(spark, root):
+    """How often each way of testing CTR finds lifts of 0, 10% and 20% in resampled A/A groups."""
+    _, units, a, b = _aa(spark, root)
+    return sensitivity.test_sensitivity(units, a, b, (0.0, 0.1, 0.2), iterations=10000, seed=SEED)
+
+
 def metric_histogram(spark, root):
     _, units = _units(spark, root, AB_EXPERIMENT)
     return experiments.metric_histogram(units, "ctr", 50)

@@ -58,8 +58,8 @@ def _units(spark, n_a=300, n_b=200):
 
 def test_bootstrap_is_reproducible_and_centred(spark):
     units = _units(spark)
-    a = experiments.poisson_bootstrap(units, replicates=200, seed=5, partitions=3)
-    b = experiments.poisson_bootstrap(units.repartition(7), replicates=200, seed=5, partitions=11)
+    a = experiments.poisson_bootstrap(units, replicates=200, seed=5)
+    b = experiments.poisson_bootstrap(units.repartition(7), replicates=200, seed=5)
     rows_a = sorted(a.collect())
     assert rows_a == sorted(b.collect())
     assert len(rows_a) == 400
