@@ -81,11 +81,13 @@ def mixing_rules(docs: DataFrame, schedule=SCHEDULE, most: float = 3.0, refineme
     """How much every source gives: one row per source.
 
     A source gives whole passes and then a part of one: the documents up to a hash, then, of the
-    ones after it, those small enough for what is still missing, and so on ``refinements`` times. ``curve`` has the words of its documents before each of CURVE_STEPS
-    equal steps of the hash range, and their sum.
+    ones after it, those small enough for what is still missing, and so on ``refinements`` times. ``curve``
+    has the words of its documents before each of CURVE_STEPS equal steps of the hash range, and their sum;
+    ``part_curve`` has the same for the documents taken in the last, partial pass.
     """
     rows = saved(_keyed(docs).select("source", "group", "key", "block", "size"), "mixing")
     curve = F.array(*(F.coalesce(F.sum(F.when(_step() < i, F.col("size"))), F.lit(0)) for i in range(CURVE_STEPS + 1)))
+    none = F.array_repeat(F.lit(0).cast("long"), CURVE_STEPS + 1)
     sizes = rows.groupBy("group").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"),
                                       curve.alias("curve"))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -105,7 +107,13 @@ def mixing_rules(docs: DataFrame, schedule=SCHEDULE, most: float = 3.0, refineme
             .withColumn("cuts", F.concat("cuts", F.array(F.struct("above", upto.alias("upto"), F.col("need").alias("size")))))
             .withColumns({"above": upto, "need": F.col("need") - F.coalesce("took", "all", F.lit(0))})
             .drop("upto", "took", "all"), "mixing-rules")
-    return rules
+    part = rows.join(rules.select("group", "cuts"), "group").where(_in_part()).groupBy("group").agg(curve.alias("part_curve"))
+    return saved(rules.join(part, "group", "left").withColumn("part_curve", F.coalesce("part_curve", none)), "mixing-rules")
+
+
+def _in_part() -> Column:
+    """Whether a row is among those that its source gives in its last, partial pass."""
+    return F.exists("cuts", lambda c: (F.col("key") > c["above"]) & (F.col("key") <= c["upto"]) & (F.col("size") <= c["size"]))
 
 
 def _step() -> Column:
@@ -131,18 +139,18 @@ def mixed(docs: DataFrame, schedule=SCHEDULE, most: float = 3.0) -> DataFrame:
     added = ["size", "source_size", "target", "copies", "taken", "positions"]
     kept = [c for c in docs.columns if c not in added]
     rules = mixing_rules(docs, schedule, most).select(
-        "group", "source_size", "target", "passes", "cuts", "curve", "weight_start", "weight_end")
+        "group", "source_size", "target", "passes", "cuts", "curve", "part_curve", "weight_start", "weight_end")
     base = docs.select(*(F.col(c).alias(f"_{i}") for i, c in enumerate(kept)), "doc_id", "source", "text")
     rows = _keyed(base).join(rules, "group", "left")
-    in_part = F.exists("cuts", lambda c: (F.col("key") > c["above"]) & (F.col("key") <= c["upto"]) & (F.col("size") <= c["size"]))
-    copies = (F.col("passes") + in_part.cast("long")).cast("int")
-    # Words of the source's stream before the row in its first pass, between two points of the curve.
+    copies = (F.col("passes") + _in_part().cast("long")).cast("int")
     step = F.least(_step(), F.lit(CURVE_STEPS - 1))
     part = (F.col("key") / 2.0**64 + 0.5) * CURVE_STEPS - step
-    before = F.element_at("curve", step + 1) * (1 - part) + F.element_at("curve", step + 2) * part
     a, b = F.col("weight_start"), F.col("weight_end")
 
     def position(k: Column) -> Column:
+        # Words of the source's pass before the row, between two points of the curve of this pass.
+        curve = F.when(k < F.col("passes"), F.col("curve")).otherwise(F.col("part_curve"))
+        before = F.element_at(curve, step + 1) * (1 - part) + F.element_at(curve, step + 2) * part
         met = F.least((k * F.col("source_size") + before) / F.nullif("target", F.lit(0.0)), F.lit(1.0))
         met = F.coalesce(met, F.lit(0.0))
         return met * (a + b) / (a + F.sqrt(a * a + (b * b - a * a) * met))

@@ -68,11 +68,7 @@ def token_matrices(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document's pieces in as few training sequences as possible."""
-    return place_pieces(_table(spark, root, "documents"))
-
-
-def place_pieces(docs: DataFrame) -> DataFrame:
-    cut = pieces.token_pieces(docs, tokens.vocabulary_file())
+    cut = pieces.token_pieces(_table(spark, root, "documents"), tokens.vocabulary_file())
     return packing.pack(cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
