@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import mixing, neardup, quality, queries, toxicity
-from feedlens.llm.storage import saved, whole_rows
+from feedlens.llm import mixing, neardup, packing, pieces, quality, tokens, toxicity
+from feedlens.llm.storage import in_written_order, saved, whole_rows
 
 
 def _labels(spark: SparkSession, root: str) -> DataFrame:
@@ -41,8 +41,13 @@ def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place of each piece of the documents in a training sequence."""
-    return queries.place_pieces(docs)
+    """Place of each piece of the documents in a training sequence, with sequences in order of training.
+
+    ``training_place`` says where the document comes in that order; it tells the copies of a repeated document apart.
+    """
+    ordered = in_written_order(docs.select("doc_id", "text"), "training_place")
+    cut = pieces.token_pieces(ordered, tokens.vocabulary_file(), more=("training_place",))
+    return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), order="training_place")
 
 
 STAGES = [
