@@ -27,3 +27,8 @@ def _rows(df):
 def test_streamed_alert_checks_of_folders_equal_those_of_files(spark, two_forms):
     files, folders = (_rows(catalog.stream_anomaly_alerts(spark, root)) for root in two_forms)
     assert files and folders == files
+
+
+def test_streamed_daily_summary_of_folders_equals_that_of_files(spark, two_forms):
+    files, folders = (_rows(catalog.stream_daily_summary(spark, root)) for root in two_forms)
+    assert files and folders == files
