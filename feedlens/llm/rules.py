@@ -21,7 +21,6 @@ SEPARATORS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 BUCKETS = 1 << 16
 SMOOTHING = 0.3  # words and pairs of the corpus mixed into the trusted ones, as a share of them
-TRUSTED_DOCUMENTS = 20_000
 TRUSTED_LOSS = 0.001  # share of trusted documents that the threshold may reject; at least one, which may be mislabelled
 
 
@@ -74,7 +73,7 @@ def _log_ratios(docs: DataFrame, trusted: DataFrame) -> Column:
 
     It passes through the driver: BUCKETS pairs of numbers, however large the corpus.
     """
-    grams = (docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")
+    grams = (docs.select("doc_id", "text").join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
              .select("trusted", _half(F.col("doc_id")).alias("half"), _word_hashes(F.col("text")).alias("hashes"))
              .select("trusted", "half", F.explode(_grams(F.col("hashes"))).alias("bucket")))
     counted = grams.groupBy("bucket").agg(
@@ -99,13 +98,11 @@ def quality_rules(docs: DataFrame, trusted_ids: DataFrame, least_words: int = 50
     Returns ``doc_id``, the five counts, ``log_ratio`` (mean per word and pair, null without words),
     ``base_failed`` (fewer than ``least_words`` words, or more than ``most_repeated`` of them in
     repeated windows) and ``kept``. ``trusted_ids`` has the ``doc_id`` of trusted documents; with
-    none, the counts alone decide. The trusted multinomial counts TRUSTED_DOCUMENTS of them, those
-    with the smallest hashes, and the threshold follows from all. The corpus side counts every word and pair of every document.
+    none, the counts alone decide. Both multinomials count every word and pair, of all trusted documents and of all documents.
     Repeated rows are each counted and judged, alike; an empty table gives an empty one. Other columns are not read.
     """
     trusted = trusted_ids.select("doc_id").distinct()
-    ratios = _log_ratios(docs, trusted.orderBy(F.xxhash64("doc_id"), "doc_id")
-                         .limit(TRUSTED_DOCUMENTS).withColumn("trusted", F.lit(True)))
+    ratios = _log_ratios(docs, trusted)
     counted = word_counts(docs).withColumn("half", _half(F.col("doc_id")).cast("int"))
     per_gram = F.transform(_grams(F.col("hashes")), lambda bucket: F.get(ratios, 2 * bucket + F.col("half")))
     total = F.aggregate(per_gram, F.lit(0.0), lambda a, b: a + b)
