@@ -162,11 +162,17 @@ def mixed(docs: DataFrame, schedule=SCHEDULE, most: float = 3.0) -> DataFrame:
             .select(*(F.col(f"_{i}").alias(c) for i, c in enumerate(kept)), *added))
 
 
-def training_order(docs: DataFrame, schedule=SCHEDULE, most: float = 3.0) -> DataFrame:
+def training_order(docs: DataFrame, schedule=SCHEDULE, most: float = 3.0, more: tuple[str, ...] = (),
+                   untaken: bool = False) -> DataFrame:
     """The documents of the mix in order of training, each as often as the mix takes it.
 
-    Returns the columns of ``docs`` with their values, whatever their names. Documents that no source's share covers are left out.
+    Returns the columns of ``docs`` with their values, whatever their names, and ``more``: columns that :func:`mixed` adds,
+    ``copy`` (from 0) and ``position``. Documents that no source's share covers are left out or, with ``untaken``,
+    come last, without copy and position.
     """
+    copies = (F.posexplode_outer if untaken else F.posexplode)("positions")
+    order = F.col("position").asc_nulls_last()
     rows = mixed(whole_rows(docs, "doc_id", "source", "text"), schedule, most)
-    return (rows.select("_row", F.explode("positions").alias("position")).repartitionByRange("position")
-            .sortWithinPartitions("position", "_row.doc_id").select("_row.*"))
+    given = [c for c in more if c not in ("copy", "position")]
+    return (rows.select("_row", *given, copies.alias("copy", "position")).repartitionByRange(order, "_row.doc_id")
+            .sortWithinPartitions(order, "_row.doc_id").select("_row.*", *more))

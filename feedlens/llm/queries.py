@@ -49,10 +49,11 @@ def web_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """What every document gives to a training mix of its source's weight, and from when on."""
-    mix = mixing.mixed(_table(spark, root, "documents"))
-    return mix.select("doc_id", "size", "source_size", "target", "taken",
-                      F.get("positions", F.lit(0)).alias("first_position"))
+    """What every document gives to a training mix of its source's weight, in the order in which training first meets them."""
+    gives = ("size", "source_size", "target", "taken")
+    order = mixing.training_order(_table(spark, root, "documents").select("doc_id", "source", "text"),
+                                  more=(*gives, "copy", "position"), untaken=True)
+    return order.where("copy is null or copy = 0").select("doc_id", *gives, F.col("position").alias("first_position"))
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
