@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
 from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.session import checkpoint_root
+from feedlens.session import new_folder
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The address of a folder, not yet made, that no other run uses."""
-    return f"{checkpoint_root(spark)}/feedlens-{purpose}-{uuid.uuid4().hex}"
-
-
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as a Parquet table and read back.
 
