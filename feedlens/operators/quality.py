@@ -4,9 +4,11 @@ Each raw row is either a clean event or a quarantined row with a reason. Duplica
 deliveries (rows identical in every column) collapse to one in both outputs. All of it
 is one ``distinct`` over the raw columns plus per-row expressions.
 
-The outputs are written partitioned by event day, so after the ``distinct``, which drops copies
-before its shuffle, rows are range-partitioned on (event_date, user_id, ts): each task then holds
-about one day and writes few files, and a very active user is still split across tasks by time.
+The outputs are written partitioned by event day, so rows are range-partitioned on (event_date,
+user_id, ts): each task then holds at most about one day and writes few files, and a very active user is
+still split across tasks by time. Copies meet in one task, so the ``distinct`` needs no shuffle of its
+own. The number of ranges grows with the rows, so that a task holds as many of them in a large log as in
+a small one.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import bucket_start, is_counted_action, normalized_action, utc_day
 from feedlens.operators.activity import COPY_FINGERPRINT, row_fingerprint
 
+ROWS_PER_TASK = 250_000
 FEED_COLUMNS = ["user_id", "post_id", "action", "ts", "received_at", "event_date", "gender", "age",
                 "country", "city", "os", "source", "exp_group"]
 MESSAGE_COLUMNS = ["user_id", "receiver_id", "ts", "received_at", "event_date", "gender", "age",
@@ -30,7 +33,8 @@ def feed_rejection_reason() -> F.Column:
 
 
 def _once_by_day(rows: DataFrame) -> DataFrame:
-    return rows.distinct().repartitionByRange("event_date", "user_id", "ts")
+    parts = 8 + rows.count() // ROWS_PER_TASK
+    return rows.repartitionByRange(parts, "event_date", "user_id", "ts").distinct()
 
 
 def validated_feed(feed: DataFrame) -> DataFrame:
