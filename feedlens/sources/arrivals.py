@@ -36,10 +36,11 @@ def arrival_periods(*logs: DataFrame, daily_from=None) -> list[tuple[dt.date, dt
 def by_arrival_day(log: DataFrame, path: str) -> DataFrame:
     """``log`` stored at ``path`` in partitions by UTC day of arrival, for jobs that go through it day by day.
 
-    The log is in arrival order, so this takes one scan without a shuffle, and each day then
-    reads its own files only. Days present in ``log`` are replaced.
+    Each day then reads its own files only. Rows are dealt by day in parts of moderate size, so that no
+    task has to sort a large part of the log. Days present in ``log`` are replaced.
     """
-    overwrite_partitions(log.withColumn("arrived_on", utc_day("received_at")), path, ["arrived_on"])
+    by_day = log.withColumn("arrived_on", utc_day("received_at")).hint("rebalance", "arrived_on")
+    overwrite_partitions(by_day, path, ["arrived_on"])
     return read_table(log.sparkSession, path, StructType([*log.schema.fields, StructField("arrived_on", DateType())]))
 
 
