@@ -2,8 +2,9 @@
 
 Read as one file, a log is a single micro-batch and no row can come too late. Here a stream of
 announcements, one per day of arrival, has one day for each micro-batch, which reads its rows
-from both logs. Counts of users are kept in a table. A bucket closes once both logs have shown a row well after its end; it
-is then emitted once, and rows that come later are dropped.
+from both logs. A bucket closes once both logs have shown a row well after its end; it is then emitted once, and rows
+that come later are dropped. The counts of users in open buckets are handed on from day to day, so a day reads no
+older ones.
 """
 
 from __future__ import annotations
@@ -35,18 +36,21 @@ def closing_times(feed: DataFrame, messages: DataFrame, lateness_minutes: int =
     return out
 
 
-def take_in_day(feed: DataFrame, messages: DataFrame, path: str, day: dt.date, closed: int, closes: int,
-                bucket_minutes: int = 15) -> None:
-    """Store what the arrivals of ``day`` add to buckets that end after ``closed``, and emit those that end by ``closes``."""
+def take_in_day(feed: DataFrame, messages: DataFrame, path: str, day: dt.date, before: dt.date | None, closed: int,
+                closes: int, bucket_minutes: int = 15) -> None:
+    """Add the arrivals of ``day`` to the buckets that end after ``closed``, and emit those that end by ``closes``.
+
+    The day ``before`` has left the counts of the buckets that were still open.
+    """
     spark, size = feed.sparkSession, bucket_minutes * MICROS_PER_MINUTE
     end = F.unix_micros("ts") + size
     users = user_buckets(arrived(feed, day, day), arrived(messages, day, day), bucket_minutes).where(end > closed)
-    overwrite_partitions(users.withColumn("bucket_date", utc_day("ts")), f"{path}/users", ["bucket_date", "arrival_day"])
-    if closes > closed and table_exists(spark, f"{path}/users", schemas.USER_BUCKETS):
-        first, last = (F.timestamp_micros(F.lit(max(0, t - size))) for t in (closed, closes))
-        complete = read_table(spark, f"{path}/users", schemas.USER_BUCKETS).where(
-            F.col("bucket_date").between(utc_day(first), utc_day(last)) & (F.col("arrival_day") <= F.lit(day)) & (end > closed) & (end <= closes))
-        emitted = bucket_totals(complete).where("dau_feed > 0 and dau_mess > 0").withColumn("closed_on", F.lit(day))
+    still_open, complete = (f"{path}/users/taken_on={d}/is_open={o}" for d, o in ((before, "true"), (day, "false")))
+    if before is not None and table_exists(spark, still_open, users.schema):
+        users = users.unionByName(read_table(spark, still_open, users.schema))
+    overwrite_partitions(users.withColumns({"taken_on": F.lit(day), "is_open": end > closes}), f"{path}/users", ["taken_on", "is_open"])
+    if table_exists(spark, complete, users.schema):
+        emitted = bucket_totals(read_table(spark, complete, users.schema)).where("dau_feed > 0 and dau_mess > 0").withColumn("closed_on", F.lit(day))
         overwrite_partitions(emitted.coalesce(1), f"{path}/buckets", ["closed_on"])
 
 
@@ -61,7 +65,6 @@ def replay_bucket_metrics(feed: DataFrame, messages: DataFrame, path: str, check
     spark = feed.sparkSession
     closing = closing_times(feed, messages, lateness_minutes)
     days = sorted(closing)
-    closed_before = dict(zip(days, [0, *(closing[d] for d in days)]))
     known = 0
     if table_exists(spark, f"{path}/announced", schemas.ANNOUNCED_DAYS):
         known = read_table(spark, f"{path}/announced", schemas.ANNOUNCED_DAYS).count()
@@ -70,8 +73,8 @@ def replay_bucket_metrics(feed: DataFrame, messages: DataFrame, path: str, check
         new.coalesce(1).write.mode("append").partitionBy("file").parquet(f"{path}/announced")
 
     def on_batch(_: DataFrame, number: int) -> None:
-        day = days[number]
-        take_in_day(feed, messages, path, day, closed_before[day], closing[day], bucket_minutes)
+        day, before = days[number], days[number - 1] if number else None
+        take_in_day(feed, messages, path, day, before, closing.get(before, 0), closing[day], bucket_minutes)
 
     # Files may be listed in any order, so the number of the batch says which day is next.
     (spark.readStream.schema(schemas.ANNOUNCED_DAYS).option("maxFilesPerTrigger", 1).parquet(f"{path}/announced")
