@@ -15,6 +15,7 @@ from feedlens.functions.columns import date_lit, to_date, ts_between_days, utc_d
 from feedlens.sources.sinks import overwrite_partitions, read_table
 
 DAY = dt.timedelta(days=1)
+ROW_GROUP_BYTES = 4 << 20  # the least that Spark gives to a task of a scan
 
 
 def arrival_periods(*logs: DataFrame, daily_from=None) -> list[tuple[dt.date, dt.date]]:
@@ -37,10 +38,11 @@ def by_arrival_day(log: DataFrame, path: str) -> DataFrame:
     """``log`` stored at ``path`` in partitions by UTC day of arrival, for jobs that go through it day by day.
 
     Each day then reads its own files only. Rows are dealt by day in parts of moderate size, so that no
-    task has to sort a large part of the log. Days present in ``log`` are replaced.
+    task has to sort a large part of the log. A task reads whole row groups, so small ones let all cores share the
+    file of a busy day. Days present in ``log`` are replaced.
     """
     by_day = log.withColumn("arrived_on", utc_day("received_at")).hint("rebalance", "arrived_on")
-    overwrite_partitions(by_day, path, ["arrived_on"])
+    overwrite_partitions(by_day, path, ["arrived_on"], **{"parquet.block.size": ROW_GROUP_BYTES})
     return read_table(log.sparkSession, path, StructType([*log.schema.fields, StructField("arrived_on", DateType())]))
 
 
