@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ SEPARATORS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 BUCKETS = 1 << 16
 SMOOTHING = 0.3  # words and pairs of the corpus mixed into the trusted ones, as a share of them
+BLOCK = 1 << 15  # rows whose marks fit one bitmap of bitmap_construct_agg
 TRUSTED_LOSS = 0.001  # share of trusted documents that the threshold may reject; at least one, which may be mislabelled
 
 
@@ -68,12 +70,35 @@ def word_counts(docs: DataFrame) -> DataFrame:
                             0L, (n, x) -> n + x)""").alias("n_repeat_words"))
 
 
+def _marked(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``trusted`` of every document, without a shuffle of the texts.
+
+    Only ids and places are joined with the trusted ids. The result goes back to the texts as one bit
+    for each row of a file, which is small enough for every executor: 2 MB for 16 million documents.
+    A place tells rows apart only in a table as read from Parquet files; any other is saved first.
+    """
+    try:
+        as_read = docs._jdf.queryExecution().logical().children().isEmpty()
+        placed = docs.select("doc_id", "text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    except AnalysisException:
+        as_read = False
+    if not as_read:
+        return _marked(saved(docs.select("doc_id", "text"), "documents"), trusted)
+    placed = placed.select("doc_id", "text", "file", F.expr(f"row div {BLOCK}").alias("block"), (F.col("row") % BLOCK).alias("place"))
+    marks = (placed.select("doc_id", "file", "block", "place").join(trusted, "doc_id").groupBy("file", "block")
+             .agg(F.bitmap_construct_agg("place").alias("bits"), F.max("place").alias("last"))
+             .select("file", "block", F.expr("substring(bits, 1, int(last div 8) + 1)").alias("bits")))
+    bits = F.conv(F.hex(F.expr("substring(bits, int(place div 8) + 1, 1)")), 16, 10).cast("long")  # null behind the last mark
+    return placed.join(F.broadcast(marks), ["file", "block"], "left").select(
+        "doc_id", "text", F.coalesce(F.getbit(bits, (F.col("place") % 8).cast("int")) == 1, F.lit(False)).alias("trusted"))
+
+
 def _log_ratios(docs: DataFrame, trusted: DataFrame) -> Column:
     """A constant array with the log-ratio of each bucket of words and pairs for either half of the documents.
 
     It passes through the driver: BUCKETS pairs of numbers, however large the corpus.
     """
-    grams = (docs.select("doc_id", "text").join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    grams = (_marked(docs, trusted)
              .select("trusted", _half(F.col("doc_id")).alias("half"), _word_hashes(F.col("text")).alias("hashes"))
              .select("trusted", "half", F.explode(_grams(F.col("hashes"))).alias("bucket")))
     counted = grams.groupBy("bucket").agg(
