@@ -4,19 +4,23 @@ Each raw row is either a clean event or a quarantined row with a reason. Duplica
 deliveries (rows identical in every column) collapse to one in both outputs. All of it
 is one ``distinct`` over the raw columns plus per-row expressions.
 
-The outputs are written partitioned by event day, so rows are range-partitioned on (event_date,
-user_id, ts): each task then holds at most about one day and writes few files, and a very active user is
-still split across tasks by time. Copies meet in one task, so the ``distinct`` needs no shuffle of its
-own. The number of ranges grows with the rows, so that a task holds as many of them in a large log as in
-a small one.
+The outputs are written partitioned by event day, so rows are dealt over tasks in order of their day:
+each task then holds at most about one day and writes few files. A day that needs several tasks is split by
+(user_id, ts), so a very active user is still split by time. Copies meet in one task, and the ``distinct``
+needs no shuffle of its own. The number of tasks grows with the rows, so that a task holds as many of them in
+a large log as in a small one. The rows of each day, counted first, say which tasks it gets; that reads
+one column, where a range partitioning would read whole rows for its sample.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import bucket_start, is_counted_action, normalized_action, utc_day
+from feedlens.functions.hashing import uniform
 from feedlens.operators.activity import COPY_FINGERPRINT, row_fingerprint
 
 ROWS_PER_TASK = 250_000
@@ -33,8 +37,20 @@ def feed_rejection_reason() -> F.Column:
 
 
 def _once_by_day(rows: DataFrame) -> DataFrame:
-    parts = 8 + rows.count() // ROWS_PER_TASK
-    return rows.repartitionByRange(parts, "event_date", "user_id", "ts").distinct()
+    day = F.coalesce(F.unix_date("event_date"), F.lit(0))
+    days = sorted(rows.groupBy(day.alias("day")).agg(F.count("*").alias("rows")).collect(), key=lambda d: d.day)
+    total = sum(d.rows for d in days)
+    tasks = 8 + total // ROWS_PER_TASK
+    ends = accumulate(d.rows for d in days)
+    places = [(d.day, tasks * (end - d.rows) / total, tasks * d.rows / total) for d, end in zip(days, ends)]
+    dealt = rows.join(F.broadcast(rows.sparkSession.createDataFrame(places, "day int, first_task double, tasks double")),
+                      day == F.col("day"), "left")
+    task = F.floor(F.col("first_task") + F.col("tasks") * uniform(0, "user_id", "ts")).cast("int")
+    return dealt.select(*rows.columns, task.alias("task")).repartitionById(tasks, "task").distinct().drop("task")
+
+
+def _with_status(judged: DataFrame) -> DataFrame:
+    return judged.withColumn("status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
 
 
 def validated_feed(feed: DataFrame) -> DataFrame:
@@ -49,17 +65,14 @@ def validated_feed(feed: DataFrame) -> DataFrame:
         *[F.when(reason.isNull(), normalized_action("action")).otherwise(F.col("action")).alias("action")
           if c == "action" else F.col(c) for c in feed.columns],
         utc_day("ts").alias("event_date"), reason.alias("reason"))
-    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    return _once_by_day(tagged.select(*FEED_COLUMNS, "reason", status.alias("status")))
+    return _with_status(_once_by_day(tagged.select(*FEED_COLUMNS, "reason")))
 
 
 def validated_messages(messages: DataFrame) -> DataFrame:
     """Every distinct raw message row with ``status`` clean, or quarantine when it has no receiver."""
     reason = F.when(F.col("receiver_id").isNull(), F.lit("missing_receiver"))
-    status = F.when(reason.isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    tagged = messages.select(*messages.columns, utc_day("ts").alias("event_date"), reason.alias("reason"),
-                             status.alias("status"))
-    return _once_by_day(tagged.select(*MESSAGE_COLUMNS, "reason", "status"))
+    tagged = messages.select(*messages.columns, utc_day("ts").alias("event_date"), reason.alias("reason"))
+    return _with_status(_once_by_day(tagged.select(*MESSAGE_COLUMNS, "reason")))
 
 
 def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
