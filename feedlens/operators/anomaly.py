@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import (
     bucket_start,
     hour_minute,
+    normalized_action,
     percent,
     to_date,
     to_utc_datetime,
@@ -43,11 +44,12 @@ BAND_COLUMNS = ["metric", "os", "ts", "value", "lower", "upper"]
 # ---------------------------------------------------------------- metrics per bucket
 
 def _bucket_aggregates(feed: DataFrame, messages: DataFrame, bucket_minutes: int, by: list[str]):
-    f = (counted_feed(feed, columns=by).groupBy(bucket_start("ts", bucket_minutes).alias("ts"), *by)
+    bucket = bucket_start("ts", bucket_minutes).alias("ts")
+    f = (counted_feed(feed, columns=by, needed={"ts": bucket, "action": normalized_action("action")}).groupBy(bucket, *by)
          .agg(F.count_distinct("user_id").alias("dau_feed"),
               F.count_if(F.col("action") == "view").cast("long").alias("views"),
               F.count_if(F.col("action") == "like").cast("long").alias("likes")))
-    m = (sent_messages(messages, columns=by).groupBy(bucket_start("ts", bucket_minutes).alias("ts"), *by)
+    m = (sent_messages(messages, columns=by, needed={"ts": bucket}).groupBy(bucket, *by)
          .agg(F.count_distinct("user_id").alias("dau_mess"), F.count("*").alias("messages")))
     return f, m
 
